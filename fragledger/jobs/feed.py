@@ -1,0 +1,84 @@
+"""A whole deployment in one folder: the session's range, the topic, the processor, the tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fragledger.functions.ids import BEFORE_ALL_IDS, NO_STOP
+from fragledger.jobs.producer import CURSOR, fit_range, publish_channel
+from fragledger.jobs.serving import EVENTS, STATS
+from fragledger.sources.store import Store
+from fragledger.sources.topics import FolderTopic
+from fragledger.streaming.processor import QUARANTINE, Processor
+
+DEFAULT_POLL_SECONDS = 30
+
+_DEFAULT_MARKS = {
+    "start_id": BEFORE_ALL_IDS,
+    "stop_id": NO_STOP,
+    "poll_interval": DEFAULT_POLL_SECONDS,
+    "generation": 0,
+}
+
+
+class Feed:
+    """Takes a channel all the way to the serving tables, with an operator's controls.
+
+    The topic and the stream's checkpoint belong to a *generation*. A reset starts a new one in the
+    same commit that empties the tables, so no layer can be left behind.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = Store(spark, root)
+
+    def configure(
+        self, start_id: int, stop_id: int = NO_STOP, poll_interval: int | None = None
+    ) -> None:
+        """Save the session's range, both ends excluded. A saved cursor stays where it is."""
+        with self.store.transaction() as transaction:
+            marks = transaction.marks
+            marks["start_id"], marks["stop_id"] = fit_range(start_id, stop_id)
+            if poll_interval is not None:
+                marks["poll_interval"] = poll_interval
+
+    def sync(self, raw: DataFrame) -> None:
+        """Publish the channel's messages after the cursor, then process all that are waiting."""
+        marks, topic = self._marks(), self.topic()
+        publish_channel(raw, topic, self.store, marks["start_id"], marks["stop_id"])
+        Processor(self.store, self._generation_path("checkpoint")).catch_up(topic.stream())
+
+    def rewind(self, raw: DataFrame, start_id: int, stop_id: int = NO_STOP) -> None:
+        """Read a range again from its start. Stored data stays; only unseen events count."""
+        self.configure(start_id, stop_id)
+        with self.store.transaction() as transaction:
+            transaction.marks[CURSOR] = transaction.marks["start_id"]
+        self.sync(raw)
+
+    def reset(self, raw: DataFrame) -> None:
+        """Drop tables, envelopes and stream progress, then rebuild from the session's start."""
+        with self.store.transaction() as transaction:
+            marks = _DEFAULT_MARKS | transaction.marks
+            for table in (EVENTS, STATS, QUARANTINE):
+                transaction.truncate(table)
+            transaction.marks["generation"] = marks["generation"] + 1
+            transaction.marks[CURSOR] = marks["start_id"]
+        self.sync(raw)
+
+    def topic(self) -> FolderTopic:
+        """The envelopes published since the last reset."""
+        return FolderTopic(self.store.spark, self._generation_path("topic"))
+
+    def session(self) -> DataFrame:
+        """The range and the cursor as one row of a session table, for the control page."""
+        marks = self._marks()
+        return self.store.spark.range(1, numPartitions=1).select(
+            F.lit(marks["generation"]).cast("bigint").alias("session_id"),
+            *(F.lit(marks[name]).cast("bigint").alias(name) for name in ("start_id", "stop_id")),
+            F.lit(marks["poll_interval"]).alias("poll_interval"),
+            F.lit(marks.get(CURSOR)).cast("bigint").alias(CURSOR),
+        )
+
+    def _marks(self) -> dict:
+        return _DEFAULT_MARKS | self.store.snapshot().marks
+
+    def _generation_path(self, name: str) -> str:
+        return self.store.files.path(f"generation-{self._marks()['generation']}/{name}")

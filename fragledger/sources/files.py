@@ -1,0 +1,63 @@
+"""Small file operations on whichever file system Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        """The full path, for Spark's readers and writers."""
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._locate(name))
+
+    def make_folder(self, name: str) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._locate(name))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The base name of the last path, in text order, that matches a glob."""
+        matches = self._fs.globStatus(self._locate(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. It must not exist yet."""
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._fs.create(self._locate(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft its public name, which must be free."""
+        target = self._locate(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._locate(draft), target):
+            raise FileExistsError(self.path(name))
+
+    def remove_all(self) -> None:
+        """Remove the folder. Only for scratch folders that the caller has just written."""
+        self._fs.delete(self._path_class(self.root), True)
+
+    def _locate(self, name: str):
+        return self._path_class(self.path(name))
