@@ -59,7 +59,9 @@ def full_text(content: Column, embeds: Column) -> Column:
 
 def lines_of(text: Column) -> Column:
     """The text cut at every run of CR and LF. An empty first or last line counts."""
-    return F.split(text, r"[\r\n]+")
+    # Most texts have only single LFs, and cutting at one character needs no regular expression.
+    irregular = text.contains("\r") | text.contains("\n\n")
+    return F.when(irregular, F.split(text, r"[\r\n]+")).otherwise(F.split(text, "\n"))
 
 
 def kills_in(text: Column, grammar: Grammar = Grammar.DEFAULT) -> Column:

@@ -1,4 +1,10 @@
-"""Strict, typed access to the members of a JSON object."""
+"""Strict, typed access to the members of a JSON object.
+
+A member declared as STRING yields the text of any value, so ``12`` and ``"12"`` read alike. Where
+the JSON type matters, declare it as VARIANT and read it with one of the functions below.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,23 +12,23 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, *members: str) -> Column:
-    """Parse ``text`` into an array holding one struct of VARIANT members.
+def read_object(text: Column, members: str, columns: Callable[[Column], list[Column]]) -> Column:
+    """Parse ``text`` by the schema ``members`` and expand to the ``columns`` taken from it.
 
-    The array is null or empty unless the text is exactly one JSON object. Unpack it with
-    ``explode_outer``, which also keeps later filters from repeating the parse.
+    They are all null unless the text is exactly one JSON object. Being a generator, the result
+    is a barrier to the optimiser, so filters on it do not repeat the parse.
     """
     # Spark stops reading after the first complete value. Embedding the text in a list makes
     # trailing garbage a syntax error, and the text's own hash proves that the end was reached.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: VARIANT" for name in (*members, "_seal"))
-    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{fields}>>", _STANDARD_JSON)
+    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{members}, _seal: BIGINT>>", _STANDARD_JSON)
 
-    def intact(values: Column) -> Column:
-        return integer_of(F.get(values, 1)["_seal"]) == seal
+    def if_intact(values: Column) -> Column:
+        found, end = F.get(values, 0), F.get(values, 1)
+        return F.when(found.isNotNull() & (end["_seal"] == seal), F.struct(*columns(found)))
 
-    return F.transform(F.filter(F.array(parsed), intact), lambda values: F.get(values, 0))
+    return F.inline(F.transform(F.array(parsed), if_intact))
 
 
 def is_absent(member: Column) -> Column:
@@ -38,8 +44,3 @@ def string_of(member: Column) -> Column:
 def integer_of(member: Column) -> Column:
     """The member's exact value if it is a JSON integer that fits a BIGINT, else null."""
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
-
-
-def id_text_of(member: Column) -> Column:
-    """The text of an id, which may be written as a JSON string or integer, else null."""
-    return F.coalesce(string_of(member), integer_of(member).cast("string"))

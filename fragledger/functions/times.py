@@ -15,7 +15,7 @@ _EPOCH_WEEKDAY = 3
 
 def floor_div(value: Column, unit: int) -> Column:
     """Whole units in ``value``, rounded down, without passing through a double."""
-    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))
+    return _div(value - F.pmod(value, F.lit(unit)), unit)
 
 
 def period_start(ms: Column, period_ms: int) -> Column:
@@ -36,13 +36,12 @@ def utc_week(ms: Column) -> Column:
 
 def minute_of_day(ms: Column) -> Column:
     """Whole minutes since UTC midnight."""
-    return F.pmod(floor_div(ms, MINUTE_MS), F.lit(MINUTES_PER_DAY))
+    return _units_into(ms, MINUTE_MS, DAY_MS)
 
 
 def clock_label(ms: Column) -> Column:
     """The UTC time of day as HH:MM."""
-    minute = minute_of_day(ms)
-    parts = floor_div(minute, 60), minute % 60
+    parts = _units_into(ms, HOUR_MS, DAY_MS), _units_into(ms, MINUTE_MS, HOUR_MS)
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
@@ -54,8 +53,17 @@ def elapsed_ms(start: Column, end: Column) -> Column:
 def duration_label(ms: Column) -> Column:
     """A span like ``25h 02m 03s``, or ``2m 03s`` under an hour. Null stays null."""
     hours = floor_div(ms, HOUR_MS)
-    minutes = F.pmod(floor_div(ms, MINUTE_MS), F.lit(60))
-    seconds = F.pmod(floor_div(ms, SECOND_MS), F.lit(60))
+    minutes = _units_into(ms, MINUTE_MS, HOUR_MS)
+    seconds = _units_into(ms, SECOND_MS, MINUTE_MS)
     short = F.format_string("%dm %02ds", minutes, seconds)
     long = F.format_string("%dh %02dm %02ds", hours, minutes, seconds)
     return F.when(hours == 0, short).when(hours != 0, long)
+
+
+def _units_into(ms: Column, unit_ms: int, period_ms: int) -> Column:
+    """Whole units since the start of the period, such as the minutes into the hour."""
+    return _div(F.pmod(ms, F.lit(period_ms)), unit_ms)
+
+
+def _div(value: Column, unit: int) -> Column:
+    return F.call_function("div", value, F.lit(unit))

@@ -44,7 +44,7 @@ class Feed:
         """Publish the channel's messages after the cursor, then process all that are waiting."""
         marks, topic = self._marks(), self.topic()
         publish_channel(raw, topic, self.store, marks["start_id"], marks["stop_id"])
-        Processor(self.store, self._generation_path("checkpoint")).catch_up(topic.stream())
+        Processor(topic.stream(), self.store, self._generation_path("checkpoint")).catch_up()
 
     def rewind(self, raw: DataFrame, start_id: int, stop_id: int = NO_STOP) -> None:
         """Read a range again from its start. Stored data stays; only unseen events count."""

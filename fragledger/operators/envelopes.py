@@ -1,11 +1,11 @@
 """The topic's wire format: one UTF-8 JSON object ``{"id": ..., "content": ...}`` per message."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.grammar import Grammar
 from fragledger.functions.ids import MISSING_ID, parse_id
-from fragledger.functions.json_members import id_text_of, is_absent, parse_object, string_of
+from fragledger.functions.json_members import is_absent, read_object, string_of
 from fragledger.operators.messages import extract_kills
 from fragledger.schemas import ARRIVAL_ORDER, KILL_COLUMNS
 
@@ -22,26 +22,31 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     A missing or empty id reads as 0 and missing content as empty text. A bad record never fails
     the job: it keeps its payload and gets a ``reason``.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    parsed = records.select("*", F.explode_outer(parse_object(text, "id", "content")).alias("_json"))
-
-    given_id, given_content = F.col("_json.id"), F.col("_json.content")
-    no_id = is_absent(given_id) | (string_of(given_id) == "")
-    msg_id = F.when(no_id, MISSING_ID).otherwise(parse_id(id_text_of(given_id)))
-    content = F.when(is_absent(given_content), "").otherwise(string_of(given_content))
-    reason = (
-        F.when(F.col("payload").isNull(), "no payload")
-        .when(F.col("_json").isNull(), "not one UTF-8 JSON object")
-        .when(F.col("msg_id").isNull(), "invalid id")
-        .when(F.col("content").isNull(), "content is not a string")
-    )
+    text = F.col("payload").cast("string")
+
+    def columns(envelope: Column) -> list[Column]:
+        given_id, body = envelope["id"], envelope["content"]
+        return [
+            F.is_valid_utf8(text).alias("_readable"),
+            F.when(given_id != "", parse_id(given_id)).otherwise(MISSING_ID).alias("msg_id"),
+            F.when(is_absent(body), "").otherwise(string_of(body)).alias("content"),
+        ]
+
+    reason = """CASE
+        WHEN payload IS NULL THEN 'no payload'
+        WHEN _readable IS NOT TRUE THEN 'not one UTF-8 JSON object'
+        WHEN msg_id IS NULL THEN 'invalid id'
+        WHEN content IS NULL THEN 'content is not a string' END"""
     return (
-        parsed.withColumns({"msg_id": msg_id, "content": content})
-        .withColumn("reason", reason)
-        .withColumn("good", F.col("reason").isNull())
-        .withColumns({name: F.when(F.col("good"), F.col(name)) for name in ("msg_id", "content")})
-        .withColumn("payload", F.when(~F.col("good"), F.col("payload")))
-        .drop("_json")
+        records.select("*", read_object(text, "id: STRING, content: VARIANT", columns))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr(
+            "* EXCEPT (payload, _readable, msg_id, content)",
+            "reason IS NULL AS good",
+            "if(reason IS NULL, msg_id, NULL) AS msg_id",
+            "if(reason IS NULL, content, NULL) AS content",
+            "if(reason IS NULL, NULL, payload) AS payload",
+        )
     )
 
 

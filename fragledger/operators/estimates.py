@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms, message_time
-from fragledger.functions.json_members import integer_of
 from fragledger.functions.scores import player_kd
 from fragledger.functions.times import (
     HOUR_MS,
@@ -96,9 +95,8 @@ def ingest_lag(records: DataFrame) -> DataFrame:
 def batch_latency(logs: DataFrame, trigger_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Per UTC day, percentiles of the logged batch times and the batches that overran the trigger."""
     return (
-        parse_logs(logs, "total_ms")
-        .withColumn("total_ms", integer_of(F.col("total_ms")))
-        .where((F.col("event") == "batch_processed") & F.col("total_ms").isNotNull())
+        parse_logs(logs)
+        .where("event = 'batch_processed' AND total_ms IS NOT NULL")
         .groupBy(utc_day(F.unix_millis("ts")).alias("day"))
         .agg(
             F.count("*").alias("batches"),

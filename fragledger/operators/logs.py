@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.ids import parse_id
-from fragledger.functions.json_members import id_text_of, parse_object, string_of
+from fragledger.functions.json_members import integer_of, read_object, string_of
 from fragledger.functions.times import HOUR_MS, MINUTE_MS, floor_div, period_start
 from fragledger.operators.ordering import chain_spans, top_rows
 
@@ -19,25 +19,25 @@ _TIME_FORMAT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _FAILURE_EVENT = r"_(error|unavailable)\z"
 
 
-def parse_logs(logs: DataFrame, *members: str) -> DataFrame:
-    """Add ``ts`` and ``event``, both null unless the line is structured.
+def parse_logs(logs: DataFrame) -> DataFrame:
+    """Add ``ts`` and ``event``, both null unless the line is structured, and two of the details.
 
-    Further members that are asked for by name are added as VARIANT columns.
+    ``msg_id`` is null unless it is a valid id, and ``total_ms`` unless it is a JSON integer.
     """
-    parsed = logs.withColumn(
-        "_json", F.explode_outer(parse_object(F.col("line"), "ts", "event", *members))
-    )
-    written = string_of(F.col("_json.ts"))
-    fields = {
-        "ts": F.when(written.rlike(_TIME_FORMAT), written.try_cast("timestamp_ltz")),
-        "event": string_of(F.col("_json.event")),
-    }
+
+    def columns(entry: Column) -> list[Column]:
+        written = entry["ts"]
+        return [
+            F.when(written.rlike(_TIME_FORMAT), written.try_cast("timestamp_ltz")).alias("ts"),
+            string_of(entry["event"]).alias("event"),
+            parse_id(entry["msg_id"]).alias("msg_id"),
+            integer_of(entry["total_ms"]).alias("total_ms"),
+        ]
+
+    members = "ts: STRING, event: VARIANT, msg_id: STRING, total_ms: VARIANT"
+    parsed = logs.select("*", read_object(F.col("line"), members, columns))
     structured = F.col("ts").isNotNull() & F.col("event").isNotNull()
-    return (
-        parsed.withColumns(fields | {name: F.col("_json")[name] for name in members})
-        .withColumns({name: F.when(structured, F.col(name)) for name in fields})
-        .drop("_json")
-    )
+    return parsed.withColumns({name: F.when(structured, F.col(name)) for name in ("ts", "event")})
 
 
 def with_severity(logs: DataFrame) -> DataFrame:
@@ -101,10 +101,8 @@ def error_windows(logs: DataFrame, length: str = "5 minutes", slide: str = "1 mi
 def skipped_messages(logs: DataFrame) -> DataFrame:
     """The ids of messages given up after a database error, with the ``errors_logged`` for each."""
     return (
-        parse_logs(logs, "msg_id")
-        .where(F.col("event") == "db_error")
-        .select(parse_id(id_text_of(F.col("msg_id"))).alias("msg_id"))
-        .dropna()
+        parse_logs(logs)
+        .where("event = 'db_error' AND msg_id IS NOT NULL")
         .groupBy("msg_id")
         .agg(F.count("*").alias("errors_logged"))
     )

@@ -25,6 +25,15 @@ def sliced(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def positioned(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sliced rows with a rising ``position``, consecutive within a slice. Needs no window."""
+    return (
+        sliced(df, keys, order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("position", F.monotonically_increasing_id())
+    )
+
+
 def within_slice(keys: Sequence[str], order: Order) -> WindowSpec:
     """The ordered rows of one key in one slice."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)

@@ -12,10 +12,41 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.scores import player_kd
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes
-from fragledger.operators.ordering import SLICE, earlier, sliced, so_far, with_carry, within_slice
-from fragledger.schemas import ID_ORDER, STATS_COLUMNS, STREAK_COLUMNS
-
-_COUNTERS = ("kills", "deaths", *STREAK_COLUMNS)
+from fragledger.operators.ordering import (
+    SLICE,
+    earlier,
+    positioned,
+    sliced,
+    so_far,
+    with_carry,
+    within_slice,
+)
+from fragledger.schemas import ID_ORDER, STATS_COLUMNS
+
+# Each role becomes one bit of its block; the player's share of those bits becomes letters.
+_BLOCK_LETTERS = """translate(substr(
+    reverse(lpad(bin(bit_or(shiftleft(bigint(role), int(position % 64)))), 64, '0')),
+    int(min(position) % 64) + 1, int(count(*))), '01', 'KD')"""
+
+# All that matters about the runs of one letter in a word.
+_RUNS = """struct(
+    octet_length(replace(word, '{other}')) AS total,
+    NOT contains(word, '{other}') AS unbroken,
+    octet_length(substring_index(word, '{other}', 1)) AS opening,
+    octet_length(array_max(split(trim(LEADING '{letter}' FROM word), '{other}'))) AS longest_later,
+    octet_length(substring_index(word, '{other}', -1)) AS closing)"""
+
+# A player's tally of one kind, and how a stretch advances it. Empty runs set no record.
+_NO_TALLY = "struct(0L AS total, 0L AS best, 0L AS open)"
+_STORED_TALLY = """struct(
+    coalesce({kind}s, 0L) AS total,
+    coalesce({kind}_streak, 0L) AS best,
+    coalesce(cur_{kind}_streak, 0L) AS open)"""
+_AFTER_STRETCH = """(tally, runs) -> struct(
+    tally.total + runs.total AS total,
+    greatest(tally.best, tally.open + nullif(runs.opening, 0), nullif(runs.longest_later, 0))
+        AS best,
+    if(runs.unbroken, tally.open, 0) + runs.closing AS open)"""
 
 
 def player_totals(
@@ -39,25 +70,24 @@ def changed_stats(stored: DataFrame, events: DataFrame, order: Sequence[str]) ->
 
 
 def stretches(events: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One ``stretch`` summary per player and slice of their outcomes."""
+    """One ``stretch`` summary per player and slice of their outcomes.
+
+    Outcomes are shuffled only once. Right after the sort they are packed into bits, 64 to a row,
+    and a slice's bits are then spelled as a word like ``KKDK`` whose runs are the streaks.
+    """
     keys = [*by, "nick"]
-    position, streak = F.col("position"), F.col("streak")
-    opening = streak == position
-    runs = []
-    for kind, matches in (("kill", is_kill()), ("death", ~is_kill())):
-        runs += [
-            F.max(F.when(matches & opening, streak)).alias(f"opening_{kind}s"),
-            F.max(F.when(matches & ~opening, streak)).alias(f"later_{kind}s"),
-            F.max_by(F.when(matches, streak).otherwise(0), position).alias(f"closing_{kind}s"),
-        ]
-    stretch = F.struct(
-        F.min(F.struct(*order, "role")).alias("starts_at"),
-        F.max_by("clan", position).alias("clan"),
-        *kills_and_deaths(),
-        *runs,
+    blocks = (
+        positioned(outcomes(events), keys, [*order, "role"])
+        .groupBy(*keys, SLICE, F.expr("position DIV 64").alias("block"))
+        .agg(F.expr(_BLOCK_LETTERS).alias("letters"), F.max_by("clan", "position").alias("clan"))
     )
-    rows = _with_slice_streaks(events, keys, order)
-    return rows.groupBy(*keys, SLICE).agg(stretch.alias("stretch")).drop(SLICE)
+    words = blocks.groupBy(*keys, SLICE).agg(
+        F.expr("listagg(letters) WITHIN GROUP (ORDER BY block)").alias("word"),
+        F.max_by("clan", "block").alias("clan"),
+    )
+    kill_runs = F.expr(_RUNS.format(letter="K", other="D")).alias("kill")
+    death_runs = F.expr(_RUNS.format(letter="D", other="K")).alias("death")
+    return words.select(*keys, F.struct(*by, SLICE, "clan", kill_runs, death_runs).alias("stretch"))
 
 
 def chain_stretches(
@@ -68,21 +98,25 @@ def chain_stretches(
     players = summaries.groupBy(*by, "nick").agg(
         F.sort_array(F.collect_list("stretch")).alias("stretches")
     )
-    if stored is None:
-        counters = [F.lit(0) for _ in _COUNTERS]
-    else:
-        players = players.join(stored.select("nick", *_COUNTERS), "nick", "left")
-        counters = [F.zeroifnull(name) for name in _COUNTERS]
-    start = _state(dict(zip(_COUNTERS, counters)))
+    start = _NO_TALLY
+    if stored is not None:
+        players, start = players.join(stored.drop("clan"), "nick", "left"), _STORED_TALLY
+    tally = f"aggregate(stretches.{{kind}}, {start}, {_AFTER_STRETCH}) AS {{kind}}"
     return (
-        players.select(
+        players.selectExpr("*", *(tally.format(kind=kind) for kind in ("kill", "death")))
+        .selectExpr(
             *by,
             "nick",
-            F.element_at("stretches", -1)["clan"].alias("clan"),
-            F.inline(F.array(F.aggregate("stretches", start, _after_stretch))),
+            "element_at(stretches, -1).clan AS clan",
+            "kill.total AS kills",
+            "death.total AS deaths",
+            "kill.best AS kill_streak",
+            "death.best AS death_streak",
+            "kill.open AS cur_kill_streak",
+            "death.open AS cur_death_streak",
         )
         .withColumn("kd", player_kd(F.col("kills"), F.col("deaths")))
-        .select(*by, *STATS_COLUMNS)
+        .selectExpr(*by, *STATS_COLUMNS)
     )
 
 
@@ -90,8 +124,18 @@ def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataF
     """Every outcome with ``kills_so_far``, ``deaths_so_far`` and the ``streak`` that it extends."""
     keys, outcome_order = ["nick"], [*order, "role"]
     position, streak, role = F.col("position"), F.col("streak"), F.col("role")
-    kills = F.count_if(is_kill()).over(so_far(within_slice(keys, outcome_order)))
-    local = _with_slice_streaks(events, keys, order).withColumn("kills_so_far", kills)
+    window = within_slice(keys, outcome_order)
+    counts = {
+        "position": F.row_number().over(window).cast("bigint"),
+        "kills_so_far": F.count_if(is_kill()).over(so_far(window)),
+        "turned": role != F.lag(role).over(window),
+    }
+    run_start = F.max(F.when(F.col("turned"), position).otherwise(1)).over(so_far(window))
+    local = (
+        sliced(outcomes(events), keys, outcome_order)
+        .withColumns(counts)
+        .withColumn("streak", position - run_start + 1)
+    )
 
     def carry(ends: DataFrame, slices: WindowSpec) -> DataFrame:
         before, open_role = F.col("before"), F.col("open_role")
@@ -117,7 +161,7 @@ def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataF
         "streak": streak + F.when(continues, F.col("carry.streak")).otherwise(0),
     }
     rows = with_carry(local, keys, outcome_order, carry)
-    return rows.withColumns(totals).drop("carry", "position")
+    return rows.withColumns(totals).drop("carry", "position", "turned")
 
 
 def compare_stats(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -134,35 +178,3 @@ def compare_stats(before: DataFrame, after: DataFrame) -> DataFrame:
         .withColumns({"new_outcomes": new_outcomes, "action": action})
         .drop("_before")
     )
-
-
-def _with_slice_streaks(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sliced outcomes with their ``position`` and ``streak``, both counted inside the slice."""
-    window = within_slice(keys, [*order, "role"])
-    position = F.col("position")
-    turned = F.col("role") != F.col("_previous_role")
-    before_run = F.max(F.when(turned, position - 1).otherwise(0)).over(so_far(window))
-    return (
-        sliced(outcomes(events), keys, [*order, "role"])
-        .withColumn("position", F.row_number().over(window).cast("bigint"))
-        .withColumn("_previous_role", F.lag("role").over(window))
-        .withColumn("streak", position - before_run)
-        .drop("_previous_role")
-    )
-
-
-def _after_stretch(state: Column, stretch: Column) -> Column:
-    """The counters after one more stretch. A run that the stretch lacks is null and ignored."""
-    after = {}
-    for kind, other in (("kill", "death"), ("death", "kill")):
-        total, best, current = f"{kind}s", f"{kind}_streak", f"cur_{kind}_streak"
-        continued = state[current] + stretch[f"opening_{kind}s"]
-        unbroken = stretch[f"{other}s"] == 0
-        after[total] = state[total] + stretch[total]
-        after[best] = F.greatest(state[best], continued, stretch[f"later_{kind}s"])
-        after[current] = F.when(unbroken, continued).otherwise(stretch[f"closing_{kind}s"])
-    return _state(after)
-
-
-def _state(counters: dict[str, Column]) -> Column:
-    return F.struct(*(counters[name].cast("bigint").alias(name) for name in _COUNTERS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fragledger.sources import tables
 from fragledger.streaming import event_views, log_views, player_views
-from fragledger.streaming.replay import replay
+from fragledger.streaming.replay import Replay
 from fragledger.streaming.views import LiveView
 from fragledger.workspace import scratch_path
 
@@ -55,6 +55,8 @@ def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _play(kind: type[LiveView], history: DataFrame, position: str = "record_offset") -> DataFrame:
-    view = kind(history.sparkSession, scratch_path(history.sparkSession, "view"))
-    replay(history, position, view.store.files.path("source"), view.catch_up)
+    root = scratch_path(history.sparkSession, "live")
+    replay = Replay(history, f"{root}/source", position)
+    view = kind(replay.stream, f"{root}/view")
+    replay.run(view.catch_up)
     return view.result()

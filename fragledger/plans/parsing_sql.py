@@ -54,3 +54,8 @@ EXTRACT_KILLS_STRICT = f"""
     FROM {base.kills_of(base.DELIVERIES, base.STRICT_PATTERN)}
         JOIN (SELECT batch_id, make_timestamp(epoch_us(max(appended_at))) AS processed_at
               FROM topic_records GROUP BY batch_id) USING (batch_id)"""
+
+UNMATCHED_SAMPLE = f"""
+    SELECT record_offset, msg_id, if(content = '', '(vazio)', left(content, 120)) AS content_head
+    FROM {base.DELIVERIES} ANTI JOIN {base.kills_of(base.DELIVERIES)} USING (record_offset)
+    ORDER BY record_offset LIMIT 3"""

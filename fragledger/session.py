@@ -10,6 +10,14 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One player or clan can own a large share of a join; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Event keys never expire, so stream state belongs on disk, checkpointed change by change.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every micro-batch builds the same plans again: keep their code and skip call-site tracing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -13,12 +13,13 @@ _STORED_STATS_SCHEMA = (
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel's history as nested messages."""
-    return _read(spark, data_dir, "chat_messages", schemas.MESSAGE_SCHEMA)
+    return _spread(_read(spark, data_dir, "chat_messages", schemas.MESSAGE_SCHEMA), "id")
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the topic, with the micro-batch that picked up each record."""
-    return _read(spark, data_dir, "topic_records", f"{schemas.RECORD_SCHEMA}, batch_id BIGINT")
+    records = _read(spark, data_dir, "topic_records", f"{schemas.RECORD_SCHEMA}, batch_id BIGINT")
+    return _spread(records, "record_offset")
 
 
 def kill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,9 @@ def service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _spread(texts: DataFrame, unique_key: str) -> DataFrame:
+    """Shuffle a table that has fewer splits than there are cores: parsing costs far more."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores, unique_key) if texts.rdd.getNumPartitions() < cores else texts

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators.ordering import number_rows
+from fragledger.operators.ordering import positioned
 from fragledger.schemas import RECORD_SCHEMA
 from fragledger.sources.files import Files
 
@@ -63,10 +63,10 @@ class FolderTopic(FolderLog):
         super().__init__(spark, root, RECORD_SCHEMA, "record_offset")
 
     def publish(self, envelopes: DataFrame) -> None:
-        """Append the envelopes under consecutive offsets in id order. The first offset is 1."""
-        offset = F.col("place") + (self.last_position() or 0)
+        """Append the envelopes under offsets that rise, with gaps, in the order of their ids."""
+        offset = F.col("position") + (self.last_position() or 0) + 1
         self.append(
-            number_rows(envelopes, [], ["msg_id"], "place").select(
+            positioned(envelopes, [], ["msg_id"]).select(
                 offset.alias("record_offset"), F.current_timestamp().alias("appended_at"), "payload"
             )
         )

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a trigger and a handler for each micro-batch."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,35 +13,39 @@ DEFAULT_TRIGGER = "10 seconds"
 
 
 class StreamJob(ABC):
-    """Keeps tables in ``store`` up to date from a stream, resuming from ``checkpoint``."""
+    """Keeps tables in ``store`` up to date from the stream ``source``."""
 
-    def __init__(self, store: Store, checkpoint: str):
+    def __init__(self, source: DataFrame, store: Store, checkpoint: str):
+        self.source = source
         self.store = store
         self.checkpoint = checkpoint
 
     @abstractmethod
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """The streaming plan. Its stateful operators emit the rows that a batch has changed."""
 
     @abstractmethod
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. After a failure it is called again for the same batch."""
 
-    def start(self, source: DataFrame, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Run a batch every ``trigger``; with None, process what is there and then stop."""
+    def start(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Resume from the checkpoint with a batch every ``trigger``; with None, stop when idle."""
         schedule = {"processingTime": trigger} if trigger else {"availableNow": True}
         return (
-            self.transform(source)
-            .writeStream.outputMode("update")
+            self._plan.writeStream.outputMode("update")
             .foreachBatch(self._handle_and_tidy)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**schedule)
             .start()
         )
 
-    def catch_up(self, source: DataFrame) -> None:
+    def catch_up(self) -> None:
         """Process everything that has arrived since the checkpoint, then return."""
-        self.start(source, trigger=None).awaitTermination()
+        self.start(trigger=None).awaitTermination()
+
+    @cached_property
+    def _plan(self) -> DataFrame:
+        return self.transform()
 
     def _handle_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.store.spark):

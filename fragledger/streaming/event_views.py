@@ -34,10 +34,10 @@ class LateEvents(LiveView):
         f"{_KEY_SCHEMA}, record_offset BIGINT, high_water_id BIGINT, behind_ms BIGINT",
     )
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """The new events, and a bare row for each good record, as any of them can raise the mark."""
-        events = super().transform(source).select(*EVENT_KEY, "record_offset")
-        records = good_deliveries(source).select("msg_id", "record_offset")
+        events = super().transform().select(*EVENT_KEY, "record_offset")
+        records = good_deliveries(self.source).select("msg_id", "record_offset")
         return events.unionByName(records, allowMissingColumns=True)
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
@@ -59,7 +59,7 @@ class MinuteTimeline(LiveView):
         "minutes", "minute_start TIMESTAMP, kills BIGINT, players BIGINT", key=("minute_start",)
     )
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """Facts not seen before: that an event happened, or that a player fought in a minute."""
         facts = F.array(
             F.array("nick_kill", "nick_death", "hora", F.col("msg_id").cast("string")),
@@ -67,7 +67,7 @@ class MinuteTimeline(LiveView):
             F.array("nick_death"),
         )
         minute = period_start(message_ms(), MINUTE_MS).alias("minute_start")
-        rows = delivered_kills(source).select(minute, F.explode(facts).alias("fact"))
+        rows = delivered_kills(self.source).select(minute, F.explode(facts).alias("fact"))
         return first_arrivals(rows, rows.columns)
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:

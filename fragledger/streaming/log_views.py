@@ -18,9 +18,9 @@ class ErrorBursts(LiveView):
         key=("service", "window_start"),
     )
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """The bursts that a batch of log lines opens or adds to. Counts only rise, so none ends."""
-        return error_windows(source).where(F.col("errors") >= self.min_errors)
+        return error_windows(self.source).where(F.col("errors") >= self.min_errors)
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
         transaction.write(self.table, changes)

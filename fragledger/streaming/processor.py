@@ -38,18 +38,20 @@ class Processor(StreamJob):
     a new checkpoint.
     """
 
-    def __init__(self, store: Store, checkpoint: str, grammar: Grammar = Grammar.DEFAULT):
-        super().__init__(store, checkpoint)
+    def __init__(
+        self, source: DataFrame, store: Store, checkpoint: str, grammar: Grammar = Grammar.DEFAULT
+    ):
+        super().__init__(source, store, checkpoint)
         self.grammar = grammar
 
-    def start(self, source: DataFrame, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    def start(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
         """Bring an event table of the old shape up to date, then start on the records."""
         migrate_events(self.store, datetime.now(timezone.utc))
-        return super().start(source, trigger)
+        return super().start(trigger)
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """One row per record, with its kills if it is good and its payload if it is not."""
-        return decode_envelopes(source).select(
+        return decode_envelopes(self.source).select(
             "record_offset",
             "msg_id",
             kills_in(F.col("content"), self.grammar).alias("kills"),

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.operators.envelopes import delivered_kills
@@ -22,13 +22,14 @@ class LiveView(StreamJob):
 
     table: Table
 
-    def __init__(self, spark: SparkSession, root: str):
-        store = Store(spark, root)
-        super().__init__(store, store.files.path("checkpoint"))
+    def __init__(self, source: DataFrame, root: str):
+        store = Store(source.sparkSession, root)
+        super().__init__(source, store, store.files.path("checkpoint"))
 
-    def transform(self, source: DataFrame) -> DataFrame:
+    def transform(self) -> DataFrame:
         """The new events in a stream of topic records or of parsed kill lines."""
-        return new_events(delivered_kills(source) if "payload" in source.columns else source)
+        is_topic = "payload" in self.source.columns
+        return new_events(delivered_kills(self.source) if is_topic else self.source)
 
     @abstractmethod
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
