@@ -52,8 +52,9 @@ def play_styles(events: DataFrame, clusters: int = 5, seed: int = 7) -> DataFram
         for value, mean, spread in zip(logs, measured["means"], measured["spreads"])
     )
     points = players.withColumn("features", array_to_vector(F.array(*standardised)))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster")
-    return kmeans.fit(points).transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
+    return model.setPredictionCol("cluster").transform(points).drop("features")
 
 
 def describe_styles(players: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def line_templates(messages: DataFrame, min_lines: int = 3, min_share: float = 0
 
 def _cut_at_variables(line: Column) -> Column:
     """The line as an array with its wording at even places and placeholders at odd ones."""
-    text = F.regexp_replace(line, GAP, " ")
+    text = F.trim(F.regexp_replace(line, GAP, " "))
     for placeholder, pattern in _VARIABLES.items():
         text = F.regexp_replace(text, pattern, f"\n{placeholder}\n")
     return F.split(text, "\n")
