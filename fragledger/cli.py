@@ -8,10 +8,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fragledger.feed import Feed
 from fragledger.functions.grammar import Grammar
 from fragledger.functions.ids import NO_STOP
 from fragledger.jobs import producer, reports, serving
-from fragledger.jobs.feed import Feed
 from fragledger.jobs.serving import EVENTS, STATS
 from fragledger.plans.catalog import QUERIES
 from fragledger.reporting import LOGGER, report
@@ -46,7 +46,8 @@ _OPTIONS = {
     "--kills": {"required": True, "help": "Parquet table of parsed kill lines"},
     "--logs": {"help": "Parquet table of service logs"},
     "--log-folder": {"required": True, "help": "folder in which Parquet files of logs arrive"},
-    "--tables": {"required": True, "help": "folder of the serving tables and the cursor"},
+    "--tables": {"required": True, "help": "folder of the serving tables"},
+    "--state": {"required": True, "help": "folder for the producer's cursor and rejected messages"},
     "--target": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the result as Parquet; without it, a preview is printed"},
     "--topic": {"required": True, "help": "topic folder or, with --kafka, topic name"},
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--left": {"required": True, "help": "clan on the left side"},
     "--right": {"required": True, "help": "clan on the right side"},
     "--jdbc-url": {"required": True, "help": "database that receives the tables"},
+    "--text-length": {"type": int, "help": "create text columns as VARCHAR of this length"},
 }
 _TOPIC = ("--topic", "--kafka", "--partitions")
 _RANGE = ("--start-id", "--stop-id")
@@ -85,7 +87,7 @@ def load_pages(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the messages after the saved cursor to a topic."""
-    topic, store = _topic(spark, args), Store(spark, args.tables)
+    topic, store = _topic(spark, args), Store(spark, args.state)
     producer.publish_channel(_messages(spark, args), topic, store, args.start_id, args.stop_id)
 
 
@@ -158,13 +160,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables kill_events and player_stats in a database, in one transaction."""
     snapshot = Store(spark, args.tables).snapshot()
     tables = {"kill_events": snapshot.read(EVENTS), "player_stats": snapshot.read(STATS)}
-    Database(spark, args.jdbc_url).publish(tables)
+    Database(spark, args.jdbc_url).publish(tables, text_length=args.text_length)
 
 
 _COMMANDS = {
     query: ("name", "--data", "--save"),
     load_pages: ("--archive", "--target", "--file-per-page"),
-    publish: ("--messages", *_TOPIC, "--tables", *_RANGE),
+    publish: ("--messages", *_TOPIC, "--state", *_RANGE),
     consume: (*_TOPIC, "--tables", "--checkpoint", "--strict", *_SCHEDULE),
     watch: ("view", *_TOPIC, "--target", *_SCHEDULE),
     watch_logs: ("--log-folder", "--target", *_SCHEDULE),
@@ -175,7 +177,7 @@ _COMMANDS = {
     merge: ("--kills", "--tables"),
     control_page: ("--tables", "--target", "--logs", "--now"),
     dashboard: ("--tables", "--target", "--left", "--right"),
-    export: ("--tables", "--jdbc-url"),
+    export: ("--tables", "--jdbc-url", "--text-length"),
 }
 
 
@@ -197,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.parquet(args.messages)
+    return pages.read_messages(spark, args.messages)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:

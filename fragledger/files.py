@@ -9,7 +9,7 @@ class Files:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +21,10 @@ class Files:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def make_folder(self, name: str) -> None:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._locate(name))

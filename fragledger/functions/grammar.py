@@ -10,23 +10,13 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The parts of a kill line as the game's bot writes it, in Java's regular expression syntax.
-# Possessive and atomic parts keep long runs of spaces, tokens or brackets from backtracking.
 MARKER = ":crossed_swords:"
-VERB = "matou"
+# White space is Unicode's, plus the four separator controls.
 GAP = r"[\p{IsWhite_Space}\x1c-\x1f]++"
-_TIME = r"(?:`(\p{Nd}{2}:\p{Nd}{2})`" + GAP + ")"
-_EMOJI = "(?:<[^>]++>" + GAP + ")"
-_PLAYER = r"`\[(?>(.+?)\]`\*\*)(.+?)\*\*"
 
 _CAPTURES = ("hora", "cla_kill", "nick_kill", "cla_death", "nick_death")
 
 
-def _line_pattern(times: str, emojis: str) -> str:
-    side = _EMOJI + emojis + _PLAYER
-    return f"(?s){MARKER}{GAP}{_TIME}{times}{side}{GAP}{VERB}{GAP}{side}"
-
-
 class Grammar(Enum):
     """How much a kill line must contain. Every strict line is also a default line.
 
@@ -34,8 +24,18 @@ class Grammar(Enum):
     and embed posts. ``STRICT`` demands the time and exactly one token on each side.
     """
 
-    DEFAULT = _line_pattern(times="?", emojis="*+")
-    STRICT = _line_pattern(times="", emojis="")
+    # The two formats of the game's bot, as Java patterns. Possessive and atomic parts keep long
+    # runs of spaces, tokens or brackets from backtracking.
+    DEFAULT = (
+        rf"(?sU):crossed_swords:{GAP}(?:`(\d\d:\d\d)`{GAP})?"
+        rf"(?:<[^>]++>{GAP})*+`\[(?>(.+?)\]`\*\*)(.+?)\*\*{GAP}matou{GAP}"
+        rf"(?:<[^>]++>{GAP})*+`\[(?>(.+?)\]`\*\*)(.+?)\*\*"
+    )
+    STRICT = (
+        rf"(?sU):crossed_swords:{GAP}`(\d\d:\d\d)`{GAP}"
+        rf"<[^>]++>{GAP}`\[(?>(.+?)\]`\*\*)(.+?)\*\*{GAP}matou{GAP}"
+        rf"<[^>]++>{GAP}`\[(?>(.+?)\]`\*\*)(.+?)\*\*"
+    )
 
     def matches(self, line: Column) -> Column:
         """Whether the line holds a kill anywhere in it."""

@@ -1 +1 @@
-"""The jobs that write: the producer, the serving tables, the report pages and a whole feed."""
+"""The jobs that write: the producer, the serving tables and the report pages."""

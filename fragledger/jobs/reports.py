@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fragledger.operators import clans, timeline
 from fragledger.operators.logs import log_tail, with_severity

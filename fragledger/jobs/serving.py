@@ -48,6 +48,9 @@ def insert_events(
     A caller that knows which stored events could collide may pass just those as ``known``.
     """
     known = transaction.read(EVENTS) if known is None else known
+    if "processed_at" not in known.columns:
+        # Only the migration may add this column, since it also fills it for the older rows.
+        kills = kills.drop("processed_at")
     return transaction.write(EVENTS, unseen_events(dedup_events(kills).drop("copies"), known))
 
 
@@ -58,9 +61,14 @@ def update_stats(transaction: Transaction, events: DataFrame, order: Sequence[st
 
 
 def merge_kills(store: Store, kills: DataFrame, order: Sequence[str] = ID_ORDER) -> int:
-    """Commit the unseen events together with their stats, and return how many there were."""
+    """Commit the unseen events together with their stats, and return how many there were.
+
+    Columns that events do not have are left out, and a missing ``processed_at`` becomes now.
+    """
+    processed_at = F.coalesce("processed_at", F.current_timestamp())
+    lines = kills.to(StructType.fromDDL(EVENTS.schema)).withColumn("processed_at", processed_at)
     with store.transaction() as transaction:
-        new = insert_events(transaction, kills)
+        new = insert_events(transaction, lines)
         if new.size:
             update_stats(transaction, new.rows, order)
     return new.size

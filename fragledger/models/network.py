@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.operators.duels import duels, from_both_sides, with_side_values
+from fragledger.operators.joins import look_up
 from fragledger.workspace import materialize, materialize_measured
 
 
@@ -32,7 +33,7 @@ def fight_components(kills: DataFrame) -> DataFrame:
     names = groups.groupBy("group").agg(
         F.min("nick").alias("component"), F.count("*").alias("component_size")
     )
-    return groups.join(materialize(names), "group").drop("group")
+    return look_up(groups, names, ["group"]).drop("group")
 
 
 def clan_alliances(events: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def clan_alliances(events: DataFrame) -> DataFrame:
     wars = materialize(duels(events, winner="cla_kill", loser="cla_death"))
     fights = F.col("wins") + F.col("losses")
     across = F.col("a_camp") != F.col("b_camp")
-    camps = from_both_sides(wars).select("nick", F.lit(0).alias("camp")).distinct()
+    camps = materialize(from_both_sides(wars).select("nick", F.lit(0).alias("camp")).distinct())
     for seed in count():
         sides = from_both_sides(
             with_side_values(wars, camps, "camp"), camp=(F.col("a_camp"), F.col("b_camp"))

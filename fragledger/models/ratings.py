@@ -7,7 +7,7 @@ partition of a player who has fought everybody.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms
@@ -88,6 +88,7 @@ def weekly_elo(events: DataFrame) -> DataFrame:
     """Each player's Elo ``rating`` after every week they fought in; a week is one rating period."""
     dated = with_known_time(events).withColumn("week_start", utc_week(message_ms()))
     pairs = materialize(duels(dated, "week_start").hint("rebalance", "week_start"), "week_start")
+    # Weeks depend on each other, so they run in turn; each reads only its own partition.
     weeks = sorted(row.week_start for row in pairs.select("week_start").distinct().collect())
 
     a_rating, b_rating, rating = (

@@ -80,7 +80,8 @@ def _count_shared(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     work = candidates.withColumn("large_shard", F.explode(F.sequence(F.lit(0), last_shard)))
     work = work.withColumn("small_shard", F.col("large_shard") % _shard_count("small_size"))
     for role in ("small", "large"):
-        work = work.join(shards.toDF(role, f"{role}_shard", f"{role}_part"), [role, f"{role}_shard"])
+        key = [role, f"{role}_shard"]
+        work = work.join(shards.toDF(*key, f"{role}_part"), key)
     common = F.size(F.array_intersect("small_part", "large_part"))
     return work.groupBy(candidates.columns).agg(F.sum(common).alias("shared_opponents"))
 

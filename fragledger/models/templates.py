@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.functions.grammar import GAP
+from fragledger.functions.grammar import GAP, MARKER
 from fragledger.functions.ids import message_time
+from fragledger.operators.joins import look_up
 from fragledger.operators.messages import classify_lines
 from fragledger.workspace import materialize
 
-# Parts that vary from post to post, with their placeholders, in the order they are looked for.
-_VARIABLES = {
+# The landmarks of a post, as placeholder and pattern, in the order they are looked for.
+_LANDMARKS = {
+    MARKER: MARKER,
     "`[{clan}]`": r"`\[[^`\n]+\]`",
     "**{nick}**": r"\*\*[^\n]+?\*\*+",
     "{emoji}": r"<[^<>\n]++>",
@@ -32,7 +34,7 @@ def line_templates(messages: DataFrame, min_lines: int = 3, min_share: float = 0
     shapes = materialize(
         classify_lines(messages)
         .where(F.col("kind").isin("near_miss", "other"))
-        .groupBy(_cut_at_variables(F.col("line")).alias("pieces"))
+        .groupBy(_cut_at_landmarks(F.col("line")).alias("pieces"))
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("kind") == "near_miss").alias("near_misses"),
@@ -48,7 +50,7 @@ def line_templates(messages: DataFrame, min_lines: int = 3, min_share: float = 0
         return F.when(fixed, piece).otherwise(F.regexp_replace(piece, r"(?s)\S(.*\S)?", _FREE_TEXT))
 
     return (
-        shapes.join(_common_wordings(shapes, min_lines, min_share), "skeleton", "left")
+        look_up(shapes, _common_wordings(shapes, min_lines, min_share), ["skeleton"], "left")
         .groupBy(F.array_join(F.transform(pieces, generalise), "").alias("template"))
         .agg(
             F.sum("lines").alias("lines"),
@@ -60,25 +62,27 @@ def line_templates(messages: DataFrame, min_lines: int = 3, min_share: float = 0
     )
 
 
-def _cut_at_variables(line: Column) -> Column:
+def _cut_at_landmarks(line: Column) -> Column:
     """The line as an array with its wording at even places and placeholders at odd ones."""
     text = F.trim(F.regexp_replace(line, GAP, " "))
-    for placeholder, pattern in _VARIABLES.items():
+    for placeholder, pattern in _LANDMARKS.items():
         text = F.regexp_replace(text, pattern, f"\n{placeholder}\n")
     return F.split(text, "\n")
 
 
 def _common_wordings(shapes: DataFrame, min_lines: int, min_share: float) -> DataFrame:
     """Per skeleton, hashes of its common wordings: at most ``1 / min_share`` for each place."""
-    totals = materialize(shapes.groupBy("skeleton").agg(F.sum("lines").alias("total")))
+    totals = shapes.groupBy("skeleton").agg(F.sum("lines").alias("total"))
     lines = F.col("lines")
-    return materialize(
+    repeated = (
         shapes.select("skeleton", lines, F.posexplode("pieces").alias("place", "piece"))
         .where(F.col("place") % 2 == 0)
         .groupBy("skeleton", F.xxhash64("place", "piece").alias("wording"))
         .agg(F.sum(lines).alias("lines"))
         .where(lines >= min_lines)
-        .join(totals, "skeleton")
+    )
+    return (
+        look_up(repeated, totals, ["skeleton"])
         .where(lines >= min_share * F.col("total"))
         .groupBy("skeleton")
         .agg(F.collect_list("wording").alias("common"))

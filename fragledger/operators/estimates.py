@@ -93,7 +93,7 @@ def ingest_lag(records: DataFrame) -> DataFrame:
 
 
 def batch_latency(logs: DataFrame, trigger_ms: int = 10 * SECOND_MS) -> DataFrame:
-    """Per UTC day, percentiles of the logged batch times and the batches that overran the trigger."""
+    """Per UTC day, percentiles of the logged batch times and how many overran the trigger."""
     return (
         parse_logs(logs)
         .where("event = 'batch_processed' AND total_ms IS NOT NULL")

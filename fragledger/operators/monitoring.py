@@ -8,6 +8,7 @@ from fragledger.functions.ids import message_ms
 from fragledger.functions.times import clock_label, elapsed_ms, utc_day
 from fragledger.operators.envelopes import decode_envelopes, good_deliveries
 from fragledger.operators.events import dedup_events, fill_hora, unseen_events, with_known_time
+from fragledger.operators.joins import look_up
 from fragledger.operators.logs import skipped_messages
 from fragledger.operators.messages import extract_kills
 from fragledger.operators.ordering import running
@@ -20,7 +21,8 @@ EMPTY_CONTENT = "(vazio)"
 
 def stamped_kills(records: DataFrame, grammar: Grammar) -> DataFrame:
     """Every kill line, with the latest arrival in its batch as ``processed_at``."""
-    clocks = materialize(records.groupBy("batch_id").agg(F.max("appended_at").alias("processed_at")))
+    clock = F.max("appended_at").alias("processed_at")
+    clocks = materialize(records.groupBy("batch_id").agg(clock))
     kills = extract_kills(good_deliveries(records), grammar)
     return kills.join(clocks, "batch_id").select(*ARRIVAL_ORDER, *KILL_COLUMNS, "processed_at")
 
@@ -122,7 +124,7 @@ def redelivery_report(records: DataFrame) -> DataFrame:
     )
     edited = repeated.where(F.col("versions") > 1).select("msg_id", "first_offset")
     added = (
-        extract_kills(versions.join(edited, "msg_id"))
+        extract_kills(look_up(versions, edited, ["msg_id"]))
         .groupBy(*EVENT_KEY)
         .agg(F.bool_and(F.col("record_offset") > F.col("first_offset")).alias("added"))
         .groupBy("msg_id")
@@ -133,7 +135,7 @@ def redelivery_report(records: DataFrame) -> DataFrame:
 
 def recover_skipped(logs: DataFrame, records: DataFrame, stored_events: DataFrame) -> DataFrame:
     """The events still missing from messages that a processor logged as skipped."""
-    deliveries = good_deliveries(records).join(materialize(skipped_messages(logs)), "msg_id")
+    deliveries = look_up(good_deliveries(records), materialize(skipped_messages(logs)), ["msg_id"])
     kills = extract_kills(deliveries).select(*KILL_COLUMNS, *ARRIVAL_ORDER, "errors_logged")
     return unseen_events(dedup_events(kills).drop("copies"), stored_events)
 

@@ -108,8 +108,36 @@ def running(
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each key's rows from 1. Without keys this ranks the whole table."""
-    return running(df, keys, order, sums={name: F.lit(1)})
+    """Number each key's rows from 1. Without keys this ranks the whole table in one shuffle."""
+    if keys:
+        return running(df, keys, order, sums={name: F.lit(1)})
+    rows = materialize(positioned(df, keys, order))
+    last_number = F.sum(F.count("*")).over(Window.orderBy(SLICE))
+    shifts = rows.groupBy(SLICE).agg((last_number - F.max("position")).alias("_shift"))
+    # There is one shift per shuffle partition.
+    return (
+        rows.join(F.broadcast(shifts), SLICE)
+        .withColumn(name, F.col("position") + F.col("_shift"))
+        .drop(SLICE, "position", "_shift")
+    )
+
+
+def collapse_runs(
+    df: DataFrame, keys: Sequence[str], order: Order, value: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate consecutive rows with an equal ``value`` into pieces, ordered by ``position``.
+
+    A run that crosses a cut comes out in several pieces; :func:`number_runs` reunites them.
+    """
+    # Sorting equal values together moves all rows of one run by the same distance.
+    return (
+        positioned(df, keys, order)
+        .sortWithinPartitions(*keys, value, "position")
+        .withColumn("_moved", F.col("position") - F.monotonically_increasing_id())
+        .groupBy(*keys, value, SLICE, "_moved")
+        .agg(F.min("position").alias("position"), *aggregates)
+        .drop(SLICE, "_moved")
+    )
 
 
 def number_runs(

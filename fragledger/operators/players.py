@@ -8,9 +8,11 @@ from fragledger.functions.scores import STREAK_TIERS, player_kd, streak_tier
 from fragledger.functions.times import utc_day, utc_week
 from fragledger.operators.duels import duels, from_both_sides
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes, with_known_time
-from fragledger.operators.ordering import number_rows, number_runs, running, top_rows
-from fragledger.operators.stats import player_stats
+from fragledger.operators.joins import look_up
+from fragledger.operators.ordering import collapse_runs, number_rows, number_runs, running, top_rows
+from fragledger.operators.stats import chain_stretches, stretches
 from fragledger.schemas import ID_ORDER
+from fragledger.workspace import materialize
 
 _OUTCOME_ORDER = (*ID_ORDER, "role")
 
@@ -18,12 +20,9 @@ _OUTCOME_ORDER = (*ID_ORDER, "role")
 def streak_tiers(stats: DataFrame) -> DataFrame:
     """Each player's ``tier`` by best kill streak, and how many in their clan share it."""
     tier = streak_tier(F.col("kill_streak")).alias("tier")
-    # As part of a struct, a null clan joins like any other value.
-    tiered = stats.select("nick", "kill_streak", F.struct("clan", tier).alias("band"))
-    peers = tiered.groupBy("band").agg(F.count("*").alias("clan_peers"))
-    return tiered.join(peers, "band").select(
-        "nick", "band.clan", "kill_streak", "band.tier", "clan_peers"
-    )
+    tiered = stats.select("nick", "clan", "kill_streak", tier)
+    peers = tiered.groupBy("clan", "tier").agg(F.count("*").alias("clan_peers"))
+    return look_up(tiered, peers, ["clan", "tier"])
 
 
 def kill_streak_runs(events: DataFrame, min_kills: int = min(STREAK_TIERS)) -> DataFrame:
@@ -51,11 +50,15 @@ def kill_streak_runs(events: DataFrame, min_kills: int = min(STREAK_TIERS)) -> D
 
 def clan_membership_history(events: DataFrame) -> DataFrame:
     """Each player's consecutive spells in clans; the current one has no ``valid_to``."""
-    rows = outcomes(events).select("nick", "clan", *_OUTCOME_ORDER)
+    first_id = F.min("msg_id").alias("msg_id")
+    pieces = collapse_runs(
+        outcomes(events), ["nick"], _OUTCOME_ORDER, "clan", first_id, *kills_and_deaths()
+    )
     spells = (
-        number_runs(rows, ["nick"], _OUTCOME_ORDER, "clan", "spell_no")
+        number_runs(pieces, ["nick"], ["position"], "clan", "spell_no")
         .groupBy("nick", "spell_no", "clan")
-        .agg(message_time(F.min("msg_id")).alias("valid_from"), *kills_and_deaths())
+        .agg(first_id, F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths"))
+        .withColumn("valid_from", message_time())
     )
     ends = spells.selectExpr("nick", "spell_no - 1 AS spell_no", "valid_from AS valid_to")
     return spells.join(ends, ["nick", "spell_no"], "left").select(
@@ -63,6 +66,23 @@ def clan_membership_history(events: DataFrame) -> DataFrame:
     )
 
 
+def clan_transfers(spells: DataFrame) -> DataFrame:
+    """From a membership history: the weekly moves between clans, and the kills made before them."""
+    left = spells.selectExpr(
+        "nick", "spell_no + 1 AS spell_no", "clan AS from_clan", "kills AS kills_before"
+    )
+    week = utc_week(F.unix_millis("valid_from")).alias("week_start")
+    return (
+        spells.join(left, ["nick", "spell_no"])
+        .groupBy(week, "from_clan", F.col("clan").alias("to_clan"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("nick").alias("players"),
+            F.sum("kills_before").alias("kills_before"),
+        )
+    )
+
+
 def player_rivals(events: DataFrame) -> DataFrame:
     """Each player's most frequent victim and killer. Ties go to the lowest nick."""
     wins, losses = F.col("wins"), F.col("losses")
@@ -90,9 +110,13 @@ def player_rivals(events: DataFrame) -> DataFrame:
 
 def daily_top_killers(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each UTC day's leading killers, with stats that start afresh at midnight."""
-    daily = player_stats(events.withColumn("day", utc_day(message_ms())), by=["day"])
-    order = [F.desc("kills"), "nick"]
-    return top_rows(daily.where(F.col("kills") > 0), ["day"], order, limit, "place").select(
+    dated, by = events.withColumn("day", utc_day(message_ms())), ["day", "place"]
+    kills = dated.groupBy("day", F.col("nick_kill").alias("nick")).count()
+    ranked = top_rows(kills, ["day"], [F.desc("count"), "nick"], limit, "place").drop("count")
+    # There are ``limit`` leaders per calendar day, and only their outcomes have to be sorted.
+    leaders = F.broadcast(materialize(ranked))
+    summaries = stretches(outcomes(dated).join(leaders, ["day", "nick"]), ID_ORDER, by)
+    return chain_stretches(summaries, by).select(
         "day", "place", "nick", "clan", "kills", "deaths", "kd", "kill_streak"
     )
 
@@ -123,17 +147,14 @@ def kill_farming_pairs(events: DataFrame, min_kills: int = 10, min_ratio: int =
     daily = from_both_sides(duels(events.withColumn("day", utc_day(message_ms())), "day"))
     day_totals = daily.groupBy("day", "nick").agg(F.sum("wins").alias("day_kills"))
     wins, losses = F.col("wins"), F.col("losses")
-    return (
-        daily.where((wins >= min_kills) & (wins >= min_ratio * losses))
-        .join(day_totals, ["day", "nick"])
-        .select(
-            "day",
-            F.col("nick").alias("nick_kill"),
-            F.col("opponent").alias("nick_death"),
-            wins.alias("kills"),
-            losses.alias("kills_back"),
-            (wins / F.col("day_kills")).alias("share_of_day"),
-        )
+    farmed = daily.where((wins >= min_kills) & (wins >= min_ratio * losses))
+    return look_up(farmed, day_totals, ["day", "nick"]).select(
+        "day",
+        F.col("nick").alias("nick_kill"),
+        F.col("opponent").alias("nick_death"),
+        wins.alias("kills"),
+        losses.alias("kills_back"),
+        (wins / F.col("day_kills")).alias("share_of_day"),
     )
 
 

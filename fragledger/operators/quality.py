@@ -6,10 +6,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragledger.functions.ids import message_ms
+from fragledger.functions.ids import NO_STOP, message_ms
 from fragledger.functions.scores import player_kd
 from fragledger.functions.times import MINUTES_PER_DAY, minute_of_day, utc_day
-from fragledger.operators.events import dedup_events, is_kill, outcomes
+from fragledger.operators.events import dedup_events, is_kill, outcomes, with_known_time
+from fragledger.operators.joins import look_up
+from fragledger.operators.ordering import collapse_runs, number_runs
 from fragledger.operators.stats import player_stats
 from fragledger.schemas import ARRIVAL_ORDER, EVENT_KEY, ID_ORDER, STREAK_COLUMNS
 from fragledger.workspace import materialize
@@ -32,6 +34,37 @@ def reconcile_events(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def missing_id_ranges(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each run of consecutive messages with unstored events, as a range to rewind.
+
+    Like a session, the range excludes both ``start_id`` and ``stop_id``. Messages without an id
+    cannot be read again and are left out.
+    """
+    key = list(EVENT_KEY)
+    messages = (
+        with_known_time(parsed)
+        .join(stored.select(*key, F.lit(True).alias("stored")), key, "left")
+        .groupBy("msg_id")
+        .agg(F.count_if(F.col("stored").isNull()).alias("missing_events"))
+        .selectExpr(
+            "msg_id - 1 AS start_id",
+            f"coalesce(try_add(msg_id, 1), {NO_STOP}) AS stop_id",
+            "1 AS messages",
+            "missing_events",
+            "missing_events > 0 AS incomplete",
+        )
+    )
+    totals = (
+        F.min("start_id").alias("start_id"),
+        F.max_by("stop_id", "start_id").alias("stop_id"),
+        F.sum("messages").alias("messages"),
+        F.sum("missing_events").alias("missing_events"),
+    )
+    pieces = collapse_runs(messages, [], ["start_id"], "incomplete", *totals)
+    runs = number_runs(pieces, [], ["position"], "incomplete", "run_no")
+    return runs.where("incomplete").groupBy("run_no").agg(*totals).drop("run_no")
+
+
 def audit_stats(stats: DataFrame, events: DataFrame) -> DataFrame:
     """One row per player and ``problem``: a disagreement with the events, or within the row."""
     counted = (
@@ -79,7 +112,7 @@ def repair_late_streaks(events: DataFrame) -> DataFrame:
 
 
 def nick_variants(events: DataFrame) -> DataFrame:
-    """Nicks that differ only in case, outer spaces or Unicode form, with the most active of them."""
+    """Nicks that differ only in case, outer spaces or Unicode form, with the most active one."""
 
     # Spark has no Unicode normalisation. This runs once per distinct nick, not per event.
     @F.pandas_udf("string")
@@ -94,7 +127,7 @@ def nick_variants(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("variants"), most_active.alias("main_nick"))
         .where(F.col("variants") > 1)
     )
-    return nicks.join(families, "folded").select(
+    return look_up(nicks, families, ["folded"]).select(
         "nick", "folded", "variants", "outcomes", "main_nick"
     )
 

@@ -29,7 +29,8 @@ def session_ranges(sessions: DataFrame) -> DataFrame:
 def spans_between(cuts: DataFrame) -> DataFrame:
     """The disjoint ranges that begin at each distinct ``after_id`` and end at the next.
 
-    Overlapping ranges are unions of such spans, so heavy work can be done once per span.
+    Overlapping ranges are unions of such spans, so heavy work can be done once per span. Cuts come
+    from the sessions that an operator has saved, so they are few enough for one window.
     """
     next_cut = F.lead("after_id", default=MAX_ID).over(Window.orderBy("after_id"))
     return cuts.select("after_id").dropna().distinct().withColumn("through_id", next_cut)

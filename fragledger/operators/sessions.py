@@ -84,7 +84,7 @@ def control_summary(
 
 
 def session_cursors(messages: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per session: its messages, those still unpublished, and where the cursor will come to rest."""
+    """Per session: its messages, those still unpublished, and where the cursor will end."""
     cursor = F.col("last_msg_id")
     counts = (
         join_ranges(messages.select("msg_id"), session_ranges(sessions))
@@ -131,14 +131,19 @@ def message_pages(messages: DataFrame, sessions: DataFrame, size: int = PAGE_SIZ
 
 def session_summaries(events: DataFrame, sessions: DataFrame, now: datetime) -> DataFrame:
     """Per session: its events, players and their last clans, id bounds, status and duration."""
-    ranges = session_ranges(sessions).select("session_id", "after_id", "through_id")
+    ranges, spanned = _cut_at_session_bounds(events, sessions)
+    per_span = spanned.groupBy("span_end", "nick").agg(
+        F.count_if(is_kill()).alias("kills"),
+        F.min("msg_id").alias("first_id"),
+        F.max(F.struct(*ID_ORDER, "role", "clan")).alias("last"),
+    )
     players = (
-        outcomes(join_ranges(events, ranges))
+        join_ranges(per_span, ranges, on="span_end")
         .groupBy("session_id", "nick")
         .agg(
-            F.count_if(is_kill()).alias("kills"),
-            F.min("msg_id").alias("first_id"),
-            F.max(F.struct(*ID_ORDER, "role", "clan")).alias("last"),
+            F.sum("kills").alias("kills"),
+            F.min("first_id").alias("first_id"),
+            F.max("last").alias("last"),
         )
     )
     totals = players.groupBy("session_id").agg(
@@ -155,16 +160,22 @@ def session_summaries(events: DataFrame, sessions: DataFrame, now: datetime) ->
 
 
 def session_player_stats(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The stats table of every session, as if each had been played back alone.
+    """The stats table of every session, as if each had been played back alone."""
+    ranges, spanned = _cut_at_session_bounds(events, sessions)
+    summaries = stretches(spanned, ID_ORDER, by=["span_end"])
+    return chain_stretches(join_ranges(summaries, ranges, on="span_end"), by=["session_id"])
 
-    Events are sorted and summarised once however many sessions overlap on them: only the summaries
-    of the spans between session bounds are handed to each session.
+
+def _cut_at_session_bounds(events: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions' ranges, and the outcomes labelled with the ``span_end`` of the next bound.
+
+    A session is a series of whole spans. So outcomes are shuffled and summarised once, however
+    many sessions overlap on them, and only the summaries are handed to each session.
     """
     ranges = session_ranges(sessions).select("session_id", "after_id", "through_id")
     cuts = ranges.select(F.explode(F.array("after_id", "through_id")).alias("after_id"))
     spans = spans_between(cuts).withColumn("span_end", F.col("through_id"))
-    summaries = stretches(join_ranges(events, spans), ID_ORDER, by=["span_end"])
-    return chain_stretches(join_ranges(summaries, ranges, on="span_end"), by=["session_id"])
+    return ranges, outcomes(join_ranges(events, spans))
 
 
 def _id_bounds(lowest: str, highest: str | None = None) -> tuple[Column, Column]:

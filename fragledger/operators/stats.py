@@ -7,13 +7,12 @@ then chained per player, so the busiest player costs one task a few summaries, n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fragledger.functions.scores import player_kd
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes
 from fragledger.operators.ordering import (
-    SLICE,
     earlier,
     positioned,
     sliced,
@@ -23,6 +22,9 @@ from fragledger.operators.ordering import (
 )
 from fragledger.schemas import ID_ORDER, STATS_COLUMNS
 
+# A stretch ends with its slice or after this many blocks, which is about two million outcomes.
+_STRETCH_BLOCKS = 2**15
+
 # Each role becomes one bit of its block; the player's share of those bits becomes letters.
 _BLOCK_LETTERS = """translate(substr(
     reverse(lpad(bin(bit_or(shiftleft(bigint(role), int(position % 64)))), 64, '0')),
@@ -52,7 +54,7 @@ _AFTER_STRETCH = """(tally, runs) -> struct(
 def player_totals(
     events: DataFrame, order: Sequence[str] = ID_ORDER, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each player's last ``clan``, ``kills`` and ``deaths``: the stats that need no window."""
+    """Each player's last ``clan``, ``kills`` and ``deaths``: the stats that one aggregate gives."""
     last_clan = F.max_by("clan", F.struct(*order, "role")).alias("clan")
     return outcomes(events).groupBy(*by, "nick").agg(last_clan, *kills_and_deaths())
 
@@ -61,40 +63,41 @@ def player_stats(
     events: DataFrame, order: Sequence[str] = ID_ORDER, by: Sequence[str] = ()
 ) -> DataFrame:
     """The stats that the events produce from nothing, separately for each value of ``by``."""
-    return chain_stretches(stretches(events, order, by), by)
+    return chain_stretches(stretches(outcomes(events), order, by), by)
 
 
 def changed_stats(stored: DataFrame, events: DataFrame, order: Sequence[str]) -> DataFrame:
     """New rows for the players in ``events``, continuing their stored totals and open streaks."""
-    return chain_stretches(stretches(events, order), stored=stored)
+    return chain_stretches(stretches(outcomes(events), order), stored=stored)
 
 
-def stretches(events: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One ``stretch`` summary per player and slice of their outcomes.
+def stretches(played: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Cut each player's outcomes into consecutive stretches and summarise each as a ``stretch``.
 
     Outcomes are shuffled only once. Right after the sort they are packed into bits, 64 to a row,
-    and a slice's bits are then spelled as a word like ``KKDK`` whose runs are the streaks.
+    and a stretch's bits are then spelled as a word like ``KKDK`` whose runs are the streaks.
     """
-    keys = [*by, "nick"]
+    keys = ["nick", *by]
     blocks = (
-        positioned(outcomes(events), keys, [*order, "role"])
-        .groupBy(*keys, SLICE, F.expr("position DIV 64").alias("block"))
+        positioned(played, keys, [*order, "role"])
+        .groupBy(*keys, F.expr("position DIV 64").alias("block"))
         .agg(F.expr(_BLOCK_LETTERS).alias("letters"), F.max_by("clan", "position").alias("clan"))
     )
-    words = blocks.groupBy(*keys, SLICE).agg(
+    words = blocks.groupBy(*keys, F.expr(f"block DIV {_STRETCH_BLOCKS}").alias("number")).agg(
         F.expr("listagg(letters) WITHIN GROUP (ORDER BY block)").alias("word"),
         F.max_by("clan", "block").alias("clan"),
     )
     kill_runs = F.expr(_RUNS.format(letter="K", other="D")).alias("kill")
     death_runs = F.expr(_RUNS.format(letter="D", other="K")).alias("death")
-    return words.select(*keys, F.struct(*by, SLICE, "clan", kill_runs, death_runs).alias("stretch"))
+    summary = F.struct(*by, "number", "clan", kill_runs, death_runs)
+    return words.select(*keys, summary.alias("stretch"))
 
 
 def chain_stretches(
     summaries: DataFrame, by: Sequence[str] = (), stored: DataFrame | None = None
 ) -> DataFrame:
     """Apply each player's stretches in order, starting from their ``stored`` row or from zero."""
-    # A list has one entry per slice, so the partition count bounds it, not the player's activity.
+    # A list has about one entry per slice that the player reaches into; most have a single one.
     players = summaries.groupBy(*by, "nick").agg(
         F.sort_array(F.collect_list("stretch")).alias("stretches")
     )

@@ -10,56 +10,61 @@ from fragledger.operators.ordering import chain_spans, running
 from fragledger.schemas import ID_ORDER
 from fragledger.workspace import materialize
 
+BATTLE_PAUSE_MS = 10 * MINUTE_MS
+
 _PAIR = ("clan_a", "clan_b")
+_SIDES = ("cla_kill", "nick_kill", "cla_death", "nick_death")
 
 
 def clan_head_to_head(events: DataFrame) -> DataFrame:
     """The score, the fighters on each side and the last fight of every pair of clans."""
     fighters = (
         outcomes(_between_clans(events))
-        .groupBy(*_PAIR, "nick", (F.col("clan") == F.col("clan_a")).alias("for_a"))
+        .groupBy(*_PAIR, "clan", "nick")
         .agg(F.count_if(is_kill()).alias("kills"), F.max("msg_id").alias("last_id"))
     )
-    for_a, kills = F.col("for_a"), F.col("kills")
     return (
         fighters.groupBy(*_PAIR)
         .agg(
-            F.sum(F.when(for_a, kills).otherwise(0)).alias("a_kills"),
-            F.sum(F.when(~for_a, kills).otherwise(0)).alias("b_kills"),
-            F.count_if(for_a).alias("a_players"),
-            F.count_if(~for_a).alias("b_players"),
+            *_kills_by_side(),
+            F.count_if(F.col("clan") == F.col("clan_a")).alias("a_players"),
+            F.count_if(F.col("clan") == F.col("clan_b")).alias("b_players"),
             message_time(F.max("last_id")).alias("last_fight_at"),
         )
         .withColumn("leader", _clan_ahead())
     )
 
 
-def clan_battles(events: DataFrame, pause_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """Each pair's battles: fights with no pause of ``pause_ms`` or more between them."""
-    for_a = F.col("clan") == F.col("clan_a")
-    fighters = materialize(
-        outcomes(_between_clans(events))
-        .groupBy(*_PAIR, floor_div(message_ms(), pause_ms).alias("period"), "nick")
-        .agg(
-            F.min("msg_id").alias("first_id"),
-            F.max("msg_id").alias("last_id"),
-            F.count_if(is_kill() & for_a).alias("a_kills"),
-            F.count_if(is_kill() & ~for_a).alias("b_kills"),
-        )
-    )
-    first_id, last_id = F.min("first_id"), F.max("last_id")
-    spans = fighters.groupBy(*_PAIR, "period").agg(
+def battle_scoreboards(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
+    """Who fought for which clan in each battle, with their kills, deaths, first and last message.
+
+    A battle is a pair of clans' fights with no pause of ``pause_ms`` or more between them.
+    """
+    fights = _between_clans(materialize(events.select("msg_id", *_SIDES)))
+    fights = fights.withColumn("period", floor_div(message_ms(), pause_ms))
+    first_id, last_id = F.min("msg_id"), F.max("msg_id")
+    spans = fights.groupBy(*_PAIR, "period").agg(
         message_ms(first_id).alias("first_ms"), message_ms(last_id).alias("last_ms")
     )
+    periods = materialize(chain_spans(spans, _PAIR, pause_ms).select(*_PAIR, "period", "chain_no"))
     return (
-        fighters.join(chain_spans(spans, _PAIR, pause_ms), [*_PAIR, "period"])
-        .groupBy(*_PAIR, F.col("chain_no").alias("battle_no"))
+        outcomes(fights.join(periods, [*_PAIR, "period"]))
+        .groupBy(*_PAIR, F.col("chain_no").alias("battle_no"), "clan", "nick")
+        .agg(*kills_and_deaths(), first_id.alias("first_msg_id"), last_id.alias("last_msg_id"))
+    )
+
+
+def clan_battles(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
+    """One row per battle, with its id range, length, score, number of players and winner."""
+    first_id, last_id = F.min("first_msg_id"), F.max("last_msg_id")
+    return (
+        battle_scoreboards(events, pause_ms)
+        .groupBy(*_PAIR, "battle_no")
         .agg(
             first_id.alias("first_msg_id"),
             last_id.alias("last_msg_id"),
             (message_ms(last_id) - message_ms(first_id)).alias("duration_ms"),
-            F.sum("a_kills").alias("a_kills"),
-            F.sum("b_kills").alias("b_kills"),
+            *_kills_by_side(),
             F.count_distinct("nick").alias("players"),
         )
         .withColumn("winner", _clan_ahead())
@@ -67,7 +72,7 @@ def clan_battles(events: DataFrame, pause_ms: int = 10 * MINUTE_MS) -> DataFrame
 
 
 def clan_credit_shift(events: DataFrame) -> DataFrame:
-    """Per clan, what was earned under its tag against what its current members are credited with."""
+    """Per clan, what was earned under its tag against the totals of its current members."""
     records = materialize(
         outcomes(events)
         .groupBy("nick", "clan")
@@ -122,6 +127,10 @@ def _between_clans(events: DataFrame) -> DataFrame:
     return events.where(clans[0] != clans[1]).withColumns(pair)
 
 
+def _kills_by_side() -> list[Column]:
+    return [F.expr(f"sum(if(clan = clan_{side}, kills, 0)) AS {side}_kills") for side in "ab"]
+
+
 def _clan_ahead() -> Column:
     lead = F.col("a_kills") - F.col("b_kills")
     return F.when(lead > 0, F.col("clan_a")).when(lead < 0, F.col("clan_b"))

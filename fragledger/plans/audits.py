@@ -12,6 +12,12 @@ def reconcile_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_events(history(spark, data_dir), tables.stored_events(spark, data_dir))
 
 
+def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id ranges that an operator must rewind to fill the holes in the stored event table."""
+    stored = tables.stored_events(spark, data_dir)
+    return quality.missing_id_ranges(history(spark, data_dir), stored)
+
+
 def audit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored player rows that disagree with the stored events or with their own rules."""
     stats = tables.stored_stats(spark, data_dir)

@@ -9,6 +9,16 @@ RECONCILE_EVENTS = f"""
         count(*) - only_parsed - only_stored - agreeing AS clan_conflicts
     FROM {base.EVENTS} p FULL JOIN stored_events s USING ({base.KEY}) GROUP BY day"""
 
+MISSING_ID_RANGES = f"""
+    WITH checked AS (
+        SELECT msg_id, count(*) - count(s.hora) AS missing,
+            count(*) FILTER (missing = 0) OVER (ORDER BY msg_id) AS complete_before
+        FROM {base.EVENTS} LEFT JOIN stored_events s USING ({base.KEY})
+        WHERE msg_id <> 0 GROUP BY msg_id)
+    SELECT min(msg_id) - 1 AS start_id, max(msg_id) + 1 AS stop_id, count(*) AS messages,
+        sum(missing)::BIGINT AS missing_events
+    FROM checked WHERE missing > 0 GROUP BY complete_before"""
+
 AUDIT_STATS = f"""
     WITH compared AS (
         SELECT *, coalesce(k, 0) AS event_kills, coalesce(d, 0) AS event_deaths

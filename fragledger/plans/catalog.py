@@ -18,11 +18,11 @@ from fragledger.plans import (
     serving,
 )
 
-_MODULES = (parsing, ingestion, serving, players, clans, control, audits, operations, live, insights)
+_AREAS = (parsing, ingestion, serving, players, clans, control, audits, operations, live, insights)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _AREAS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -65,6 +65,11 @@ def clan_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wars.clan_battles(history(spark, data_dir))
 
 
+def battle_scoreboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' player tables for every battle, without setting up a session for each."""
+    return wars.battle_scoreboards(history(spark, data_dir))
+
+
 def clan_credit_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clan totals, which follow players who move, against what was scored under each clan's tag."""
     return wars.clan_credit_shift(history(spark, data_dir))

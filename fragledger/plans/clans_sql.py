@@ -67,6 +67,12 @@ CLAN_BATTLES = f"""
     FROM {base.chains_of(_CLAN_OUTCOMES, "clan_a, clan_b", 600_000)}
     GROUP BY clan_a, clan_b, chain_no"""
 
+BATTLE_SCOREBOARDS = f"""
+    SELECT clan_a, clan_b, chain_no AS battle_no, clan, nick, count(*) FILTER (role = 0) AS kills,
+        count(*) FILTER (role = 1) AS deaths, min(msg_id) AS first_msg_id,
+        max(msg_id) AS last_msg_id
+    FROM {base.chains_of(_CLAN_OUTCOMES, "clan_a, clan_b", 600_000)} GROUP BY ALL"""
+
 CLAN_CREDIT_SHIFT = f"""
     WITH tagged AS (
         SELECT nick, role, clan AS tag, first(clan) OVER (PARTITION BY nick

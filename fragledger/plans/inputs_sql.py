@@ -4,14 +4,18 @@ These statements are written for clarity, with plain windows and joins. They sha
 the Spark jobs that they check.
 """
 
+# The two formats of a kill line, in the syntax of DuckDB's regular expressions.
 _GAP = r"[\t-\r\x1c-\x20\x85\p{Z}]+"
-_TIME = r"(?:`(\p{Nd}{2}:\p{Nd}{2})`" + _GAP + ")"
-_EMOJI = f"(?:<[^>]+>{_GAP})"
-_PLAYER = r"`\[(.+?)\]`\*\*(.+?)\*\*"
 DEFAULT_PATTERN = (
-    f":crossed_swords:{_GAP}{_TIME}?{_EMOJI}*{_PLAYER}{_GAP}matou{_GAP}{_EMOJI}*{_PLAYER}"
+    rf":crossed_swords:{_GAP}(?:`(\p{{Nd}}{{2}}:\p{{Nd}}{{2}})`{_GAP})?"
+    rf"(?:<[^>]+>{_GAP})*`\[(.+?)\]`\*\*(.+?)\*\*{_GAP}matou{_GAP}"
+    rf"(?:<[^>]+>{_GAP})*`\[(.+?)\]`\*\*(.+?)\*\*"
+)
+STRICT_PATTERN = (
+    rf":crossed_swords:{_GAP}`(\p{{Nd}}{{2}}:\p{{Nd}}{{2}})`{_GAP}"
+    rf"<[^>]+>{_GAP}`\[(.+?)\]`\*\*(.+?)\*\*{_GAP}matou{_GAP}"
+    rf"<[^>]+>{_GAP}`\[(.+?)\]`\*\*(.+?)\*\*"
 )
-STRICT_PATTERN = f":crossed_swords:{_GAP}{_TIME}{_EMOJI}{_PLAYER}{_GAP}matou{_GAP}{_EMOJI}{_PLAYER}"
 
 KEY = "msg_id, nick_kill, nick_death, hora"
 KILL = "msg_id, hora, cla_kill, nick_kill, cla_death, nick_death"
@@ -83,8 +87,8 @@ def unseen(events: str) -> str:
 def outcomes_of(events: str) -> str:
     """A kill and a death for each event."""
     return f"""(
-        SELECT *, [nick_kill, nick_death][role + 1] AS nick, [cla_kill, cla_death][role + 1] AS clan,
-            [nick_death, nick_kill][role + 1] AS opponent
+        SELECT *, [nick_kill, nick_death][role + 1] AS nick,
+            [cla_kill, cla_death][role + 1] AS clan, [nick_death, nick_kill][role + 1] AS opponent
         FROM (SELECT *, unnest([0, 1]) AS role FROM {events}))"""
 
 
@@ -135,7 +139,8 @@ def stats_after(events: str, order: str) -> str:
                 + if(n.kills > 0, 0, coalesce(s.cur_death_streak, 0)) AS cur_death_streak,
             coalesce(length(word), 0) AS new_outcomes,
             if(s.kills IS NULL, 'inserted', if(word IS NULL, 'kept', 'updated')) AS action
-        FROM stored_stats s FULL JOIN {_records_of(unseen(events), order, "nick")} n USING (nick))"""
+        FROM stored_stats s
+            FULL JOIN {_records_of(unseen(events), order, "nick")} n USING (nick))"""
 
 
 def chains_of(rows: str, keys: str, pause_ms: int) -> str:
@@ -157,7 +162,8 @@ MESSAGE_TEXTS = f"""(
           FROM chat_messages))"""
 
 CHANNEL = f"""(
-    SELECT msg_id, msg_id AS record_offset, content FROM {MESSAGE_TEXTS} WHERE msg_id IS NOT NULL)"""
+    SELECT msg_id, msg_id AS record_offset, content
+    FROM {MESSAGE_TEXTS} WHERE msg_id IS NOT NULL)"""
 
 DECODED = f"""(
     SELECT record_offset, batch_id, appended_at,

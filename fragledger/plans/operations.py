@@ -27,7 +27,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_skipped_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the kills of messages skipped after a database error, ready to merge, and return them."""
+    """The kills of messages skipped after a database error, also written out ready to merge."""
     recovered = monitoring.recover_skipped(
         tables.service_logs(spark, data_dir),
         tables.topic_records(spark, data_dir),

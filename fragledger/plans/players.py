@@ -7,6 +7,7 @@ from fragledger.operators import players, stats
 from fragledger.plans.inputs import history
 from fragledger.schemas import ARRIVAL_ORDER
 from fragledger.sources import tables
+from fragledger.workspace import materialize
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's clan, kills and deaths: the cheap part of the stats, without any window."""
+    """Every player's clan, kills and deaths: the part of the stats that needs no streaks."""
     return stats.player_totals(history(spark, data_dir))
 
 
@@ -50,6 +51,11 @@ def clan_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.clan_membership_history(history(spark, data_dir))
 
 
+def clan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clans lose players to which each week, and how many kills those had made for them."""
+    return players.clan_transfers(materialize(clan_membership_history(spark, data_dir)))
+
+
 def player_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most frequent victim and most frequent killer."""
     return players.player_rivals(history(spark, data_dir))

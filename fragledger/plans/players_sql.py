@@ -41,6 +41,13 @@ CLAN_MEMBERSHIP_HISTORY = f"""
         count(*) FILTER (role = 0) AS kills, count(*) FILTER (role = 1) AS deaths
     FROM numbered GROUP BY nick, spell_no, clan"""
 
+CLAN_TRANSFERS = f"""
+    SELECT date_trunc('week', valid_to)::DATE AS week_start, clan AS from_clan, to_clan,
+        count(*) AS moves, count(DISTINCT nick) AS players, sum(kills)::BIGINT AS kills_before
+    FROM (SELECT *, lead(clan) OVER (PARTITION BY nick ORDER BY spell_no) AS to_clan
+          FROM ({CLAN_MEMBERSHIP_HISTORY}))
+    WHERE to_clan IS NOT NULL GROUP BY ALL"""
+
 PLAYER_RIVALS = f"""
     SELECT nick, count(*) AS opponents,
         first(opponent ORDER BY wins DESC, opponent) FILTER (wins > 0) AS top_victim,
@@ -65,7 +72,8 @@ ROLLING_PLAYER_FORM = f"""
         (sum(deaths) OVER recent)::BIGINT AS deaths_7d,
         {base.kd_of("kills_7d", "deaths_7d")} AS kd_7d,
         {base.kd_of("(sum(kills) OVER ever)", "sum(deaths) OVER ever")} AS kd_to_date
-    FROM (SELECT nick, day, count(*) FILTER (role = 0) AS kills, count(*) FILTER (role = 1) AS deaths
+    FROM (SELECT nick, day, count(*) FILTER (role = 0) AS kills,
+              count(*) FILTER (role = 1) AS deaths
           FROM {base.outcomes_of(_DATED_EVENTS)} GROUP BY ALL)
     WINDOW ever AS (PARTITION BY nick ORDER BY day),
         recent AS (PARTITION BY nick ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)"""

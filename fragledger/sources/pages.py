@@ -39,4 +39,11 @@ def load_pages(
     """
     typed = with_message_id(read_pages(spark, archive, file_per_page))
     typed.sortWithinPartitions("msg_id").write.parquet(target)
-    return spark.read.schema(typed.schema).parquet(target)
+    return read_messages(spark, target)
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of messages by the declared schema, with ``msg_id`` if it has one."""
+    is_typed = "msg_id" in spark.read.parquet(path).columns
+    schema = f"{MESSAGE_SCHEMA}, msg_id BIGINT" if is_typed else MESSAGE_SCHEMA
+    return spark.read.schema(schema).parquet(path)

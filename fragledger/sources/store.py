@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from fragledger.sources.files import Files
+from fragledger.files import Files
 
 MAX_SEGMENTS = 32
 
@@ -70,24 +70,29 @@ class Snapshot:
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with ``matching`` on some key columns."""
-        if not self.has(table):
-            return self._spark.createDataFrame([], table.schema).limit(0)
-        return self._scan(table, self._commit["tables"][table.name]["segments"], matching)
+        return self._scan(table, matching=matching).drop(_WRITE_NO)
+
+    def changes(self, table: Table, since: "Snapshot") -> DataFrame:
+        """The rows that were added or replaced after an earlier snapshot."""
+        return self._scan(table).where(F.col(_WRITE_NO) > since._commit["writes"]).drop(_WRITE_NO)
 
     def _scan(
-        self, table: Table, segments: list[dict], matching: DataFrame | None = None
+        self, table: Table, first_segment: int = 0, matching: DataFrame | None = None
     ) -> DataFrame:
-        schema = StructType.fromJson(self._commit["tables"][table.name]["schema"])
-        columns = schema.fieldNames()
-        paths = [self._files.path(segment["folder"]) for segment in segments]
-        rows = self._spark.read.schema(schema.add(_WRITE_NO, LongType())).parquet(*paths)
+        """The current rows from some segment on, each with the number of the write it came in."""
+        if not self.has(table):
+            return self._spark.createDataFrame([], f"{table.schema}, {_WRITE_NO} BIGINT").limit(0)
+        entry = self._commit["tables"][table.name]
+        schema = StructType.fromJson(entry["schema"]).add(_WRITE_NO, LongType())
+        paths = [self._files.path(part["folder"]) for part in entry["segments"][first_segment:]]
+        rows = self._spark.read.schema(schema).parquet(*paths)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key and len(segments) > 1:
-            values = F.struct(*(name for name in columns if name not in table.key))
+        if table.key and len(paths) > 1:
+            values = F.struct(*(name for name in schema.names if name not in table.key))
             latest = rows.groupBy(*table.key).agg(F.max_by(values, _WRITE_NO).alias("_latest"))
             rows = latest.select(*table.key, "_latest.*")
-        return rows.select(columns)
+        return rows.select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -95,16 +100,19 @@ class Transaction(Snapshot):
 
     def write(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, which must be unique on the table's key. New columns widen the table."""
-        segment = self._write_segment(table, rows)
+        self._commit["writes"] += 1
+        write_no = F.lit(self._commit["writes"]).cast("bigint")
+        segment = self._write_segment(table, rows.withColumn(_WRITE_NO, write_no))
         if not segment["rows"]:
             return Written(rows.limit(0), 0)
         blank = {"schema": StructType().jsonValue(), "segments": []}
         entry = self._commit["tables"].setdefault(table.name, blank)
         entry["schema"] = _widen(StructType.fromJson(entry["schema"]), rows.schema).jsonValue()
         entry["segments"].append(segment)
+        written = Written(self._scan(table, first_segment=-1).drop(_WRITE_NO), segment["rows"])
         if len(entry["segments"]) > MAX_SEGMENTS:
             self._merge_newest(table, entry["segments"])
-        return Written(self._scan(table, [segment]), segment["rows"])
+        return written
 
     def truncate(self, table: Table) -> None:
         """Empty the table."""
@@ -120,15 +128,11 @@ class Transaction(Snapshot):
         self._files.create_text(_commit_name(self.version + 1), json.dumps(self._commit))
 
     def _write_segment(self, table: Table, rows: DataFrame) -> dict:
-        self._commit["writes"] += 1
         folder = f"{table.name}/{uuid.uuid4().hex}"
         observation = Observation()
         arranged = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-        (
-            arranged.withColumn(_WRITE_NO, F.lit(self._commit["writes"]).cast("bigint"))
-            .observe(observation, F.count("*").alias("rows"))
-            .write.parquet(self._files.path(folder))
-        )
+        counted = arranged.observe(observation, F.count("*").alias("rows"))
+        counted.write.parquet(self._files.path(folder))
         return {"folder": folder, "rows": observation.get["rows"]}
 
     def _merge_newest(self, table: Table, segments: list[dict]) -> None:
@@ -136,7 +140,7 @@ class Transaction(Snapshot):
         start = len(segments) - 2
         while start and segments[start - 1]["rows"] <= sum(s["rows"] for s in segments[start:]):
             start -= 1
-        segments[start:] = [self._write_segment(table, self._scan(table, segments[start:]))]
+        segments[start:] = [self._write_segment(table, self._scan(table, start))]
 
 
 class Store:

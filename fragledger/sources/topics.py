@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fragledger.files import Files
 from fragledger.operators.ordering import positioned
 from fragledger.schemas import RECORD_SCHEMA
-from fragledger.sources.files import Files
 
 
 class Topic(Protocol):
@@ -31,12 +31,12 @@ class FolderLog:
         self._files = Files(spark, root)
         self._files.make_folder("segments")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that lie beyond all earlier ones."""
+    def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
+        """Add rows that lie beyond all earlier ones, in files of limited size unless that is 0."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         observation = Observation()
         measured = rows.observe(observation, F.max(self._position).alias("last"))
-        measured.write.parquet(self._files.path(draft))
+        measured.write.option("maxRecordsPerFile", rows_per_file).parquet(self._files.path(draft))
         if (last := observation.get["last"]) is not None:
             self._files.reveal(draft, f"segments/{last:020d}")
 
@@ -97,6 +97,7 @@ class KafkaTopic:
             "subscribe": self._name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "minPartitions": str(self._spark.sparkContext.defaultParallelism),
         }
         return self.as_records(self._spark.readStream.format("kafka").options(**options).load())
 

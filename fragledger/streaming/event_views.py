@@ -7,6 +7,7 @@ from fragledger.functions.ids import MISSING_ID, message_ms
 from fragledger.functions.times import MINUTE_MS, floor_div, period_start
 from fragledger.operators.envelopes import delivered_kills, good_deliveries
 from fragledger.operators.events import is_kill, outcomes, without_self_kills
+from fragledger.operators.joins import look_up
 from fragledger.operators.ordering import running
 from fragledger.operators.ranges import id_period, in_id_periods
 from fragledger.schemas import EVENT_KEY, KILL_SCHEMA
@@ -35,7 +36,7 @@ class LateEvents(LiveView):
     )
 
     def transform(self) -> DataFrame:
-        """The new events, and a bare row for each good record, as any of them can raise the mark."""
+        """The new events, and a bare row for each good record, as each can raise the mark."""
         events = super().transform().select(*EVENT_KEY, "record_offset")
         records = good_deliveries(self.source).select("msg_id", "record_offset")
         return events.unionByName(records, allowMissingColumns=True)
@@ -77,7 +78,7 @@ class MinuteTimeline(LiveView):
 
 
 class RevengeKills(LiveView):
-    """Kills whose victim had killed the killer shortly before, whichever of the two arrives first."""
+    """Kills whose victim had killed the killer shortly before, whichever event arrives first."""
 
     window_ms = 5 * MINUTE_MS
     table = Table(
@@ -99,13 +100,9 @@ class RevengeKills(LiveView):
         touched = events.select(id_period()).distinct().collect()
         periods = {period + shift for (period,) in touched for shift in (-1, 0, 1)}
         scenes = F.explode(F.array(*(self._scene(shift) for shift in (-1, 0, 1))))
-        return (
-            transaction.read(self._fights)
-            .where(in_id_periods(periods))
-            .withColumn("scene", self._scene(0))
-            .join(events.select(scenes.alias("scene")).distinct(), "scene", "left_semi")
-            .drop("scene")
-        )
+        wanted = events.select(scenes.alias("scene")).distinct()
+        stored = transaction.read(self._fights).where(in_id_periods(periods))
+        return look_up(stored.withColumn("scene", self._scene(0)), wanted, ["scene"]).drop("scene")
 
     def _scene(self, shift: int) -> Column:
         return F.struct(

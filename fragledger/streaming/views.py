@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.operators.envelopes import delivered_kills
+from fragledger.reporting import report
 from fragledger.sources.store import Store, Table, Transaction
 from fragledger.streaming.base import StreamJob
 from fragledger.streaming.dedup import new_events
@@ -18,6 +19,7 @@ class LiveView(StreamJob):
     """A folder that holds a live table together with the checkpoint of the stream that feeds it.
 
     Each commit records its batch id, so a batch that Spark repeats after a crash is passed over.
+    To follow a view, ask each new snapshot of its store for the ``changes`` since the last one.
     """
 
     table: Table
@@ -47,6 +49,7 @@ class LiveView(StreamJob):
             self.apply(transaction, changes)
             transaction.marks[_LAST_BATCH] = batch_id
             transaction.commit()
+            report("view_updated", table=self.table.name, batch_id=batch_id, **measured)
 
     def add_to_totals(self, transaction: Transaction, increments: DataFrame) -> None:
         """Add rows to the table, in which every column outside the key is a sum."""

@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from fragledger.sources.files import Files
+from fragledger.files import Files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
@@ -34,8 +34,8 @@ def materialize(df: DataFrame, *partition_by: str, spark: SparkSession | None =
     """
     spark = spark or df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
     _temporary_paths.get([]).append(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

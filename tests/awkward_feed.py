@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from fragledger import schemas
 from tests.support import DAY, MINUTE, MONDAY, envelope, frame, message_id, post
 
-NICKS = ["Ana"] * 6 + ["Bo"] * 3 + ["ana", " Ana", "Ａna", "Zé", "Zé", "d'A\\b]", "😀", "￮"]
+ODD_NICKS = ["ana", " Ana", "Ａna", "Zé", "Ze\N{COMBINING ACUTE ACCENT}", "d'A\\b]", "😀", "Ｚ"]
+NICKS = ["Ana"] * 6 + ["Bo"] * 3 + ODD_NICKS
 CLANS = ["Brasalume"] * 3 + ["Corvalente"] * 3 + ["BRASALUME", "Clã X", "龍"]
 HORAS = [None, None, "18:17", "18:17", "00:00", "23:59", "99:99", "١٢:٣٤"]
 GAPS = [0, 0, 1, MINUTE, DAY] + [n * MINUTE + off for n in (5, 10, 30) for off in (-1, 0, 1)]
@@ -99,7 +100,7 @@ def _kill_lines(deliveries):
 
 
 def _records(rng, deliveries):
-    payloads = [(at, envelope(msg_id or "", *_posts(rng, kills))) for at, msg_id, kills in deliveries]
+    payloads = [(at, envelope(name or "", *_posts(rng, kills))) for at, name, kills in deliveries]
     payloads += [(n * 10**12 + 1, payload) for n, payload in enumerate(BAD_PAYLOADS + [b"{}"])]
     return [
         (at, MONDAY + timedelta(microseconds=at // 777), payload, at // 10**12)
@@ -120,7 +121,8 @@ def _chat_messages(rng, kills):
 
 def _stored_events(rng, lines):
     posted = rng.sample([line for line in lines if line["hora"] and line["msg_id"]], 60)
-    changed = (line | rng.choice([{}, {}, {"cla_kill": None}, {"cla_death": "?"}]) for line in posted)
+    edits = [{}, {}, {"cla_kill": None}, {"cla_death": "?"}]
+    changed = (line | rng.choice(edits) for line in posted)
     return list({tuple(row[name] for name in schemas.EVENT_KEY): row for row in changed}.values())
 
 
@@ -141,7 +143,7 @@ def _sessions(rng, ids):
 
 
 def _logs(rng, ids):
-    events = ["db_error", "db_error", "queue_unavailable", "DB_ERROR", "batch_processed", "idle", ""]
+    events = ["db_error", "db_error", "db_unavailable", "DB_ERROR", "batch_processed", "idle", ""]
     lines = list(ODD_LOG_LINES)
     for second in accumulate(rng.choice([0, 0, 1, 59, 60, -30]) for _ in range(200)):
         msg_id = rng.choice(ids)

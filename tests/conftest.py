@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
@@ -27,6 +28,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def jdbc_url(spark, tmp_path):
+    """An empty Derby database, which lives in Spark's own process and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

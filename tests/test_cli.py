@@ -4,8 +4,9 @@ import json
 
 from fragledger.cli import main
 from fragledger.jobs.serving import STATS
+from fragledger.sources.database import Database
 from fragledger.sources.store import Store, Table
-from tests.support import MINUTE, by_key, message_id, post
+from tests.support import MINUTE, by_key, events, message_id, post
 
 
 def run(command, **options):
@@ -37,7 +38,7 @@ def test_from_an_archive_to_the_reports(spark, tmp_path, capsys):
 
 def test_separate_producer_processor_and_view(spark, tmp_path):
     topic, tables, view = tmp_path / "topic", tmp_path / "tables", tmp_path / "view"
-    run("publish", messages=load_channel(tmp_path), topic=topic, tables=tables, start_id=0)
+    run("publish", messages=load_channel(tmp_path), topic=topic, state=tmp_path / "p", start_id=0)
     run("consume --once --strict", topic=topic, tables=tables, checkpoint=tmp_path / "checkpoint")
     run("watch players --once", topic=topic, target=view)
 
@@ -45,6 +46,17 @@ def test_separate_producer_processor_and_view(spark, tmp_path):
     assert set(by_key(Store(spark, str(view)).read(STATS))) == {"Ana", "Bo", "Cy"}
 
 
+def test_merged_kills_reach_the_database(spark, tmp_path, jdbc_url):
+    events(spark, [("Red/Zé", "Blue/Bo")]).write.parquet(f"{tmp_path}/kills")
+    run("merge", kills=tmp_path / "kills", tables=tmp_path / "tables")
+    run("export", tables=tmp_path / "tables", jdbc_url=jdbc_url, text_length=100)
+
+    database = Database(spark, jdbc_url)
+    assert database.read("kill_events", split_by="msg_id").count() == 1
+    red = database.read("player_stats", split_by="kills").where("clan = 'Red'")
+    assert by_key(red) == {"Zé": ("Red", 1, 0, 1.0, 1, 0, 1, 0)}
+
+
 def test_a_query_is_saved(spark, small_dir, tmp_path):
     run("query recent_kills", data=small_dir, save=tmp_path / "result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 30

@@ -5,8 +5,7 @@ from math import ceil, floor
 import pytest
 
 from fragledger.operators import estimates
-from fragledger.plans import inputs_sql as base
-from fragledger.plans import insights
+from fragledger.plans import insights, insights_sql
 from tests.support import by_key, message_id, rows_of, sql_on
 
 
@@ -27,9 +26,7 @@ def assert_percentiles(found, values, fractions):
 
 
 def test_active_players(spark, data_dir):
-    active = exact(
-        data_dir, f"SELECT {base.DAY}, list(nick) FROM {base.outcomes_of('kill_lines')} GROUP BY 1"
-    )
+    active = exact(data_dir, insights_sql.NICKS_PER_DAY)
     found = by_key(insights.approx_active_players(spark, data_dir))
     assert found.keys() == active.keys()
     for day, counts in found.items():
@@ -39,12 +36,7 @@ def test_active_players(spark, data_dir):
 
 
 def test_kd_percentiles(spark, data_dir):
-    ratios = exact(
-        data_dir,
-        f"""SELECT week, list(kd) FROM (
-            SELECT {base.WEEK} AS week, {base.kd_of("sum(1 - role)", "sum(role)")} AS kd
-            FROM {base.outcomes_of(base.EVENTS)} GROUP BY week, nick) GROUP BY week""",
-    )
+    ratios = exact(data_dir, insights_sql.RATIOS_PER_WEEK)
     found = by_key(insights.approx_kd_percentiles(spark, data_dir))
     assert found.keys() == ratios.keys()
     for week, (players, *percentiles) in found.items():
@@ -53,7 +45,7 @@ def test_kd_percentiles(spark, data_dir):
 
 
 def test_heavy_killers(spark, data_dir):
-    days = exact(data_dir, f"SELECT {base.DAY}, histogram(nick_kill) FROM {base.EVENTS} GROUP BY 1")
+    days = exact(data_dir, insights_sql.KILLERS_PER_DAY)
     found = {row[:2]: row[2:] for row in rows_of(insights.approx_heavy_killers(spark, data_dir))}
     for day, counts in days.items():
         total = sum(counts.values())
@@ -77,12 +69,7 @@ def test_sketches_hold_with_far_more_players_than_counters(spark):
 
 
 def test_ingest_lag(spark, data_dir):
-    lags = exact(
-        data_dir,
-        f"""SELECT date_trunc('hour', make_timestamp(us)), list(us // 1000 - {base.ms_of()})
-        FROM (SELECT msg_id, epoch_us(arg_min(appended_at, record_offset)) AS us
-              FROM {base.DELIVERIES} WHERE msg_id <> 0 GROUP BY msg_id) GROUP BY 1""",
-    )
+    lags = exact(data_dir, insights_sql.LAGS_PER_HOUR)
     found = by_key(insights.approx_ingest_lag(spark, data_dir))
     assert found.keys() == lags.keys()
     for hour, (messages, longest, *percentiles) in found.items():
@@ -91,13 +78,7 @@ def test_ingest_lag(spark, data_dir):
 
 
 def test_batch_latency(spark, data_dir):
-    times = exact(
-        data_dir,
-        f"""SELECT ts::DATE, list(ms) FROM (
-            SELECT ts, try_cast(doc ->> 'total_ms' AS BIGINT) AS ms FROM {base.LOGS}
-            WHERE event = 'batch_processed' AND json_type(doc, '$.total_ms') LIKE '%BIGINT')
-        WHERE ms IS NOT NULL GROUP BY 1""",
-    )
+    times = exact(data_dir, insights_sql.BATCH_TIMES_PER_DAY)
     found = by_key(insights.approx_batch_latency(spark, data_dir))
     assert found.keys() == times.keys()
     for day, (batches, overruns, *percentiles) in found.items():

@@ -7,9 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fragledger.feed import Feed
 from fragledger.jobs import producer, serving
 from fragledger.jobs.drills import CrashingStore
-from fragledger.jobs.feed import Feed
 from fragledger.jobs.serving import EVENTS, STATS
 from fragledger.schemas import KILL_COLUMNS, MESSAGE_SCHEMA
 from fragledger.sources.store import Store
@@ -101,6 +101,14 @@ def test_the_migration_runs_once(spark, store):
     assert rows_of(store.read(EVENTS).select("processed_at")) == [(MONDAY.replace(tzinfo=None),)]
 
 
+def test_merging_before_the_migration_leaves_no_row_without_a_time(spark, store):
+    kills = events(spark, [("Ana", "Bo"), ("Bo", "Ana")])
+    serving.import_tables(store, kills.select(*KILL_COLUMNS).where("nick_kill = 'Ana'"), None)
+    assert serving.merge_kills(store, kills) == 1
+    assert serving.migrate_events(store, MONDAY)
+    assert store.read(EVENTS).where("processed_at IS NOT NULL").count() == 2
+
+
 def test_a_rewind_applies_older_events_last_and_a_reset_restores_their_order(channel, tmp_path):
     feed = Feed(channel.sparkSession, str(tmp_path))
     feed.configure(start_id=9)

@@ -58,6 +58,14 @@ def test_a_batch_that_failed_before_its_commit_is_emitted_again(spark, tmp_path)
     assert by_key(unique.select("cla_kill", "record_offset")) == {"First": (0,), "New": (3,)}
 
 
+def test_a_batch_emits_only_the_players_that_it_changed(spark, tmp_path):
+    rig = Rig(spark, tmp_path, player_views.PlayerStats)
+    rig.send(("A/Ana", "B/Bo", 0))
+    before = rig.view.store.snapshot()
+    rig.send(("A/Ana", "B/Bo", 0), ("B/Bo", "C/Cy", 1))
+    assert set(by_key(rig.view.store.snapshot().changes(rig.view.table, before))) == {"Bo", "Cy"}
+
+
 def test_a_late_kill_joins_two_spells(spark, tmp_path):
     rig = Rig(spark, tmp_path, player_views.PlaySessions)
     assert rig.send(("A/Ana", "A/Ana", 0), ("A/Ana", "A/Ana", 30 * MINUTE)).count() == 2

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fragledger.operators import messages
+from fragledger.operators.joins import look_up
 from fragledger.plans.catalog import QUERIES
 from fragledger.sources import tables
 from fragledger.workspace import materialize
@@ -41,6 +42,20 @@ def test_player_stats_scan_once_and_split_players_by_range(plan):
     assert "Window" not in steps
 
 
+def test_a_busy_key_is_split_in_a_join_with_its_own_totals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000).selectExpr("id", "if(id % 20 = 0, id, NULL) AS clan")
+
+    joined = look_up(rows, rows.groupBy("clan").count(), ["clan"])
+
+    assert len(joined.collect()) == 20_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_tails_are_trimmed_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit.*Partial", plan("log_tail"))
 

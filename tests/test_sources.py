@@ -68,7 +68,11 @@ def test_small_segments_are_merged_and_the_large_one_is_left_alone(store, monkey
     commit(store, *((f"old{n}", n) for n in range(50)))
     base = set(store.read(LATEST).inputFiles())
     for n in range(5):
+        before = store.snapshot()
         commit(store, ("old0", -n), (f"new{n}", n))
+        for table in (LOG, LATEST):
+            changes = by_key(store.snapshot().changes(table, since=before))
+            assert changes == {"old0": (-n,), f"new{n}": (n,)}
 
     files = set(store.read(LATEST).inputFiles())
     assert base < files and len({Path(file).parent for file in files}) <= 3
@@ -128,10 +132,8 @@ def test_a_pretty_printed_page_is_read_and_a_damaged_one_fails(spark, tmp_path):
         pages.read_pages(spark, f"{tmp_path}/cut.json", True).collect()
 
 
-def test_a_database_gets_both_tables_or_neither(spark, tmp_path):
-    # Derby runs inside Spark's own process and opens no port.
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    database = Database(spark, "jdbc:derby:memory:serving;create=true")
+def test_a_database_gets_both_tables_or_neither(spark, jdbc_url):
+    database = Database(spark, jdbc_url)
     database.publish({"kills": spark.range(3), "players": spark.range(2)})
     database.publish({"kills": spark.range(40), "players": spark.range(5)})
     with pytest.raises(Py4JJavaError):
