@@ -31,19 +31,25 @@ def kill_streak_runs(events: DataFrame, min_kills: int = min(STREAK_TIERS)) -> D
     died = (~is_kill()).cast("int")
     rows = outcomes(events).select("nick", "opponent", *_OUTCOME_ORDER)
     counted = running(rows, ["nick"], _OUTCOME_ORDER, sums={"deaths_so_far": died})
-    kill_id = F.when(is_kill(), F.col("msg_id"))
+    meetings = counted.groupBy(
+        "nick", (F.col("deaths_so_far") - died).alias("life"), "role", "opponent"
+    ).agg(
+        F.count_if(is_kill()).alias("kills"),
+        F.min(F.when(is_kill(), message_time())).alias("started_at"),
+        F.max(F.when(is_kill(), message_time())).alias("last_kill_at"),
+    )
     runs = (
-        counted.groupBy("nick", (F.col("deaths_so_far") - died).alias("life"))
+        meetings.groupBy("nick", "life")
         .agg(
-            F.count(kill_id).alias("kills"),
-            F.count_distinct(F.when(is_kill(), F.col("opponent"))).alias("victims"),
-            message_time(F.min(kill_id)).alias("started_at"),
-            message_time(F.max(kill_id)).alias("last_kill_at"),
+            F.sum("kills").alias("kills"),
+            F.count_if(is_kill()).alias("victims"),
+            F.min("started_at").alias("started_at"),
+            F.max("last_kill_at").alias("last_kill_at"),
             F.max(F.when(~is_kill(), F.col("opponent"))).alias("ended_by"),
         )
         .where(F.col("kills") >= min_kills)
     )
-    return number_rows(runs, ["nick"], ["life"], "run_no").select(
+    return number_rows(materialize(runs), ["nick"], ["life"], "run_no").select(
         "nick", "run_no", "kills", "victims", "started_at", "last_kill_at", "ended_by"
     )
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,4 +26,8 @@ _SETTINGS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from ``spark-submit``."""
     options = _SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    # Spark's default of 200 partitions would mean 200 state stores on a single machine.
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -12,11 +12,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "fragledger-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -1,6 +1,7 @@
 """Every query that has a statement in SQL must return exactly what DuckDB makes of it."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,23 +23,31 @@ def _statements():
 STATEMENTS = dict(_statements())
 
 
-def assert_matches_sql(spark, data_dir, name):
-    connection = sql_on(data_dir)
-    expected = connection.sql(STATEMENTS[name])
-    types = [SQL_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    rows = Counter(expected.fetchall())
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' types and rows. They run a few at a time, as each leaves cores idle."""
 
-    result = QUERIES[name](spark, data_dir)
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, bag(result)
 
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert bag(result) == rows
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_feed(spark, awkward_dir, name):
-    assert_matches_sql(spark, awkward_dir, name)
+@pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
+def test_query_matches_its_sql(results, request, name, data):
+    connection = sql_on(request.getfixturevalue(data))
+    expected = connection.sql(STATEMENTS[name])
+    expected_types = [SQL_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
 
+    types, rows = results[name, data].result()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, small_dir, name):
-    assert_matches_sql(spark, small_dir, name)
+    assert types == list(zip(expected.columns, expected_types))
+    assert rows == Counter(expected.fetchall())
