@@ -24,6 +24,7 @@ from fragledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from fragledger.streaming import event_views, log_views, player_views
 from fragledger.streaming.base import DEFAULT_TRIGGER, StreamJob
 from fragledger.streaming.processor import Processor
+from fragledger.workspace import temporary_tables
 
 _VIEWS = {
     "events": event_views.UniqueEvents,
@@ -73,11 +74,12 @@ _SCHEDULE = ("--trigger", "--once")
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    with temporary_tables(spark):
+        result = QUERIES[args.name](spark, args.data)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(truncate=False)
 
 
 def load_pages(spark: SparkSession, args: Namespace) -> None:

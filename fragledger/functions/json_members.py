@@ -31,11 +31,6 @@ def read_object(text: Column, members: str, columns: Callable[[Column], list[Col
     return F.inline(F.transform(F.array(parsed), if_intact))
 
 
-def is_absent(member: Column) -> Column:
-    """Whether the member is missing or JSON null."""
-    return member.isNull() | F.is_variant_null(member)
-
-
 def string_of(member: Column) -> Column:
     """The member's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.grammar import Grammar
 from fragledger.functions.ids import MISSING_ID, parse_id
-from fragledger.functions.json_members import is_absent, read_object, string_of
+from fragledger.functions.json_members import read_object, string_of
 from fragledger.operators.messages import extract_kills
 from fragledger.schemas import ARRIVAL_ORDER, KILL_COLUMNS
 
@@ -26,10 +26,13 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
     def columns(envelope: Column) -> list[Column]:
         given_id, body = envelope["id"], envelope["content"]
+        # The member is also null if it could not be read, which must not pass for an empty text.
+        missing = body.isNull() & F.get_json_object(text, "$.content").isNull()
+        content = F.when(missing | F.is_variant_null(body), "").otherwise(string_of(body))
         return [
             F.is_valid_utf8(text).alias("_readable"),
             F.when(given_id != "", parse_id(given_id)).otherwise(MISSING_ID).alias("msg_id"),
-            F.when(is_absent(body), "").otherwise(string_of(body)).alias("content"),
+            content.alias("content"),
         ]
 
     reason = """CASE

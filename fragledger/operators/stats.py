@@ -7,30 +7,25 @@ then chained per player, so the busiest player costs one task a few summaries, n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.scores import player_kd
-from fragledger.operators.events import is_kill, kills_and_deaths, outcomes
-from fragledger.operators.ordering import (
-    earlier,
-    positioned,
-    sliced,
-    so_far,
-    with_carry,
-    within_slice,
-)
+from fragledger.operators.events import kills_and_deaths, outcomes
+from fragledger.operators.ordering import positioned
 from fragledger.schemas import ID_ORDER, STATS_COLUMNS
 
 # A stretch ends with its slice or after this many blocks, which is about two million outcomes.
 _STRETCH_BLOCKS = 2**15
 
-# Each role becomes one bit of its block; the player's share of those bits becomes letters.
+# Each outcome sets the bit of its position to its role. The bits are then written out, lowest
+# first, cut down to the positions that are this player's, and turned into the letters K and D.
 _BLOCK_LETTERS = """translate(substr(
     reverse(lpad(bin(bit_or(shiftleft(bigint(role), int(position % 64)))), 64, '0')),
     int(min(position) % 64) + 1, int(count(*))), '01', 'KD')"""
 
-# All that matters about the runs of one letter in a word.
+# All that matters about the runs of one letter in a word. For K in KKDKKKDK: 6 in total, broken,
+# an opening run of 2, a longest later run of 3 and a closing run of 1.
 _RUNS = """struct(
     octet_length(replace(word, '{other}')) AS total,
     NOT contains(word, '{other}') AS unbroken,
@@ -51,19 +46,15 @@ _AFTER_STRETCH = """(tally, runs) -> struct(
     if(runs.unbroken, tally.open, 0) + runs.closing AS open)"""
 
 
-def player_totals(
-    events: DataFrame, order: Sequence[str] = ID_ORDER, by: Sequence[str] = ()
-) -> DataFrame:
+def player_totals(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataFrame:
     """Each player's last ``clan``, ``kills`` and ``deaths``: the stats that one aggregate gives."""
     last_clan = F.max_by("clan", F.struct(*order, "role")).alias("clan")
-    return outcomes(events).groupBy(*by, "nick").agg(last_clan, *kills_and_deaths())
+    return outcomes(events).groupBy("nick").agg(last_clan, *kills_and_deaths())
 
 
-def player_stats(
-    events: DataFrame, order: Sequence[str] = ID_ORDER, by: Sequence[str] = ()
-) -> DataFrame:
-    """The stats that the events produce from nothing, separately for each value of ``by``."""
-    return chain_stretches(stretches(outcomes(events), order, by), by)
+def player_stats(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataFrame:
+    """The stats that the events produce from nothing, applied in ``order``, killer first."""
+    return chain_stretches(stretches(outcomes(events), order))
 
 
 def changed_stats(stored: DataFrame, events: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -123,50 +114,6 @@ def chain_stretches(
     )
 
 
-def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataFrame:
-    """Every outcome with ``kills_so_far``, ``deaths_so_far`` and the ``streak`` that it extends."""
-    keys, outcome_order = ["nick"], [*order, "role"]
-    position, streak, role = F.col("position"), F.col("streak"), F.col("role")
-    window = within_slice(keys, outcome_order)
-    counts = {
-        "position": F.row_number().over(window).cast("bigint"),
-        "kills_so_far": F.count_if(is_kill()).over(so_far(window)),
-        "turned": role != F.lag(role).over(window),
-    }
-    run_start = F.max(F.when(F.col("turned"), position).otherwise(1)).over(so_far(window))
-    local = (
-        sliced(outcomes(events), keys, outcome_order)
-        .withColumns(counts)
-        .withColumn("streak", position - run_start + 1)
-    )
-
-    def carry(ends: DataFrame, slices: WindowSpec) -> DataFrame:
-        before, open_role = F.col("before"), F.col("open_role")
-        began_here = (streak < position) | ~role.eqNullSafe(open_role)
-        before_run = F.max(F.when(began_here, before + position - streak)).over(earlier(slices))
-        inherited = F.struct(
-            before.alias("outcomes"),
-            F.sum("kills_so_far").over(earlier(slices)).alias("kills"),
-            open_role.alias("role"),
-            (before - before_run).alias("streak"),
-        )
-        return (
-            ends.withColumn("before", F.zeroifnull(F.sum(position).over(earlier(slices))))
-            .withColumn("open_role", F.lag(role).over(slices))
-            .withColumn("carry", inherited)
-        )
-
-    continues = (streak == position) & (role == F.col("carry.role"))
-    all_kills = F.col("kills_so_far") + F.zeroifnull("carry.kills")
-    totals = {
-        "kills_so_far": all_kills,
-        "deaths_so_far": position + F.zeroifnull("carry.outcomes") - all_kills,
-        "streak": streak + F.when(continues, F.col("carry.streak")).otherwise(0),
-    }
-    rows = with_carry(local, keys, outcome_order, carry)
-    return rows.withColumns(totals).drop("carry", "position", "turned")
-
-
 def compare_stats(before: DataFrame, after: DataFrame) -> DataFrame:
     """``after`` with each player's ``new_outcomes`` and ``action``: inserted, updated or kept."""
     total = F.col("kills") + F.col("deaths")

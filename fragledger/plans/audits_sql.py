@@ -12,7 +12,7 @@ RECONCILE_EVENTS = f"""
 MISSING_ID_RANGES = f"""
     WITH checked AS (
         SELECT msg_id, count(*) - count(s.hora) AS missing,
-            count(*) FILTER (missing = 0) OVER (ORDER BY msg_id) AS complete_before
+            sum((missing = 0)::INT) OVER (ORDER BY msg_id) AS complete_before
         FROM {base.EVENTS} LEFT JOIN stored_events s USING ({base.KEY})
         WHERE msg_id <> 0 GROUP BY msg_id)
     SELECT min(msg_id) - 1 AS start_id, max(msg_id) + 1 AS stop_id, count(*) AS messages,

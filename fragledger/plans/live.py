@@ -9,53 +9,65 @@ from fragledger.streaming.views import LiveView
 from fragledger.workspace import scratch_path
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The topic as a stream of events in which no event ever comes twice."""
-    return _play(event_views.UniqueEvents, tables.topic_records(spark, data_dir))
+    return _play(event_views.UniqueEvents, tables.topic_records(spark, data_dir), output)
 
 
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Accepted kills from messages older than one already seen, flagged but not dropped."""
-    return _play(event_views.LateEvents, tables.topic_records(spark, data_dir))
+    return _play(event_views.LateEvents, tables.topic_records(spark, data_dir), output)
 
 
-def stream_kills_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kills_per_minute(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Kills and active players per real minute, corrected by late messages."""
-    return _play(event_views.MinuteTimeline, tables.topic_records(spark, data_dir))
+    return _play(event_views.MinuteTimeline, tables.topic_records(spark, data_dir), output)
 
 
-def stream_revenge_kills(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenge_kills(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Kills of somebody who killed the killer in the last five minutes."""
-    return _play(event_views.RevengeKills, tables.topic_records(spark, data_dir))
+    return _play(event_views.RevengeKills, tables.topic_records(spark, data_dir), output)
 
 
-def stream_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every player's stats, kept up to date from the parsed kill lines."""
-    return _play(player_views.PlayerStats, tables.kill_lines(spark, data_dir))
+    return _play(player_views.PlayerStats, tables.kill_lines(spark, data_dir), output)
 
 
-def stream_clan_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clan_leaderboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clan totals, with a player's whole record moving when they appear under another clan."""
-    return _play(player_views.ClanLeaderboard, tables.topic_records(spark, data_dir))
+    return _play(player_views.ClanLeaderboard, tables.topic_records(spark, data_dir), output)
 
 
-def stream_streak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_streak_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each time that a running kill streak reaches one of the dashboard's tiers."""
-    return _play(player_views.StreakAlerts, tables.topic_records(spark, data_dir))
+    return _play(player_views.StreakAlerts, tables.topic_records(spark, data_dir), output)
 
 
-def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_play_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each player's kills and deaths grouped into spells of play."""
-    return _play(player_views.PlaySessions, tables.topic_records(spark, data_dir))
+    return _play(player_views.PlaySessions, tables.topic_records(spark, data_dir), output)
 
 
-def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five-minute windows in which a service logged many errors."""
-    return _play(log_views.ErrorBursts, tables.service_logs(spark, data_dir), "line_no")
+    return _play(log_views.ErrorBursts, tables.service_logs(spark, data_dir), output, "line_no")
 
 
-def _play(kind: type[LiveView], history: DataFrame, position: str = "record_offset") -> DataFrame:
-    root = scratch_path(history.sparkSession, "live")
+def _play(
+    kind: type[LiveView], history: DataFrame, output: str | None, position: str = "record_offset"
+) -> DataFrame:
+    root = output or scratch_path(history.sparkSession, "live")
     replay = Replay(history, f"{root}/source", position)
     view = kind(replay.stream, f"{root}/view")
     replay.run(view.catch_up)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fragledger.functions.ids import message_time
 from fragledger.operators import players, stats
+from fragledger.operators.history import outcome_history
 from fragledger.plans.inputs import history
 from fragledger.schemas import ARRIVAL_ORDER
 from fragledger.sources import tables
@@ -22,7 +23,7 @@ def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's kills and deaths, with their totals and streak as they stood after each."""
-    return stats.outcome_history(history(spark, data_dir).drop("hora")).select(
+    return outcome_history(history(spark, data_dir).drop("hora")).select(
         *ARRIVAL_ORDER,
         "role",
         "msg_id",

@@ -33,8 +33,8 @@ CLAN_MEMBERSHIP_HISTORY = f"""
             lag(clan) OVER (PARTITION BY nick ORDER BY {base.ID_ORDER}, role) AS moved
         FROM {base.outcomes_of(base.EVENTS)}),
     numbered AS (
-        SELECT *, count(*) FILTER (moved)
-            OVER (PARTITION BY nick ORDER BY {base.ID_ORDER}, role) AS spell_no
+        SELECT *, (sum(moved::INT)
+            OVER (PARTITION BY nick ORDER BY {base.ID_ORDER}, role))::BIGINT AS spell_no
         FROM moves)
     SELECT nick, spell_no, clan, min({base.time_of()}) AS valid_from,
         lead(valid_from) OVER (PARTITION BY nick ORDER BY spell_no) AS valid_to,

@@ -8,8 +8,9 @@ from fragledger.functions.scores import STREAK_TIERS, streak_tier
 from fragledger.functions.times import MINUTE_MS, floor_div
 from fragledger.jobs.serving import STATS, update_stats
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes, players_in
+from fragledger.operators.history import outcome_history
 from fragledger.operators.ordering import chain_spans
-from fragledger.operators.stats import outcome_history, player_totals
+from fragledger.operators.stats import player_totals
 from fragledger.schemas import ARRIVAL_ORDER
 from fragledger.sources.store import Table, Transaction
 from fragledger.streaming.views import LiveView

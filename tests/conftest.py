@@ -1,9 +1,11 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from fragledger.session import build_session
 from tests import awkward_feed
+from tests.support import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,13 @@ def awkward_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward_feed.write_tables(spark, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory):
+    """Sessions have been saved, but nothing has been posted or logged yet."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        pq.write_table(table if name == "feed_sessions" else table[:0], folder / f"{name}.parquet")
+    return str(folder)

@@ -1,12 +1,16 @@
 """The command line, from a page archive to the reports. The chat posts are made up."""
 
 import json
+import logging
 
 from fragledger.cli import main
 from fragledger.jobs.serving import STATS
+from fragledger.reporting import report
+from fragledger.schemas import LOG_SCHEMA
 from fragledger.sources.database import Database
 from fragledger.sources.store import Store, Table
-from tests.support import MINUTE, by_key, events, message_id, post
+from fragledger.streaming.log_views import ErrorBursts
+from tests.support import MINUTE, by_key, events, frame, message_id, post, rows_of
 
 
 def run(command, **options):
@@ -46,6 +50,28 @@ def test_separate_producer_processor_and_view(spark, tmp_path):
     assert set(by_key(Store(spark, str(view)).read(STATS))) == {"Ana", "Bo", "Cy"}
 
 
+def test_rewind_and_reset(spark, tmp_path):
+    feed, messages = tmp_path / "feed", load_channel(tmp_path)
+    run("rewind", messages=messages, tables=feed, start_id=message_id(0))
+    assert set(by_key(Store(spark, str(feed)).read(STATS))) == {"Ana", "Cy"}
+
+    run("configure", tables=feed, start_id=0, stop_id=message_id(MINUTE))
+    run("reset", messages=messages, tables=feed)
+    assert set(by_key(Store(spark, str(feed)).read(STATS))) == {"Ana", "Bo"}
+
+
+def test_the_jobs_own_log_lines_can_be_watched(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "fragledger"):
+        report("db_error")
+    lines = frame(spark, [(n, "consumer", caplog.messages[0]) for n in range(5)], LOG_SCHEMA)
+    lines.write.parquet(f"{tmp_path}/logs")
+
+    run("watch-logs --once", log_folder=tmp_path / "logs", target=tmp_path / "bursts")
+
+    bursts = Store(spark, f"{tmp_path}/bursts").read(ErrorBursts.table)
+    assert rows_of(bursts.drop("window_start")) == [("consumer", 5, 5)] * 5
+
+
 def test_merged_kills_reach_the_database(spark, tmp_path, jdbc_url):
     events(spark, [("Red/Zé", "Blue/Bo")]).write.parquet(f"{tmp_path}/kills")
     run("merge", kills=tmp_path / "kills", tables=tmp_path / "tables")

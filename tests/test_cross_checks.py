@@ -41,7 +41,7 @@ def results(spark, request):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "small_dir", "empty_dir"])
 def test_query_matches_its_sql(results, request, name, data):
     connection = sql_on(request.getfixturevalue(data))
     expected = connection.sql(STATEMENTS[name])
@@ -51,3 +51,10 @@ def test_query_matches_its_sql(results, request, name, data):
 
     assert types == list(zip(expected.columns, expected_types))
     assert rows == Counter(expected.fetchall())
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_the_other_queries_return_nothing_for_an_empty_feed(results, name, data):
+    _, rows = results[name, data].result()
+    assert not rows

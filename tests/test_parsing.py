@@ -9,7 +9,18 @@ from fragledger.functions.grammar import Grammar
 from fragledger.functions.ids import parse_id
 from fragledger.operators import envelopes, messages
 from fragledger.schemas import KILL_COLUMNS, MESSAGE_SCHEMA
-from tests.support import HOUR, MINUTE, MONDAY, by_key, frame, message_id, post, records, rows_of
+from tests.support import (
+    HOUR,
+    MINUTE,
+    MONDAY,
+    by_key,
+    envelope,
+    frame,
+    message_id,
+    post,
+    records,
+    rows_of,
+)
 
 TEXTS = "msg_id BIGINT, content STRING"
 AT_21_12 = message_id(21 * HOUR + 12 * MINUTE + 59_999)
@@ -64,6 +75,7 @@ PAYLOADS = [
     (b'{"id": []}', None),
     (b'{"id": "1", "content": 7}', None),
     (b'{"id": "1", "content": ["x"]}', None),
+    (b'{"id": "1", "content": {"a": 1, "a": 2}}', None),
 ]
 
 
@@ -132,6 +144,12 @@ def test_bad_payloads_are_kept_with_a_reason(spark):
     }
 
 
+def test_a_kill_at_the_end_of_a_huge_message_is_found(spark):
+    huge = envelope(7, *["x" * 1000] * 3000, "y" * 3_000_000 + PLAIN)
+    kills = envelopes.delivered_kills(records(spark, [huge]))
+    assert rows_of(kills.select("line_no", "nick_kill")) == [(3000, "Ana")]
+
+
 def test_envelopes_carry_the_id_as_text_and_leave_unicode_unescaped(spark):
     content = 'Zé 😀 "q" \\ \n\x00'
     ((_, payload),) = rows_of(envelopes.encode_envelopes(frame(spark, [(2**62, content)], TEXTS)))

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from fragledger.operators import stats
 from fragledger.operators.envelopes import delivered_kills
 from fragledger.operators.events import dedup_events
+from fragledger.operators.history import outcome_history
 from fragledger.schemas import EVENT_SCHEMA, ID_ORDER, STATS_SCHEMA
 from tests import worked_example
 from tests.scorekeeper import expected_stats
@@ -45,9 +46,16 @@ def test_stats_equal_brute_force_in_one_go_and_in_two(spark, earlier, later):
     assert by_key(whole) == before | by_key(changed) == expected_stats(rows)
 
 
+def test_a_long_slice_is_cut_into_several_stretches(spark, monkeypatch):
+    monkeypatch.setattr(stats, "_STRETCH_BLOCKS", 2)
+    fights = [("Ana", "Bo") if n * n % 211 > 3 else ("Bo", "Ana") for n in range(2000)]
+    rows = [event(number, *fight) for number, fight in enumerate(fights)]
+    assert by_key(stats.player_stats(frame(spark, rows, EVENT_SCHEMA))) == expected_stats(rows)
+
+
 def test_a_streak_runs_through_every_slice(spark):
     fights = [("Ana", "Bo")] * 700 + [("Ana", "Ana")] + [("Ana", "Bo")] * 2
-    history = stats.outcome_history(events(spark, fights)).where("nick = 'Ana'")
+    history = outcome_history(events(spark, fights)).where("nick = 'Ana'")
     found = sorted(rows_of(history.select("kills_so_far", "deaths_so_far", "streak")))
     assert found == [(n, 0, n) for n in range(1, 702)] + [(701, 1, 1), (702, 1, 1), (703, 1, 2)]
     assert by_key(stats.player_stats(events(spark, fights)))["Ana"][4:] == (701, 1, 2, 0)
