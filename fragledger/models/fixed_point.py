@@ -16,7 +16,7 @@ from fragledger.workspace import materialize_measured
 _MEMORY = 8
 _MAX_PASSES = 1000
 # A move whose squared length grows by this factor shows that the last blend overshot.
-_OVERSHOOT = 100
+_OVERSHOOT = 4
 
 
 def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
@@ -28,9 +28,10 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     nothing = F.array().cast("array<double>")
     state = start.withColumns({"_proposals": nothing, "_moves": nothing})
     columns = state.columns
+    move = "coalesce(proposal - value, double('infinity'))"
     remembered = {
         "_proposals": F.expr(f"slice(array_prepend(_proposals, proposal), 1, {_MEMORY})"),
-        "_moves": F.expr(f"slice(array_prepend(_moves, proposal - value), 1, {_MEMORY})"),
+        "_moves": F.expr(f"slice(array_prepend(_moves, {move}), 1, {_MEMORY})"),
     }
     measures = {
         "error": F.zeroifnull(F.max("error")),
@@ -39,21 +40,24 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     terms = "transform(_weights, (weight, i) -> weight * _proposals[i])"
     blend = F.expr(f"aggregate({terms}, 0d, (total, term) -> total + term)")
 
-    gram = np.zeros((0, 0))
+    accepted, gram = state, np.zeros((0, 0))
     for _ in range(_MAX_PASSES):
         result, measured = materialize_measured(step(state).withColumns(remembered), **measures)
         if measured["error"] <= tolerance:
             return result.drop("_proposals", "_moves")
-        gram = _with_newest(gram, measured["dots"])
-        weighted = result.withColumn("_weights", F.lit(_mixing_weights(gram)))
+        if len(gram) <= 1 or measured["dots"][0] <= _OVERSHOOT * gram[0, 0]:
+            accepted, gram = result, _with_newest(gram, measured["dots"])
+        else:
+            # Discard this pass and take the plain proposal of the one before.
+            gram = gram[:1, :1]
+        weighted = accepted.withColumn("_weights", F.lit(_mixing_weights(gram)))
         state = weighted.withColumn("value", blend).select(columns)
     raise RuntimeError(f"no convergence in {_MAX_PASSES} passes; error is {measured['error']}")
 
 
 def _with_newest(gram: np.ndarray, dots: list[float]) -> np.ndarray:
-    """The dot products among the moves worth blending, newest first."""
-    overshot = len(gram) and dots[0] > _OVERSHOOT * gram[0, 0]
-    size = 1 if overshot else min(len(gram) + 1, _MEMORY)
+    """The dot products among the remembered moves, newest first."""
+    size = min(len(gram) + 1, _MEMORY)
     grown = np.empty((size, size))
     grown[1:, 1:] = gram[: size - 1, : size - 1]
     grown[0, :] = grown[:, 0] = dots[:size]

@@ -58,10 +58,11 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
     when each player's ``expected_wins`` is within ``tolerance`` (relative) of kills plus ``prior``.
     """
     pairs = materialize(duels(events))
-    wins, losses, chance, value = map(F.col, ("wins", "losses", "chance", "value"))
-    lead = F.col("a_value") - F.col("b_value")
-    chances = logistic(lead), logistic(-lead)
-    surprises = F.sum(wins * (1 - chance)).alias("upsets"), F.sum(losses * chance).alias("slips")
+    value, lead = F.col("value"), F.col("a_value") - F.col("b_value")
+    # Both chances are computed directly, since 1 - p has no precision left in a lopsided duel.
+    a_chance, b_chance = logistic(lead), logistic(-lead)
+    odds = {"chance": (a_chance, b_chance), "risk": (b_chance, a_chance)}
+    surprises = F.expr("sum(wins * risk) AS upsets"), F.expr("sum(losses * chance) AS slips")
 
     # Newman's update (2023) on log strengths balances surprising wins against surprising losses.
     # All players move at once, so they take a shortened step to keep rivals from oscillating.
@@ -69,13 +70,13 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
     slips = F.col("slips") + prior * logistic(value)
     target = F.col("kills") + prior
     update = {
-        "proposal": value + 0.8 * F.log(upsets / slips),
+        "proposal": value + 0.8 * F.log(F.try_divide(upsets, slips)),
         "expected_wins": target - upsets + slips,
         "error": F.abs(upsets - slips) / target,
     }
 
     def step(players: DataFrame) -> DataFrame:
-        sides = from_both_sides(with_side_values(pairs, players, "value"), chance=chances)
+        sides = from_both_sides(with_side_values(pairs, players, "value"), **odds)
         return players.join(sides.groupBy("nick").agg(*surprises), "nick").withColumns(update)
 
     start = _records(pairs).withColumn("value", F.log(target / (F.col("deaths") + prior)))

@@ -1,9 +1,9 @@
 """Players who fight nearly the same opponents, found exactly and without comparing all pairs.
 
-This is a prefix-filtered set similarity join (Xiao et al., 2008; Wang, Li and Feng, 2012). List
-each player's opponents from the rarest to the most common. Two lists can only overlap enough if
-they already meet twice near their starts, so only the starts are joined. Opponents whom everybody
-fights stand at the ends: they count towards the similarity but generate no candidates.
+This is a prefix-filtered set similarity join (Xiao et al., 2008). List each player's opponents
+from the rarest to the most common. Two lists can only overlap enough if they already meet near
+their starts, so only the starts are joined. Opponents whom everybody fights stand at the ends:
+they count towards the similarity, but make candidates only where they alone could satisfy it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from fragledger.workspace import materialize
 
 SHARD_SIZE = 4096
 
-_MEETINGS = 2
 # Keeps floating-point error in the filters from losing a pair that is exactly on the threshold.
 _SLACK = 1e-6
 
@@ -49,8 +48,8 @@ def similar_players(kills: DataFrame, threshold: float = 0.5, min_opponents: int
 def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` list that meet early enough to reach the threshold."""
     size, small_size, large_size = F.col("size"), F.col("small_size"), F.col("large_size")
-    # The largest overlap possible if this entry is the last of the required meetings.
-    reach = size - F.col("place") + _MEETINGS + _SLACK
+    # The largest overlap possible if this entry is the first that two lists share.
+    reach = size - F.col("place") + 1 + _SLACK
 
     def starts(role: str, least_overlap: Column) -> DataFrame:
         entries = lists.where(reach >= least_overlap).select("opponent", "nick", size, reach)
@@ -61,11 +60,9 @@ def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
         starts("small", 2 * size * threshold / (1 + threshold))
         .join(starts("large", size * threshold), "opponent")
         .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(F.least("small_reach", "large_reach", small_size + _SLACK) >= needed)
-        .groupBy("small", "small_size", "large", "large_size")
-        .count()
-        .where(F.col("count") + _SLACK >= F.least(F.lit(_MEETINGS), needed))
-        .drop("count")
+        .where(F.least("small_reach", "large_reach") >= needed)
+        .select("small", "small_size", "large", "large_size")
+        .distinct()
     )
 
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fragledger.models import network, ratings, similarity
+from fragledger.models import fixed_point, network, ratings, similarity
 from fragledger.schemas import EVENT_SCHEMA
 from tests.support import DAY, MONDAY, by_key, event, events, frame, rows_of
 
@@ -52,6 +52,16 @@ def test_strengths_explain_every_players_kills(spark):
         assert expected_wins == pytest.approx(kills + 1, rel=0.01)
 
 
+def test_the_solver_recovers_when_a_blend_overshoots(spark):
+    # Far from 3 the moves hardly differ, so the blend leaps to where the step is not defined.
+    def step(state):
+        proposal = "if(value > 0, value - tanh(value - 3), NULL) AS proposal"
+        return state.selectExpr("*", proposal, "abs(value - 3) AS error")
+
+    solved = fixed_point.solve(frame(spark, [(7.0,)], "value DOUBLE"), step, tolerance=1e-3)
+    assert solved.first().value == pytest.approx(3, abs=1e-3)
+
+
 def test_elo_moves_week_by_week_and_skips_kills_without_a_time(spark):
     weeks = {0: FIGHTS[::2], 1: FIGHTS[:20], 4: FIGHTS[1::2]}
     rows, rating, expected = [], defaultdict(lambda: 1500.0), {}
@@ -104,3 +114,19 @@ def test_all_similar_pairs_are_found(spark, monkeypatch, threshold, least, shard
     found = similarity.similar_players(events(spark, FIGHTS), threshold, least)
 
     assert expected and sorted(rows_of(found)) == expected
+
+
+def test_a_crowd_that_shares_only_its_bosses_is_not_compared_pair_by_pair(spark, monkeypatch):
+    count_shared, compared = similarity._count_shared, []
+
+    def recording(candidates, lists):
+        compared.append(candidates.count())
+        return count_shared(candidates, lists)
+
+    monkeypatch.setattr(similarity, "_count_shared", recording)
+    fights = [(f"p{n}", other) for n in range(300) for other in ("X", "Y", "Z", f"a{n}", f"b{n}")]
+
+    found = similarity.similar_players(events(spark, fights))
+
+    assert sorted(rows_of(found)) == [(a, b, 300, 1.0) for a, b in combinations("XYZ", 2)]
+    assert compared == [3]
