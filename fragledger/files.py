@@ -43,11 +43,15 @@ class Files:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file, as :meth:`create` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.reveal(draft, name)

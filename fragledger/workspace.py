@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from fragledger.files import Files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -36,7 +38,9 @@ def materialize(df: DataFrame, *partition_by: str, spark: SparkSession | None =
     path = scratch_path(spark, "table")
     _temporary_paths.get([]).append(path)
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _table_paths[table] = path
+    return table
 
 
 def materialize_measured(
@@ -48,6 +52,13 @@ def materialize_measured(
     return materialize(measured, spark=spark), observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing reads any more; ignore other frames."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            Files(table.sparkSession, path).remove_all()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block, so endless streams leave none behind."""
