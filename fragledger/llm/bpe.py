@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from fragledger.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of
 from fragledger.llm.frames import text_or_empty, with_computed
@@ -21,7 +21,8 @@ from fragledger.llm.prefix_bpe import PrefixEncoder
 from fragledger.llm.segments import CHUNK_BYTES, SPLIT_PATTERN, SegmentCache, cut_points, segment
 from fragledger.llm.vocabularies import load_ranks
 
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+# This engine has the same Unicode tables as tiktoken; the regex module knows newer letters.
+_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
 
 def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
@@ -138,9 +139,9 @@ class Codec:
         return edited, renewed, ids
 
     def _pack_ids(self, segments: list[str]) -> list[bytes]:
-        tokens, split = self._encoder.tokens, _PRE_TOKEN.findall
+        tokens, split = self._encoder.tokens, _SPLITTER.pre_tokenize_str
         return [
-            b"".join([array("i", tokens(piece.encode())) for piece in split(text)])
+            b"".join([array("i", tokens(piece.encode())) for piece, _ in split(text)])
             for text in segments
         ]
 
@@ -151,7 +152,8 @@ def _broadcast_codec(df: DataFrame, ranks_path: str) -> Broadcast:
 
 def _pre_tokens(text: str, position: int = 0) -> Iterator[tuple[int, bytes]]:
     """The matches of the split pattern as bytes, each with its byte position."""
-    for piece in map(str.encode, _PRE_TOKEN.findall(text)):
+    for match, _ in _SPLITTER.pre_tokenize_str(text):
+        piece = match.encode()
         yield position, piece
         position += len(piece)
 
