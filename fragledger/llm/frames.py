@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -18,6 +19,7 @@ from fragledger.llm.arrays import chunks
 from fragledger.workspace import scratch_path
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -31,13 +33,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark deletes a job's shuffle files as soon as the job has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def columns_except(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The quoted names of the other columns. Like Spark, this ignores case."""
+    return [f"`{name.replace('`', '``')}`" for name in df.columns if name.lower() not in names]
+
+
 def with_fields(df: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a costly struct as columns.
 
     A generator computes it once per row. From a projection, Spark would copy the expression into
     each filter and lambda that uses it.
     """
-    return df.select(*_columns_except(df, names), F.inline(F.array(record)).alias(*names))
+    return df.select(*columns_except(df, names), F.inline(F.array(record)).alias(*names))
 
 
 def with_computed(
@@ -75,7 +93,3 @@ def ship_package(spark: SparkSession) -> None:
     folder.create(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.path(name))
     _supplied.add(spark.sparkContext)
-
-
-def _columns_except(df: DataFrame, names: Sequence[str]) -> list[str]:
-    return [f"`{name.replace('`', '``')}`" for name in df.columns if name.lower() not in names]
