@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragledger.llm import bpe, tables
+from fragledger.llm.decontamination import find_contamination
 from fragledger.llm.language import fit_language_model, identify_language
 from fragledger.llm.main_text import extract_main_text
+from fragledger.llm.near_duplicates import near_duplicate_groups
+from fragledger.llm.pii.surrogates import replace_personal_data
+from fragledger.llm.repeats import remove_repeats
 from fragledger.llm.token_counts import count_tokens
 from fragledger.llm.token_files import read_token_files, write_token_files
 from fragledger.llm.vocabularies import vocabulary_path
@@ -16,6 +20,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKEN_LIMIT = 512
 END_ID = 2
 
+_SURROGATE_KEY_SETTING = "spark.fragledger.surrogate.secret"
+_TRIAL_KEY = "public key for trial runs"
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter is held out from training, to measure accuracy on."""
@@ -32,6 +39,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones in stretches of 50 bytes, and what is left."""
+    return remove_repeats(tables.documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their four-word shingles."""
+    groups = near_duplicate_groups(tables.documents(spark, data_dir), width=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(tables.pages(spark, data_dir))
@@ -49,6 +73,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    replaced = replace_personal_data(tables.documents(spark, data_dir), surrogate_key(spark))
+    return replaced.select("doc_id", "text", "n_replaced", "replacements")
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
     docs, folder = tables.documents(spark, data_dir), scratch_path(spark, "tokens")
@@ -58,6 +88,24 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote ten or more from a benchmark item, and from which."""
+    docs, items = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
+    return find_contamination(docs, items, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        _list_digest("item_ids").alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. With the public default, anyone can test a guess."""
+    return spark.conf.get(_SURROGATE_KEY_SETTING, _TRIAL_KEY)
+
+
 def _count(array: str) -> Column:
     return F.size(array).cast("long")
 
