@@ -5,8 +5,7 @@ and has no ids; texts of any length are encoded whole, in linear time. Rows are
 repeated rows, nulls in other columns and empty tables need no special care.
 """
 
-from array import array
-from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,14 @@ from tokenizers import Regex, pre_tokenizers
 from fragledger.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of
 from fragledger.llm.frames import text_or_empty, with_computed
 from fragledger.llm.prefix_bpe import PrefixEncoder
-from fragledger.llm.segments import CHUNK_BYTES, SPLIT_PATTERN, SegmentCache, cut_points, segment
+from fragledger.llm.segments import (
+    CHUNK_BYTES,
+    SPLIT_PATTERN,
+    SegmentCache,
+    cut_points,
+    pack_ids,
+    segment,
+)
 from fragledger.llm.vocabularies import load_ranks
 
 # This engine has the same Unicode tables as tiktoken; the regex module knows newer letters.
@@ -110,12 +116,10 @@ class Codec:
 
     def prefix_tables(self, texts: pa.Array) -> pa.Array:
         """For each text, the prefix tables of its pre-tokens, end to end."""
-        segments, extend = segment(texts), self._encoder.extend
-        tables = [
-            b"".join(array("i", extend([], piece)) for _, piece in _pre_tokens(text))
-            for text in segments.distinct
-        ]
-        return lists(*segments.concatenate(tables))
+        segments = segment(texts)
+        tables = self._encoder.tables(_split_all(segments.distinct)[0])
+        offsets = offsets_of([len(text.encode()) for text in segments.distinct])
+        return lists(*segments.concatenate(pack_ids(tables, offsets)))
 
     def edit(
         self, text: str, table: list[int], start: int, stop: int, replacement: str
@@ -126,36 +130,43 @@ class Codec:
         left = _cuts(head)[-2] if head else 0
         right = _cuts(tail)[1] if tail else 0
         before, after = head[left:].decode(), tail[:right].decode()
-        old_pieces = dict(_pre_tokens(before + text[start:stop] + after, left))
+        old_pieces = dict(_placed(before + text[start:stop] + after, left))
         renewed = table[:left]
-        for at, piece in _pre_tokens(before + replacement + after, left):
+        for at, piece in _placed(before + replacement + after, left):
             unchanged = min(len(head), at + len(piece), at + len(old_pieces.get(at, b"")))
             renewed += self._encoder.extend(table[at:unchanged], piece)
         renewed += table[len(table) - len(tail) + right :]
 
-        edited, ids = text[:start] + replacement + text[stop:], []
-        for at, piece in _pre_tokens(edited):
-            ids += self._encoder.tokens(piece, renewed[at : at + len(piece)])
-        return edited, renewed, ids
+        edited = text[:start] + replacement + text[stop:]
+        return edited, renewed, self._encoder.tokens(_pre_tokens(edited), renewed)[0].tolist()
 
     def _pack_ids(self, segments: list[str]) -> list[bytes]:
-        tokens, split = self._encoder.tokens, _SPLITTER.pre_tokenize_str
-        return [
-            b"".join([array("i", tokens(piece.encode())) for piece, _ in split(text)])
-            for text in segments
-        ]
+        pieces, per_segment = _split_all(segments)
+        ids, per_piece = self._encoder.tokens(pieces, self._encoder.tables(pieces))
+        return pack_ids(ids, per_piece[per_segment])
 
 
 def _broadcast_codec(df: DataFrame, ranks_path: str) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast(Codec(load_ranks(ranks_path)))
 
 
-def _pre_tokens(text: str, position: int = 0) -> Iterator[tuple[int, bytes]]:
-    """The matches of the split pattern as bytes, each with its byte position."""
-    for match, _ in _SPLITTER.pre_tokenize_str(text):
-        piece = match.encode()
-        yield position, piece
-        position += len(piece)
+def _pre_tokens(text: str) -> list[bytes]:
+    """The matches of the split pattern. Most segments are one word, and so one match."""
+    if text.removeprefix(" ").isalpha():
+        return [text.encode()]
+    return [match.encode() for match, _ in _SPLITTER.pre_tokenize_str(text)]
+
+
+def _placed(text: str, position: int) -> list[tuple[int, bytes]]:
+    """The pre-tokens of a text that begins at a byte position, each with its own."""
+    pieces = _pre_tokens(text)
+    return list(zip(accumulate(map(len, pieces), initial=position), pieces))
+
+
+def _split_all(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """The pre-tokens of all texts, and where those of each text begin."""
+    split = list(map(_pre_tokens, texts))
+    return list(chain.from_iterable(split)), offsets_of(list(map(len, split)))
 
 
 def _cuts(data: bytes) -> np.ndarray:

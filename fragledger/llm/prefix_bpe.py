@@ -6,13 +6,18 @@ what precedes it. The *prefix table* holds that last token for every prefix. An
 on later bytes: appending extends the table, and reading it backwards gives the encoding.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from math import inf
 
-import ahocorasick
+import numpy as np
+import pandas as pd
+
+from fragledger.llm.arrays import offsets_of
 
 _CACHED_PAIRS = 2**17
+# Below this many pieces, a step for all of them at once costs more than it saves.
+_BULK_PIECES = 200
 
 
 class PrefixEncoder:
@@ -30,26 +35,61 @@ class PrefixEncoder:
                 self._parts[ranks[token]], self._merged[pair] = pair, ranks[token]
         if any(self._last_merge(token) for token in ranks if ranks[token] not in self._parts):
             raise ValueError("a token is ranked before the parts that it is merged from")
+        self._reachable = {token: rank for token, rank in ranks.items() if self._is_reachable(rank)}
+
+    def tables(self, pieces: list[bytes]) -> np.ndarray:
+        """The prefix tables of many pieces, end to end, filled in for one byte of all at a time."""
+        data, offsets = np.frombuffer(b"".join(pieces), np.uint8), _offsets(pieces)
+        table, sizes = np.zeros(len(data), np.int32), np.diff(offsets)
+        place, unfinished = 0, np.flatnonzero(sizes)
+        while len(unfinished) >= _BULK_PIECES:
+            self._fill(table, data, offsets[unfinished] + place, place)
+            place += 1
+            unfinished = unfinished[sizes[unfinished] > place]
+        for piece in unfinished:
+            own = table[offsets[piece] : offsets[piece + 1]]
+            own[:] = self.extend(own[:place].tolist(), pieces[piece])
+        return table
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete, in place, the prefix table of ``piece`` from that of any prefix of it."""
-        can_follow, known = self._cached_can_follow, len(table)
-        start = max(0, known - self._longest)
-        for end, (token, size) in self._endings.iter(piece.decode("latin-1"), start):
-            if end == known and (size > end or can_follow(table[end - size], token)):
-                table.append(token)
-                known += 1
+        rank_of, can_follow = self._reachable.get, self._cached_can_follow
+        for end in range(len(table) + 1, len(piece) + 1):
+            for start in reversed(range(end)):
+                token = rank_of(piece[start:end])
+                if token is not None and (not start or can_follow(table[start - 1], token)):
+                    table.append(token)
+                    break
         return table
 
-    def tokens(self, piece: bytes, table: Sequence[int] | None = None) -> list[int]:
-        """The encoding of a pre-token. One that is in the vocabulary is that token."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        table, tokens, end = table or self.extend([], piece), [], len(piece)
-        while end:
-            tokens.append(table[end - 1])
-            end -= self._sizes[tokens[-1]]
-        return tokens[::-1]
+    def tokens(self, pieces: list[bytes], tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of non-empty pieces and their offsets. A piece in the vocabulary is one."""
+        offsets, tables = _offsets(pieces), np.array(tables, np.int32)
+        starts, ends = offsets[:-1], offsets[1:] - 1
+        whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int32)
+        tables[ends[whole >= 0]] = whole[whole >= 0]
+        is_end = np.zeros(len(tables), bool)
+        while len(ends):
+            is_end[ends] = True
+            ends = ends - self._size_table[tables[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        return tables[is_end], offsets_of(is_end)[offsets]
+
+    def _fill(self, table: np.ndarray, data: np.ndarray, ends: np.ndarray, place: int) -> None:
+        """Try ever longer tokens at ``ends``, which all have ``place`` bytes before them."""
+        (edges, node_tokens), nodes, back = self._endings, np.zeros(len(ends), np.int64), 0
+        while len(ends):
+            nodes = edges.get_indexer(nodes << 8 | data[ends - back]) + 1
+            tokens = node_tokens[nodes]
+            fits = tokens >= 0
+            if back < place:
+                left = table[ends[fits] - back - 1].astype(np.int64)
+                which, pairs = pd.factorize(left << 32 | tokens[fits])
+                sides = (pairs >> 32).tolist(), pairs.astype(np.int32).tolist()
+                verdicts = np.fromiter(map(self._cached_can_follow, *sides), bool)
+                fits[np.flatnonzero(fits)] = verdicts[which]
+            table[ends[fits]] = tokens[fits]
+            ends, nodes, back = ends[~fits], nodes[~fits], back + 1
 
     def _can_follow(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and see whether one across them came earlier."""
@@ -80,15 +120,19 @@ class PrefixEncoder:
         return lru_cache(_CACHED_PAIRS)(self._can_follow)
 
     @cached_property
-    def _longest(self) -> int:
-        return max(self._sizes.values())
+    def _size_table(self) -> np.ndarray:
+        return np.array([self._sizes.get(rank, 1) for rank in range(max(self._sizes) + 1)])
 
     @cached_property
-    def _endings(self) -> ahocorasick.Automaton:
-        """Finds, byte by byte, all tokens that end there."""
-        automaton = ahocorasick.Automaton()
-        for token, rank in self._ranks.items():
-            if self._is_reachable(rank):
-                automaton.add_word(token.decode("latin-1"), (rank, len(token)))
-        automaton.make_automaton()
-        return automaton
+    def _endings(self) -> tuple[pd.Index, np.ndarray]:
+        """A trie of the tokens read backwards: the edge into each node, and its token or -1."""
+        nodes = {b"": 0}
+        for token in self._reachable:
+            for size in range(1, len(token) + 1):
+                nodes.setdefault(token[-size:], len(nodes))
+        edges = pd.Index([nodes[ending[1:]] << 8 | ending[0] for ending in nodes if ending])
+        return edges, np.array([self._reachable.get(ending, -1) for ending in nodes])
+
+
+def _offsets(pieces: list[bytes]) -> np.ndarray:
+    return offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))

@@ -68,7 +68,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(docs, vocabulary_path(RANKS_FILE), round_trip=True).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        _list_digest("ids").alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -96,7 +96,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_hit",
         _count("item_ids").alias("n_items"),
-        _list_digest("item_ids").alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
 
@@ -108,7 +108,3 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def _count(array: str) -> Column:
     return F.size(array).cast("long")
-
-
-def _list_digest(array: str) -> Column:
-    return F.sha2(F.concat_ws(",", F.col(array).cast("ARRAY<STRING>")), 256)

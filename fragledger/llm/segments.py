@@ -50,6 +50,12 @@ class Segments(NamedTuple):
         return data.view(np.int32), starts[self.offsets] // 4
 
 
+def pack_ids(ids: Sequence[int], offsets: np.ndarray) -> list[bytes]:
+    """The ids between each two offsets as 32-bit integers."""
+    data, cuts = np.asarray(ids, np.int32).tobytes(), (4 * offsets).tolist()
+    return [data[left:right] for left, right in zip(cuts, cuts[1:])]
+
+
 def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The positions between the segments of texts laid end to end, both ends included."""
     raw = data.tobytes()

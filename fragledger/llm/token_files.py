@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from fragledger.llm.arrays import chunks, lists, offsets_of
 from fragledger.llm.frames import ship_package, shuffle_partitions, text_or_empty
-from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, segment
+from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, pack_ids, segment
 from fragledger.llm.vocabularies import load_tokenizer, splits_at_segments
 from fragledger.operators.ordering import earlier
 
@@ -210,9 +210,8 @@ class _Encoder:
         for start in range(0, len(segments), _SEGMENTS_PER_CALL):
             words = segments[start : start + _SEGMENTS_PER_CALL]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, np.int32).tobytes()
-            cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-            packed += [data[left:right] for left, right in zip(cuts, cuts[1:])]
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+            packed += pack_ids(encoding.ids, offsets)
         return packed
 
 

@@ -108,8 +108,12 @@ def test_every_prefix_is_encoded_right_under_dense_merges(seed):
     encoder, library = PrefixEncoder(ranks), library_for(ranks)
     piece = "".join(rng.choices("aab", k=300)).encode()
     table = encoder.extend(encoder.extend([], piece[:100]), piece)
-    for end in range(1, len(piece) + 1):
-        assert encoder.tokens(piece[:end], table) == library.encode_ordinary(piece[:end].decode())
+    prefixes = [piece[:end] for end in range(1, len(piece) + 1)]
+    tables = encoder.tables(prefixes)
+    assert tables.tolist() == [token for prefix in prefixes for token in table[: len(prefix)]]
+    ids, offsets = encoder.tokens(prefixes, tables)
+    for prefix, own in zip(prefixes, np.split(ids, offsets[1:])):
+        assert own.tolist() == library.encode_ordinary(prefix.decode())
 
 
 def test_ranks_that_are_no_merge_order_are_refused():
