@@ -9,7 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's limits that no option lifts: the characters of a member's name, the bytes of a VARIANT.
+MAX_NAME_LENGTH = 50_000
+MAX_VARIANT_BYTES = 128 * 2**20
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 
 def read_object(text: Column, members: str, columns: Callable[[Column], list[Column]]) -> Column:
@@ -22,7 +27,8 @@ def read_object(text: Column, members: str, columns: Callable[[Column], list[Col
     # trailing garbage a syntax error, and the text's own hash proves that the end was reached.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"ARRAY<STRUCT<{members}, _seal: BIGINT>>", _STANDARD_JSON)
+    schema = f"ARRAY<STRUCT<{members}, _seal: BIGINT>>"
+    parsed = F.from_json(sealed, schema, _STANDARD_JSON | _ANY_SIZE)
 
     def if_intact(values: Column) -> Column:
         found, end = F.get(values, 0), F.get(values, 1)

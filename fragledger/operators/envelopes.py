@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.grammar import Grammar
 from fragledger.functions.ids import MISSING_ID, parse_id
-from fragledger.functions.json_members import read_object, string_of
+from fragledger.functions.json_members import (
+    MAX_NAME_LENGTH,
+    MAX_VARIANT_BYTES,
+    read_object,
+    string_of,
+)
 from fragledger.operators.messages import extract_kills
 from fragledger.schemas import ARRIVAL_ORDER, KILL_COLUMNS
 
@@ -20,7 +25,8 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     """Turn the payload of ``good`` records into ``msg_id`` and ``content``.
 
     A missing or empty id reads as 0 and missing content as empty text. A bad record never fails
-    the job: it keeps its payload and gets a ``reason``.
+    the job: it keeps its payload and gets a ``reason``. So does one beyond Spark's limits, with
+    content over 128 MiB or a member name over 50,000 characters.
     """
     text = F.col("payload").cast("string")
 
@@ -35,8 +41,12 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
             content.alias("content"),
         ]
 
-    reason = """CASE
+    reason = f"""CASE
         WHEN payload IS NULL THEN 'no payload'
+        WHEN length(payload) > {MAX_VARIANT_BYTES} AND nullif(content, '') IS NULL
+            THEN 'too large to read'
+        WHEN length(payload) > {MAX_NAME_LENGTH} AND _readable IS NULL
+            THEN 'not one UTF-8 JSON object, or a member name is too long to read'
         WHEN _readable IS NOT TRUE THEN 'not one UTF-8 JSON object'
         WHEN msg_id IS NULL THEN 'invalid id'
         WHEN content IS NULL THEN 'content is not a string' END"""

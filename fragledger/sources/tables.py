@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fragledger import schemas
-from fragledger.files import Files
 
-_ROW_GROUP_BYTES = 16 * 2**20
 _STORED_STATS_SCHEMA = (
     "nick STRING, clan STRING, kills INT, deaths INT, kd DECIMAL(6,2), kill_streak INT, "
     "death_streak INT, cur_kill_streak INT, cur_death_streak INT"
@@ -15,13 +13,13 @@ _STORED_STATS_SCHEMA = (
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel's history as nested messages."""
-    return _read_texts(spark, data_dir, "chat_messages", schemas.MESSAGE_SCHEMA)
+    return _read(spark, data_dir, "chat_messages", schemas.MESSAGE_SCHEMA)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the topic, with the micro-batch that picked up each record."""
     schema = f"{schemas.RECORD_SCHEMA}, batch_id BIGINT"
-    return _read_texts(spark, data_dir, "topic_records", schema)
+    return _read(spark, data_dir, "topic_records", schema)
 
 
 def kill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +45,8 @@ def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected output of the services."""
-    return _read_texts(spark, data_dir, "service_logs", schemas.LOG_SCHEMA)
+    return _read(spark, data_dir, "service_logs", schemas.LOG_SCHEMA)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
-
-
-def _read_texts(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read a table that is costly to parse, and whose first column is unique.
-
-    One that is too small to give every core a row group is spread first; a large one is not.
-    """
-    texts, cores = _read(spark, data_dir, name, schema), spark.sparkContext.defaultParallelism
-    if Files(spark, data_dir).size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES:
-        return texts.repartition(cores, texts.columns[0])
-    return texts
