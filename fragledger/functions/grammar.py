@@ -15,6 +15,28 @@ MARKER = ":crossed_swords:"
 GAP = r"[\p{IsWhite_Space}\x1c-\x1f]++"
 
 _CAPTURES = ("hora", "cla_kill", "nick_kill", "cla_death", "nick_death")
+_TOKEN = rf"<[^>]++>{GAP}"
+
+
+def _kill_pattern(time_count: str, tokens: str, fewest_tokens: str) -> str:
+    """A Java pattern for a line's leftmost kill that tries each opening bracket at most twice.
+
+    If the rest of a line does not match after one bracket, it matches after no later one. So only
+    the first way to reach a bracket counts, and the first that passes the fewest tokens, which can
+    end earlier by lying inside one of the other's tokens.
+    """
+
+    def up_to(lead: str, joint: str) -> str:
+        ways = (rf"(?>{lead}(?={joint}{between}`\[))" for between in (tokens, fewest_tokens))
+        return "|".join(ways)
+
+    def timed(hora: str) -> str:
+        return f"{GAP}(?:`{hora}`{GAP}){time_count}"
+
+    hora, verb = r"\d\d:\d\d", rf"\*\*{GAP}matou{GAP}"
+    clan = rf"{tokens}`\[(?>(.+?)\]`\*\*)"
+    opening = f"(?:{up_to(f'.*?{MARKER}', timed(hora))}){timed(f'({hora})')}"
+    return rf"\A(?sU){opening}{clan}({up_to('.+?', verb)}){verb}{clan}(.+?)\*\*"
 
 
 class Grammar(Enum):
@@ -24,18 +46,8 @@ class Grammar(Enum):
     and embed posts. ``STRICT`` demands the time and exactly one token on each side.
     """
 
-    # The two formats of the game's bot, as Java patterns. Possessive and atomic parts keep long
-    # runs of spaces, tokens or brackets from backtracking.
-    DEFAULT = (
-        rf"(?sU):crossed_swords:{GAP}(?:`(\d\d:\d\d)`{GAP})?"
-        rf"(?:<[^>]++>{GAP})*+`\[(?>(.+?)\]`\*\*)(.+?)\*\*{GAP}matou{GAP}"
-        rf"(?:<[^>]++>{GAP})*+`\[(?>(.+?)\]`\*\*)(.+?)\*\*"
-    )
-    STRICT = (
-        rf"(?sU):crossed_swords:{GAP}`(\d\d:\d\d)`{GAP}"
-        rf"<[^>]++>{GAP}`\[(?>(.+?)\]`\*\*)(.+?)\*\*{GAP}matou{GAP}"
-        rf"<[^>]++>{GAP}`\[(?>(.+?)\]`\*\*)(.+?)\*\*"
-    )
+    DEFAULT = _kill_pattern("{0,1}", f"(?:{_TOKEN})*+", "")
+    STRICT = _kill_pattern("{1}", _TOKEN, _TOKEN)
 
     def matches(self, line: Column) -> Column:
         """Whether the line holds a kill anywhere in it."""
@@ -67,7 +79,7 @@ def lines_of(text: Column) -> Column:
 def kills_in(text: Column, grammar: Grammar = Grammar.DEFAULT) -> Column:
     """The leftmost kill of each line, as an array of structs; ``hora`` is null if not posted."""
     # A line has no LF, so rewriting a match to its LF-separated groups yields all five captures
-    # from one search. Piece 0 is the text before the match; other lines stay in one piece.
+    # from one search. Piece 0 is empty; other lines stay in one piece.
     groups = "".join(f"\n${number}" for number in range(1, len(_CAPTURES) + 1)) + "\n"
 
     def pieces_of(line: Column) -> Column:

@@ -1,6 +1,9 @@
 """Ids, the kill-line grammar, embeds and envelopes. The chat posts are made up for the tests."""
 
 import json
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +158,46 @@ def test_envelopes_carry_the_id_as_text_and_leave_unicode_unescaped(spark):
     ((_, payload),) = rows_of(envelopes.encode_envelopes(frame(spark, [(2**62, content)], TEXTS)))
     assert json.loads(payload) == {"id": str(2**62), "content": content}
     assert "Zé 😀".encode() in payload
+
+
+@pytest.mark.parametrize("grammar", Grammar)
+def test_the_grammar_captures_what_the_plain_lazy_pattern_does(spark, grammar):
+    optional, many = ("?", "*") if grammar is Grammar.DEFAULT else ("", "")
+    side = rf"(?:<[^>]+>\s+){many}`\[(.+?)\]`\*\*(.+?)\*\*"
+    plain = re.compile(rf":crossed_swords:\s+(?:`(\d\d:\d\d)`\s+){optional}{side}\s+matou\s+{side}")
+    parts = [":crossed_swords: ", "`18:17` ", "<", "e", "> ", "`[", "a", "]`**", "b", "** matou "]
+    parts += ["<", "f", "> ", "`[", "c", "]`**", "d", "**"]
+    rng, lines = random.Random(0), []
+    for _ in range(20_000):
+        line = list(parts)
+        for _ in range(rng.randint(1, 3)):
+            at, start = rng.randrange(len(line) + 1), rng.randrange(len(parts))
+            source = rng.choice([parts, [part for part in parts if part not in "<ef> "]])
+            line[at : at + rng.randint(0, 4)] = source[start : start + rng.choice([0, 1, 4, 18])]
+        lines.append("".join(line))
+
+    kills = messages.extract_kills(frame(spark, enumerate(lines), TEXTS), grammar)
+    expected = {n: match.groups("00:00") for n, match in enumerate(map(plain.search, lines)) if match}
+    assert 1000 < len(expected) < 19_000 and by_key(kills.select(*KILL_COLUMNS)) == expected
+
+
+@pytest.mark.parametrize("grammar", Grammar)
+def test_a_line_of_hopeless_beginnings_is_rejected_quickly(spark, grammar):
+    line = ":crossed_swords: `18:17` <e> `[a " * 2000 + "]`**b" + "** matou <e> `[c " * 2000
+    kills = messages.extract_kills(frame(spark, [(1, line)], TEXTS), grammar)
+    started = time.monotonic()
+    assert not rows_of(kills) and time.monotonic() - started < 10
+
+
+def test_very_large_envelopes_are_read_or_given_a_true_reason(spark):
+    payloads = [
+        envelope(1, "x" * 21_000_000),
+        b'{"id": "2", "n": %s, "deep": %s}' % (b"9" * 1200, b"[" * 1100 + b"]" * 1100),
+        b'{"id": "3", "%s": 0}' % (b"n" * 60_000),
+    ]
+    decoded = envelopes.decode_envelopes(records(spark, payloads))
+    assert by_key(decoded.select("record_offset", "msg_id", F.length("content"), "reason")) == {
+        0: (1, 21_000_000, None),
+        1: (2, 0, None),
+        2: (None, None, "not one UTF-8 JSON object, or a member name is too long to read"),
+    }
