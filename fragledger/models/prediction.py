@@ -28,6 +28,14 @@ class Scored(NamedTuple):
     score: float | None
 
 
+class ChurnScored(NamedTuple):
+    """Like :class:`Scored`, with the ``method`` that made the predictions."""
+
+    predictions: DataFrame
+    score: float | None
+    method: str
+
+
 def predict_duels(events: DataFrame, test_days: int = 7) -> Scored:
     """For each pair that met in the last days, the chance ``p_a`` that ``nick_a`` wins a fight.
 
@@ -53,27 +61,31 @@ def predict_duels(events: DataFrame, test_days: int = 7) -> Scored:
     return Scored(predictions, measured["log_loss"])
 
 
-def predict_churn(events: DataFrame, days: int = 14) -> Scored:
+def predict_churn(events: DataFrame, days: int = 14) -> ChurnScored:
     """For players active in the ``days`` before the last ``days``, the risk that they then stop.
 
     A logistic regression learns from the same question asked one period earlier, whose answers are
-    known before the test begins. The score is the area under the ROC curve.
+    known before the test begins. If they are all alike, as in a history of two periods or less,
+    the method is ``recent_activity``: fewer recent outcomes mean a higher risk. The score is the
+    area under the ROC curve.
     """
     activity = outcomes(events).groupBy("nick", _day_number()).agg(F.count("*").alias("outcomes"))
     activity, cutoff = _with_cutoff(activity, days)
     classes = F.size(F.collect_set("churned"))
     training, seen = materialize_measured(_churn_cases(activity, cutoff - days, days), n=classes)
 
-    # With no contrast to learn from, fewer recent outcomes simply mean a higher risk.
-    risk = _fit_churn_risk(training) if seen["n"] == 2 else 1 / (1 + F.col("recent_outcomes"))
+    if seen["n"] == 2:
+        method, risk = "logistic_regression", _fit_churn_risk(training)
+    else:
+        method, risk = "recent_activity", 1 / (1 + F.col("recent_outcomes"))
     cases = _churn_cases(activity, cutoff, days)
     rows = cases.select("nick", "recent_outcomes", "churned", risk.alias("churn_risk"))
     predictions, seen = materialize_measured(rows, n=classes)
     if seen["n"] < 2:
-        return Scored(predictions, None)
+        return ChurnScored(predictions, None, method)
     labelled = predictions.withColumn("label", F.col("churned").cast("double"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_risk")
-    return Scored(predictions, evaluator.evaluate(labelled))
+    return ChurnScored(predictions, evaluator.evaluate(labelled), method)
 
 
 def forecast_hourly_kills(events: DataFrame, half_life_days: float = 28.0) -> Scored:

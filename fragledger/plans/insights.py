@@ -72,9 +72,9 @@ def predict_duel_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_player_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which active players were likely to miss the last two weeks. Logs the test ROC area."""
-    predictions, roc_area = prediction.predict_churn(history(spark, data_dir))
-    report("churn_model_tested", roc_area=roc_area)
+    """Which active players were likely to miss the last two weeks. Logs method and ROC area."""
+    predictions, roc_area, method = prediction.predict_churn(history(spark, data_dir))
+    report("churn_model_tested", method=method, roc_area=roc_area)
     return predictions
 
 

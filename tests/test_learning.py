@@ -60,7 +60,8 @@ def test_duel_predictions_ignore_the_test_week(spark):
 def test_churn_risk_ranks_as_well_as_recent_activity(sample, table):
     seen = table.melt("age", ["nick_kill", "nick_death"], value_name="nick")
 
-    predictions, area = prediction.predict_churn(sample)
+    predictions, area, method = prediction.predict_churn(sample)
+    assert method == "logistic_regression"
 
     found = predictions.toArrow().to_pandas().set_index("nick")
     recent = seen[seen.age.between(14, 27)].nick.value_counts()
@@ -81,7 +82,9 @@ def test_churn_risk_ignores_the_test_period(sample, table):
 
 def test_churn_risk_without_a_past_to_learn_from(spark):
     fights = [("a", "b", 0), ("a", "c", 0), ("a", "d", 14 * DAY)]
-    found = by_key(prediction.predict_churn(events(spark, fights)).predictions)
+    predictions, _, method = prediction.predict_churn(events(spark, fights))
+    found = by_key(predictions)
+    assert method == "recent_activity"
     assert found == {"a": (2, False, 1 / 3), "b": (1, True, 0.5), "c": (1, True, 0.5)}
 
 
