@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.workspace import materialize_measured
+from fragledger.workspace import discard, materialize_measured
 
 _MEMORY = 8
 _MAX_PASSES = 1000
@@ -44,11 +44,14 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     for _ in range(_MAX_PASSES):
         result, measured = materialize_measured(step(state).withColumns(remembered), **measures)
         if measured["error"] <= tolerance:
+            discard(accepted)
             return result.drop("_proposals", "_moves")
         if len(gram) <= 1 or measured["dots"][0] <= _OVERSHOOT * gram[0, 0]:
+            discard(accepted)
             accepted, gram = result, _with_newest(gram, measured["dots"])
         else:
-            # Discard this pass and take the plain proposal of the one before.
+            # Go on from the plain proposal of the pass before.
+            discard(result)
             gram = gram[:1, :1]
         weighted = accepted.withColumn("_weights", F.lit(_mixing_weights(gram)))
         state = weighted.withColumn("value", blend).select(columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragledger.operators.duels import duels, from_both_sides, with_side_values
 from fragledger.operators.joins import look_up
-from fragledger.workspace import materialize, materialize_measured
+from fragledger.workspace import discard, materialize, materialize_measured
 
 
 def fight_components(kills: DataFrame) -> DataFrame:
@@ -21,15 +21,18 @@ def fight_components(kills: DataFrame) -> DataFrame:
     for seed in count():
         merges.append(materialize(_merge_targets(links, seed)))
         merged = _links(with_side_values(links, merges[-1], "group"), "a_group", "b_group")
-        links, left = materialize_measured(merged.where("a != b"), links=F.count("*"))
+        fewer, left = materialize_measured(merged.where("a != b"), links=F.count("*"))
+        discard(links)
+        links = fewer
         if not left["links"]:
             break
 
-    groups = merges.pop()
-    for merge in reversed(merges):
+    groups = merges[-1]
+    for merge in reversed(merges[:-1]):
         followed = merge.join(groups.toDF("group", "later"), "group", "left")
         groups = followed.select("nick", F.coalesce("later", "group").alias("group"))
     groups = materialize(groups)
+    discard(links, *merges)
     names = groups.groupBy("group").agg(
         F.min("nick").alias("component"), F.count("*").alias("component_size")
     )
@@ -59,9 +62,12 @@ def clan_alliances(events: DataFrame) -> DataFrame:
             .withColumn("gain", F.col("fights") - 2 * F.col("cross_fights")),
             restless=F.count_if(F.col("gain") > 0),
         )
+        discard(camps)
         if not found["restless"]:
             break
         camps = materialize(_change_sides(wars, clans, seed))
+        discard(clans)
+    discard(wars)
     return clans.select(F.col("nick").alias("clan"), "fights", "camp", "cross_fights")
 
 

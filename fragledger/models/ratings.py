@@ -5,18 +5,17 @@ Every join on a player is followed by a shuffle on another key, which lets Spark
 partition of a player who has fought everybody.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragledger.files import Files
 from fragledger.functions.ids import message_ms
 from fragledger.functions.scores import logistic
 from fragledger.functions.times import utc_week
 from fragledger.models.fixed_point import solve
 from fragledger.operators.duels import duels, from_both_sides, with_side_values
 from fragledger.operators.events import with_known_time
-from fragledger.workspace import materialize
+from fragledger.workspace import discard, materialize, scratch_path
 
 # Elo: the first rating, the gap that means odds of ten to one, and K = min(32, 700 / games).
 ELO_START = 1500.0
@@ -24,6 +23,10 @@ ELO_SCALE = 400.0
 ELO_MAX_K = 32.0
 ELO_WEEKLY_STAKE = 700.0
 
+_ELO_SCHEMA = (
+    "nick STRING, week_start DATE, games BIGINT, wins BIGINT, rating DOUBLE, next_week DATE"
+)
+
 
 def dominance_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """PageRank in which each death passes on a share of the victim's ``score`` to the killer.
@@ -45,8 +48,9 @@ def dominance_rank(events: DataFrame, damping: float = 0.85, tolerance: float =
 
     # Spreading the score of players who never died only scales the solution, so it is left to the
     # final division. A residual of e * base bounds every relative error by e, before that division.
-    start = _records(pairs).withColumn("value", F.lit(1.0))
-    solved = solve(start, step, tolerance / (2 + tolerance))
+    records = _records(pairs)
+    solved = solve(records.withColumn("value", F.lit(1.0)), step, tolerance / (2 + tolerance))
+    discard(pairs, records)
     score = F.col("proposal") / solved.agg(F.avg("proposal")).scalar()
     return solved.select("nick", "kills", "deaths", score.alias("score"))
 
@@ -79,16 +83,24 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
         sides = from_both_sides(with_side_values(pairs, players, "value"), **odds)
         return players.join(sides.groupBy("nick").agg(*surprises), "nick").withColumns(update)
 
-    start = _records(pairs).withColumn("value", F.log(target / (F.col("deaths") + prior)))
-    return solve(start, step, tolerance).select(
-        "nick", "kills", "deaths", F.exp(value).alias("strength"), "expected_wins"
-    )
+    records = _records(pairs)
+    start = records.withColumn("value", F.log(target / (F.col("deaths") + prior)))
+    solved = solve(start, step, tolerance)
+    discard(pairs, records)
+    return solved.select("nick", "kills", "deaths", F.exp(value).alias("strength"), "expected_wins")
 
 
 def weekly_elo(events: DataFrame) -> DataFrame:
-    """Each player's Elo ``rating`` after every week they fought in; a week is one rating period."""
+    """Each player's Elo ``rating`` after every week they fought in; a week is one rating period.
+
+    A rating is filed under the week in which its player fights next, so a week reads and writes
+    only the rows of its own players.
+    """
     dated = with_known_time(events).withColumn("week_start", utc_week(message_ms()))
-    pairs = materialize(duels(dated, "week_start").hint("rebalance", "week_start"), "week_start")
+    pairs = _by_week(duels(dated, "week_start"))
+    next_week = F.lead("week_start").over(Window.partitionBy("nick").orderBy("week_start"))
+    active = from_both_sides(pairs).select("nick", "week_start").distinct()
+    calendar = _by_week(active.withColumn("next_week", next_week))
     # Weeks depend on each other, so they run in turn; each reads only its own partition.
     weeks = sorted(row.week_start for row in pairs.select("week_start").distinct().collect())
 
@@ -103,18 +115,31 @@ def weekly_elo(events: DataFrame) -> DataFrame:
         F.sum(fights * F.col("chance")).alias("expected"),
     )
     k_factor = F.least(F.lit(ELO_MAX_K), ELO_WEEKLY_STAKE / F.col("games"))
-    new_rating = rating + F.zeroifnull(k_factor * (F.col("wins") - F.col("expected")))
+    new_rating = rating + k_factor * (F.col("wins") - F.col("expected"))
 
-    schema = "nick STRING, week_start DATE, games BIGINT, wins BIGINT, rating DOUBLE"
-    ladders = [events.sparkSession.createDataFrame([], schema).limit(0)]
+    spark, path = events.sparkSession, scratch_path(events.sparkSession, "elo")
+    Files(spark, path).make_folder("")
     for week in weeks:
-        before = ladders[-1].select("nick", "rating")
-        rated = with_side_values(pairs.where(F.col("week_start") == week), before, "rating")
-        sides = from_both_sides(rated, chance=(a_chance, 1 - a_chance))
-        results = sides.groupBy("nick", "week_start").agg(*week_totals)
-        after = results.join(before, "nick", "full").withColumn("rating", new_rating)
-        ladders.append(materialize(after.drop("expected")))
-    return reduce(DataFrame.unionByName, ladders).where(F.col("games").isNotNull())
+        this_week = F.col("week_start") == week
+        filed = spark.read.schema(_ELO_SCHEMA).parquet(path)
+        before = filed.where(F.col("next_week") == week).select("nick", "rating")
+        rated = with_side_values(pairs.where(this_week), before, "rating")
+        after = (
+            from_both_sides(rated, chance=(a_chance, 1 - a_chance), rating=(a_rating, b_rating))
+            .groupBy("nick")
+            .agg(*week_totals, F.max("rating").alias("rating"))
+            .join(calendar.where(this_week), "nick")
+            .withColumn("rating", new_rating)
+        )
+        after.select(filed.columns).write.parquet(path, mode="append", partitionBy="next_week")
+    ratings = materialize(spark.read.schema(_ELO_SCHEMA).parquet(path).drop("next_week"))
+    Files(spark, path).remove_all()
+    discard(pairs, calendar)
+    return ratings
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    return materialize(rows.hint("rebalance", "week_start"), "week_start")
 
 
 def _records(pairs: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ This is a prefix-filtered set similarity join (Xiao et al., 2008). List each pla
 from the rarest to the most common. Two lists can only overlap enough if they already meet near
 their starts, so only the starts are joined. Opponents whom everybody fights stand at the ends:
 they count towards the similarity, but make candidates only where they alone could satisfy it.
+
+The starts are joined on two opponents at once, so one popular opponent does not pair up a crowd.
+To keep those keys few, opponents get one of c colours. Two of the first c + 1 shared opponents
+have the same colour, so only such twos are needed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -48,24 +52,50 @@ def similar_players(kills: DataFrame, threshold: float = 0.5, min_opponents: int
 def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` list that meet early enough to reach the threshold."""
     size, small_size, large_size = F.col("size"), F.col("small_size"), F.col("large_size")
-    # The largest overlap possible if this entry is the first that two lists share.
-    reach = size - F.col("place") + 1 + _SLACK
-
-    def starts(role: str, least_overlap: Column) -> DataFrame:
-        entries = lists.where(reach >= least_overlap).select("opponent", "nick", size, reach)
-        return entries.toDF("opponent", role, f"{role}_size", f"{role}_reach")
+    # Lists are compared in the size band of the smaller, with half as many colours as they share.
+    colours = F.floor(F.pow(2.0, "band") * threshold / (1 + threshold))
+    # The largest overlap possible if at most that many shared opponents come before this entry.
+    reach = size - F.col("place") + 1 + colours + _SLACK
+
+    def starts(role: str, smallest_partner: Column) -> DataFrame:
+        entries = (
+            lists.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(size))))
+            .withColumns({"colours": colours, "reach": reach})
+            .where(F.col("reach") >= (size + smallest_partner) * threshold / (1 + threshold))
+        )
+        return _keys_of_two(entries).toDF("key", role, f"{role}_size", f"{role}_reach")
 
     needed = (small_size + large_size) * threshold / (1 + threshold)
     return (
-        starts("small", 2 * size * threshold / (1 + threshold))
-        .join(starts("large", size * threshold), "opponent")
+        starts("small", size)
+        .join(starts("large", size * threshold), "key")
         .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(F.least("small_reach", "large_reach") >= needed)
+        .where(F.least("small_reach", "large_reach", small_size + _SLACK) >= needed)
         .select("small", "small_size", "large", "large_size")
         .distinct()
     )
 
 
+def _band(size: Column) -> Column:
+    """The exponent of the largest power of two that is not above a size, and at least 0."""
+    return F.length(F.bin(F.floor(size))) - 1
+
+
+def _keys_of_two(entries: DataFrame) -> DataFrame:
+    """A key for each two opponents of one colour; lists too short for a colour get single ones."""
+    colour = F.pmod(F.xxhash64("opponent"), F.greatest("colours", F.lit(1)))
+    alike = entries.groupBy("nick", "size", "band", "colours", colour).agg(
+        F.sort_array(F.collect_list(F.struct("place", "opponent", "reach"))).alias("alike")
+    )
+    before = F.slice("alike.opponent", 1, F.col("index"))
+    firsts = F.when(F.col("colours") > 0, before).otherwise(F.array("second.opponent"))
+    return (
+        alike.select("*", F.posexplode("alike").alias("index", "second"))
+        .withColumn("first", F.explode(firsts))
+        .select(F.xxhash64("band", "first", "second.opponent"), "nick", "size", "second.reach")
+    )
+
+
 def _count_shared(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``shared_opponents``, intersecting long lists shard by shard so that no row is huge.
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -130,3 +131,33 @@ def test_a_crowd_that_shares_only_its_bosses_is_not_compared_pair_by_pair(spark,
 
     assert sorted(rows_of(found)) == [(a, b, 300, 1.0) for a, b in combinations("XYZ", 2)]
     assert compared == [3]
+
+
+def test_casual_players_who_meet_the_same_heavy_killers_make_few_candidates(spark, monkeypatch):
+    count_shared, compared = similarity._count_shared, []
+
+    def recording(candidates, lists):
+        compared.append(candidates.count())
+        return count_shared(candidates, lists)
+
+    monkeypatch.setattr(similarity, "_count_shared", recording)
+    rng, sharing = random.Random(1), defaultdict(list)
+    met = {f"p{n:05d}": sorted(rng.sample(range(200), 5)) for n in range(16_000)}
+    for nick, killers in met.items():
+        for four in combinations(killers, 4):
+            sharing[four].append(nick)
+    fights = [(f"heavy{killer}", nick) for nick, killers in met.items() for killer in killers]
+
+    found = similarity.similar_players(events(spark, fights))
+
+    expected = {pair for nicks in sharing.values() for pair in combinations(nicks, 2)}
+    assert {row[:2] for row in rows_of(found)} == expected
+    assert compared[0] < 200_000
+
+
+@pytest.mark.parametrize("fit", [ratings.player_strength, network.fight_components])
+def test_a_fit_leaves_only_its_result_in_the_scratch_folder(spark, fit):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("fragledger/*"))
+    result = fit(events(spark, [("a", "b"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")]))
+    assert result.count() == 5 and len(set(scratch.glob("fragledger/*")) - before) == 1
