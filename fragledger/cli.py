@@ -4,7 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,13 @@ from fragledger.reporting import LOGGER, report
 from fragledger.schemas import LOG_SCHEMA
 from fragledger.session import build_session
 from fragledger.sources import pages
+from fragledger.sources.archive import TopicArchive
 from fragledger.sources.database import Database
 from fragledger.sources.store import Store
-from fragledger.sources.topics import FolderTopic, KafkaTopic, Topic
+from fragledger.sources.topics import BATCH_RECORDS, FolderTopic, KafkaTopic, Topic
 from fragledger.streaming import event_views, log_views, player_views
 from fragledger.streaming.base import DEFAULT_TRIGGER, StreamJob
+from fragledger.streaming.database_processor import DatabaseProcessor
 from fragledger.streaming.processor import Processor
 from fragledger.workspace import temporary_tables
 
@@ -54,6 +56,10 @@ _OPTIONS = {
     "--topic": {"required": True, "help": "topic folder or, with --kafka, topic name"},
     "--kafka": {"help": "Kafka bootstrap servers"},
     "--partitions": {"type": int, "default": 1, "help": "partitions of the Kafka topic"},
+    "--unordered": {"action": "store_true", "help": "let Kafka receive messages in any order"},
+    "--batch-records": {"type": int, "default": BATCH_RECORDS, "help": "most records in a batch"},
+    "--records": {"required": True, "help": "folder of the topic's daily archive"},
+    "--days": {"type": date.fromisoformat, "nargs": "+", "help": "read only these UTC days"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--strict": {"action": "store_true", "help": "accept only the strict grammar"},
     "--trigger": {"default": DEFAULT_TRIGGER, "help": "time between batches (%(default)s)"},
@@ -68,6 +74,7 @@ _OPTIONS = {
     "--text-length": {"type": int, "help": "create text columns as VARCHAR of this length"},
 }
 _TOPIC = ("--topic", "--kafka", "--partitions")
+_SOURCE = (*_TOPIC, "--batch-records")
 _RANGE = ("--start-id", "--stop-id")
 _SCHEDULE = ("--trigger", "--once")
 
@@ -89,20 +96,38 @@ def load_pages(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the messages after the saved cursor to a topic."""
-    topic, store = _topic(spark, args), Store(spark, args.state)
+    topic, store = _topic(spark, args, args.unordered), Store(spark, args.state)
     producer.publish_channel(_messages(spark, args), topic, store, args.start_id, args.stop_id)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic into the event and stats tables."""
     grammar = Grammar.STRICT if args.strict else Grammar.DEFAULT
-    records, store = _topic(spark, args).stream(), Store(spark, args.tables)
+    records, store = _records(spark, args), Store(spark, args.tables)
     _run_stream(Processor(records, store, args.checkpoint, grammar), args)
 
 
+def consume_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Stream a topic into the tables live_events and live_stats of a database."""
+    database = Database(spark, args.jdbc_url)
+    _run_stream(DatabaseProcessor(_records(spark, args), database, args.checkpoint), args)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Keep a topic's raw records in a daily archive."""
+    days, trigger = TopicArchive(spark, args.records), None if args.once else args.trigger
+    days.keep(_records(spark, args), args.checkpoint, trigger).awaitTermination()
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Process archived records into the event and stats tables; only unseen events count."""
+    records = TopicArchive(spark, args.records).stream(args.days or ())
+    Processor(records, Store(spark, args.tables), args.checkpoint).catch_up()
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a topic."""
-    _run_stream(_VIEWS[args.view](_topic(spark, args).stream(), args.target), args)
+    _run_stream(_VIEWS[args.view](_records(spark, args), args.target), args)
 
 
 def watch_logs(spark: SparkSession, args: Namespace) -> None:
@@ -137,6 +162,13 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     report("kills_merged", kills_new=added)
 
 
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take the kills of messages that were deleted from the channel out of the serving tables."""
+    with temporary_tables(spark):
+        players = serving.retract_deleted(Store(spark, args.tables), _messages(spark, args))
+        report("kills_retracted", players=players.count())
+
+
 def control_page(spark: SparkSession, args: Namespace) -> None:
     """Refresh the control page's tables and print its summary."""
     feed = Feed(spark, args.tables)
@@ -168,15 +200,19 @@ def export(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     query: ("name", "--data", "--save"),
     load_pages: ("--archive", "--target", "--file-per-page"),
-    publish: ("--messages", *_TOPIC, "--state", *_RANGE),
-    consume: (*_TOPIC, "--tables", "--checkpoint", "--strict", *_SCHEDULE),
-    watch: ("view", *_TOPIC, "--target", *_SCHEDULE),
+    publish: ("--messages", *_TOPIC, "--unordered", "--state", *_RANGE),
+    consume: (*_SOURCE, "--tables", "--checkpoint", "--strict", *_SCHEDULE),
+    consume_to_database: (*_SOURCE, "--jdbc-url", "--checkpoint", *_SCHEDULE),
+    archive: (*_SOURCE, "--records", "--checkpoint", *_SCHEDULE),
+    replay: ("--records", "--days", "--tables", "--checkpoint"),
+    watch: ("view", *_SOURCE, "--target", *_SCHEDULE),
     watch_logs: ("--log-folder", "--target", *_SCHEDULE),
     configure: ("--tables", *_RANGE, "--poll-interval"),
     sync: ("--messages", "--tables"),
     rewind: ("--messages", "--tables", *_RANGE),
     reset: ("--messages", "--tables"),
     merge: ("--kills", "--tables"),
+    retract: ("--messages", "--tables"),
     control_page: ("--tables", "--target", "--logs", "--now"),
     dashboard: ("--tables", "--target", "--left", "--right"),
     export: ("--tables", "--jdbc-url", "--text-length"),
@@ -204,9 +240,13 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return pages.read_messages(spark, args.messages)
 
 
-def _topic(spark: SparkSession, args: Namespace) -> Topic:
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(spark, args).stream(args.batch_records)
+
+
+def _topic(spark: SparkSession, args: Namespace, unordered: bool = False) -> Topic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic, args.partitions)
+        return KafkaTopic(spark, args.kafka, args.topic, args.partitions, unordered)
     return FolderTopic(spark, args.topic)
 
 

@@ -21,9 +21,14 @@ class Files:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._locate(name)).getLength()
+    def times(self, pattern: str) -> dict[str, int]:
+        """The modification time, in Unix milliseconds, by base name of the paths in a glob."""
+        matches = self._fs.globStatus(self._locate(pattern)) or ()
+        return {match.getPath().getName(): match.getModificationTime() for match in matches}
+
+    def set_time(self, name: str, ms: int) -> None:
+        """Set a file's modification time."""
+        self._fs.setTimes(self._locate(name), ms, -1)
 
     def make_folder(self, name: str) -> None:
         """Create the folder and its parents, unless they exist."""

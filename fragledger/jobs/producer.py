@@ -1,7 +1,6 @@
 """The producer: copies the channel's new messages to the topic and remembers how far it got."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fragledger.functions.ids import MAX_ID, NO_STOP
 from fragledger.operators.envelopes import encode_envelopes
@@ -10,7 +9,6 @@ from fragledger.reporting import report
 from fragledger.schemas import MESSAGE_SCHEMA
 from fragledger.sources.store import Store, Table
 from fragledger.sources.topics import Topic
-from fragledger.workspace import temporary_tables
 
 CURSOR = "last_msg_id"
 REJECTED_MESSAGES = Table("rejected_messages", MESSAGE_SCHEMA)
@@ -28,10 +26,8 @@ def publish_channel(
     start_id, stop_id = fit_range(start_id, stop_id)
     cursor = store.snapshot().marks.get(CURSOR, start_id)
     pending = filter_id_range(valid_messages(raw), cursor, stop_id)
-    count, last_id = pending.agg(F.count("*"), F.max("msg_id")).first()
+    count, last_id = topic.publish(encode_envelopes(pending))
     if count:
-        with temporary_tables(store.spark):
-            topic.publish(encode_envelopes(pending))
         cursor = last_id
 
     with store.transaction() as transaction:

@@ -38,7 +38,7 @@ def refresh_versus_dashboard(
     """Rewrite the dashboard's tables for two clans in ``target`` and return them by name."""
     with temporary_tables(target.spark):
         page = {
-            "clan_choices": clans.distinct_clans(stats),
+            "clan_choices": clans.clan_choices(stats),
             "versus": clans.versus_dashboard(stats, left, right),
         }
         return _publish(page, target)

@@ -2,20 +2,32 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fragledger.operators.events import dedup_events, players_in, unseen_events
-from fragledger.operators.stats import changed_stats
-from fragledger.schemas import EVENT_SCHEMA, ID_ORDER, STATS_SCHEMA
+from fragledger.operators.joins import BROADCAST_IDS
+from fragledger.operators.messages import valid_messages
+from fragledger.operators.ranges import id_period, period_bounds
+from fragledger.operators.stats import changed_stats, outcome_counts, reduced_stats
+from fragledger.schemas import EVENT_KEY, EVENT_SCHEMA, ID_ORDER, STATS_SCHEMA
 from fragledger.sources.store import Store, Table, Transaction, Written
+from fragledger.workspace import materialize_measured
 
-EVENTS = Table("events", EVENT_SCHEMA, sort_by=("msg_id",))
+EVENTS = Table("events", EVENT_SCHEMA, sort_by=EVENT_KEY)
 STATS = Table("stats", STATS_SCHEMA, key=("nick",))
 
 
+class Reach(NamedTuple):
+    """The id periods that some kills lie in, and an upper bound on their messages."""
+
+    periods: list[int]
+    messages: int
+
+
 def import_tables(store: Store, events: DataFrame | None, stats: DataFrame | None) -> None:
     """Take over existing serving tables as they are, in one commit."""
     with store.transaction() as transaction:
@@ -40,14 +52,17 @@ def migrate_events(store: Store, at: datetime) -> bool:
     return True
 
 
-def insert_events(
-    transaction: Transaction, kills: DataFrame, known: DataFrame | None = None
-) -> Written:
+def insert_events(transaction: Transaction, kills: DataFrame, reach: Reach | None = None) -> Written:
     """Store the first arrival of each event key that is not stored yet. Nothing is ever updated.
 
-    A caller that knows which stored events could collide may pass just those as ``known``.
+    The check costs what the kills touch, not what was ever stored: segments and files of other
+    periods are skipped, and the ids of few messages filter the rest before any shuffle. A caller
+    that has measured the kills' ``reach`` saves a pass over their ids.
     """
-    known = transaction.read(EVENTS) if known is None else known
+    reach = reach or Reach(*kills.agg(F.collect_set(id_period()), F.count("*")).first())
+    known = transaction.read_within(EVENTS, period_bounds(reach.periods))
+    if reach.messages <= BROADCAST_IDS:
+        known = known.join(F.broadcast(kills.select("msg_id").distinct()), "msg_id", "left_semi")
     if "processed_at" not in known.columns:
         # Only the migration may add this column, since it also fills it for the older rows.
         kills = kills.drop("processed_at")
@@ -72,3 +87,26 @@ def merge_kills(store: Store, kills: DataFrame, order: Sequence[str] = ID_ORDER)
         if new.size:
             update_stats(transaction, new.rows, order)
     return new.size
+
+
+def retract_deleted(store: Store, raw: DataFrame) -> DataFrame:
+    """Take out the kills of messages that are gone from the channel archive ``raw``, in one commit.
+
+    Only ids between the archive's lowest and highest can be known to be deleted. Returns the
+    retracted ``kills`` and ``deaths`` of each ``nick``.
+    """
+    ids = valid_messages(raw).select("msg_id")
+    lowest, highest = ids.agg(F.min("msg_id"), F.max("msg_id")).first()
+    covered = [] if lowest is None else [(lowest, highest)]
+    transaction = store.begin()
+    gone, measured = materialize_measured(
+        transaction.read_within(EVENTS, covered).join(ids, "msg_id", "left_anti"),
+        periods=F.collect_set(id_period()),
+    )
+    retracted = outcome_counts(gone)
+    if periods := measured["periods"]:
+        transaction.remove(EVENTS, gone.select("msg_id").distinct(), period_bounds(periods))
+        stored = transaction.read(STATS, matching=players_in(gone))
+        transaction.write(STATS, reduced_stats(stored, retracted))
+        transaction.commit()
+    return retracted

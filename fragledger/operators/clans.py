@@ -21,6 +21,11 @@ def distinct_clans(stats: DataFrame) -> DataFrame:
     return stats.select("clan").dropna().distinct().orderBy("clan")
 
 
+def clan_choices(stats: DataFrame) -> DataFrame:
+    """Those names with their ``place``, which keeps the order in a stored table."""
+    return number_rows(distinct_clans(stats), [], ["clan"], "place")
+
+
 def clan_leaderboard(stats: DataFrame) -> DataFrame:
     """All clans by ``place``, most kills first. Players without a clan form one group."""
     label = clan_kd_label(F.col("kills"), F.col("deaths"))
@@ -50,11 +55,11 @@ def clan_totals(stats: DataFrame, clans: Sequence[str]) -> DataFrame:
     return asked.join(totals, "clan", "left").fillna(0)
 
 
-def clan_rankings(stats: DataFrame) -> DataFrame:
-    """Every clan's players by ``place``: most kills first, then by nick."""
-    members = stats.select("clan", *_RANKING_COLUMNS).where(F.col("clan").isNotNull())
-    ranked = number_rows(members, ["clan"], [F.desc("kills"), "nick"], "place")
-    return ranked.select("clan", "place", *_RANKING_COLUMNS)
+def clan_rankings(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every clan's players by ``place``, apart for each value of ``by``: most kills, then nick."""
+    members = stats.select(*by, "clan", *_RANKING_COLUMNS).where(F.col("clan").isNotNull())
+    ranked = number_rows(members, [*by, "clan"], [F.desc("kills"), "nick"], "place")
+    return ranked.select(*by, "clan", "place", *_RANKING_COLUMNS)
 
 
 def clan_versus(stats: DataFrame, left: str, right: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""A join for the case that one key holds a large share of the rows."""
+"""Joins for keys that hold a large share of the rows, and for sides that are usually small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragledger.workspace import materialize_measured
+
+BROADCAST_IDS = 2_000_000
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +22,9 @@ def look_up(
     key = F.struct(*keys)
     keyed_table = table.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(keyed_table, "_key", how).drop("_key")
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Materialize rows of a few numbers each, and broadcast them if their count allows it."""
+    table, measured = materialize_measured(ids, rows=F.count("*"))
+    return F.broadcast(table) if measured["rows"] <= BROADCAST_IDS else table

@@ -57,17 +57,16 @@ def id_period() -> Column:
     return F.shiftright("msg_id", _PERIOD_SHIFT)
 
 
-def in_id_periods(periods: Collection[int]) -> Column:
-    """A filter on ``msg_id``, short enough for Parquet to apply, that passes all given periods.
+def period_bounds(periods: Collection[int]) -> list[tuple[int, int]]:
+    """The first and last ids of ranges, few enough for a Parquet filter, that cover the periods.
 
-    Only the widest gaps between the periods are excluded, so it may pass other ids as well.
+    Only the widest gaps between the periods are left out, so other ids may be covered as well.
     """
     ordered = sorted(periods)
     gaps = [(before, after) for before, after in pairwise(ordered) if after - before > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_FILTER_RANGES - 1]
-    ends = [ordered[0], *chain.from_iterable(sorted(widest)), ordered[-1]]
-    ranges = (
-        f"msg_id >= {first << _PERIOD_SHIFT} AND msg_id <= {((last + 1) << _PERIOD_SHIFT) - 1}"
+    ends = [*ordered[:1], *chain.from_iterable(sorted(widest)), *ordered[-1:]]
+    return [
+        (first << _PERIOD_SHIFT, ((last + 1) << _PERIOD_SHIFT) - 1)
         for first, last in zip(ends[::2], ends[1::2])
-    )
-    return F.expr(" OR ".join(ranges))
+    ]

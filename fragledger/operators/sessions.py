@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragledger.functions.grammar import full_text
 from fragledger.functions.ids import MAX_ID, MISSING_ID, NO_STOP, before_stop, message_ms
 from fragledger.functions.times import duration_label
 from fragledger.operators.events import is_kill, outcomes
+from fragledger.operators.joins import broadcast_if_few
+from fragledger.operators.messages import with_message_id
 from fragledger.operators.ordering import top_rows
 from fragledger.operators.ranges import join_ranges, session_ranges, spans_between
 from fragledger.operators.stats import chain_stretches, stretches
@@ -105,8 +108,12 @@ def session_cursors(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def message_pages(messages: DataFrame, sessions: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Each session's next page after its cursor, cut at its stop, as ``reached_stop`` tells."""
+def message_pages(raw: DataFrame, sessions: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each session's next page after its cursor, cut at its stop, as ``reached_stop`` tells.
+
+    Pages are worked out from the ids alone; only their messages are then fetched and flattened.
+    """
+    messages = with_message_id(raw)
     cursors = sessions.select(
         "session_id",
         "stop_id",
@@ -121,12 +128,11 @@ def message_pages(messages: DataFrame, sessions: DataFrame, size: int = PAGE_SIZ
     pages = top_rows(join_ranges(candidates, cursors), ["session_id"], ["msg_id"], size, "place")
 
     kept = before_stop(F.col("msg_id"), F.col("stop_id"))
-    return (
-        pages.withColumn("reached_stop", F.bool_or(~kept).over(Window.partitionBy("session_id")))
-        .where(kept)
-        .join(messages, "msg_id")
-        .select("session_id", "place", "msg_id", "content", "reached_stop")
-    )
+    reached_stop = F.bool_or(~kept).over(Window.partitionBy("session_id"))
+    entries = broadcast_if_few(pages.withColumn("reached_stop", reached_stop).where(kept))
+    text = full_text(F.col("content"), F.col("embeds")).alias("content")
+    fetched = messages.join(entries, "msg_id")
+    return fetched.select("session_id", "place", "msg_id", text, "reached_stop")
 
 
 def session_summaries(events: DataFrame, sessions: DataFrame, now: datetime) -> DataFrame:

@@ -62,6 +62,27 @@ def changed_stats(stored: DataFrame, events: DataFrame, order: Sequence[str]) ->
     return chain_stretches(stretches(outcomes(events), order), stored=stored)
 
 
+def outcome_counts(events: DataFrame) -> DataFrame:
+    """Each player's ``kills`` and ``deaths``, which need no order."""
+    return outcomes(events).groupBy("nick").agg(*kills_and_deaths())
+
+
+def reduced_stats(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """New rows for the players in ``counts``, without that many kills and deaths.
+
+    Totals stop at 0. Streaks cannot be taken apart, so they are only cut down to fit.
+    """
+    rows = stored.join(counts.toDF("nick", "fewer_kills", "fewer_deaths"), "nick")
+    for kind in ("kill", "death"):
+        total = F.greatest(F.col(f"{kind}s") - F.col(f"fewer_{kind}s"), F.lit(0))
+        best = F.greatest(F.least(f"{kind}_streak", total), F.lit(0))
+        still_open = F.greatest(F.least(f"cur_{kind}_streak", best), F.lit(0))
+        rows = rows.withColumns(
+            {f"{kind}s": total, f"{kind}_streak": best, f"cur_{kind}_streak": still_open}
+        )
+    return rows.withColumn("kd", player_kd(F.col("kills"), F.col("deaths"))).select(*STATS_COLUMNS)
+
+
 def stretches(played: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Cut each player's outcomes into consecutive stretches and summarise each as a ``stretch``.
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fragledger.operators.ordering import number_rows, top_rows
 from fragledger.schemas import EVENT_KEY, ID_ORDER, KILL_COLUMNS
 
+RECENT_KILLS = 30
+
 
 def kills_per_minute(events: DataFrame) -> DataFrame:
     """Kills per HH:MM label as written, each as a truncated percentage of the busiest label."""
@@ -20,7 +22,13 @@ def kills_per_minute(events: DataFrame) -> DataFrame:
     )
 
 
-def recent_kills(events: DataFrame, limit: int = 30) -> DataFrame:
+def newest_messages(kills: DataFrame, limit: int = RECENT_KILLS) -> DataFrame:
+    """The lines of the newest messages, found by id alone. They hold as many newest events."""
+    newest = kills.select("msg_id").distinct().orderBy(F.desc("msg_id")).take(limit)
+    return kills.where(F.col("msg_id") >= newest[-1].msg_id) if newest else kills
+
+
+def recent_kills(events: DataFrame, limit: int = RECENT_KILLS) -> DataFrame:
     """The newest events by message id. Events stored without a position are ordered by key."""
     order = [F.desc(name) for name in dict.fromkeys(ID_ORDER + EVENT_KEY) if name in events.columns]
     return top_rows(events, [], order, limit, "place").select("place", *KILL_COLUMNS)

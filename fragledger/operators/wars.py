@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms, message_time
 from fragledger.functions.times import MINUTE_MS, floor_div, period_start
+from fragledger.operators.clans import clan_rankings
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes
+from fragledger.operators.joins import broadcast_if_few
 from fragledger.operators.ordering import chain_spans, running
+from fragledger.operators.stats import chain_stretches, stretches
 from fragledger.schemas import ID_ORDER
 from fragledger.workspace import materialize
 
 BATTLE_PAUSE_MS = 10 * MINUTE_MS
 
 _PAIR = ("clan_a", "clan_b")
+_BATTLE = (*_PAIR, "battle_no")
 _SIDES = ("cla_kill", "nick_kill", "cla_death", "nick_death")
 
 
@@ -36,30 +40,28 @@ def clan_head_to_head(events: DataFrame) -> DataFrame:
 
 
 def battle_scoreboards(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
-    """Who fought for which clan in each battle, with their kills, deaths, first and last message.
-
-    A battle is a pair of clans' fights with no pause of ``pause_ms`` or more between them.
-    """
-    fights = _between_clans(materialize(events.select("msg_id", *_SIDES)))
-    fights = fights.withColumn("period", floor_div(message_ms(), pause_ms))
-    first_id, last_id = F.min("msg_id"), F.max("msg_id")
-    spans = fights.groupBy(*_PAIR, "period").agg(
-        message_ms(first_id).alias("first_ms"), message_ms(last_id).alias("last_ms")
-    )
-    periods = materialize(chain_spans(spans, _PAIR, pause_ms).select(*_PAIR, "period", "chain_no"))
-    return (
-        outcomes(fights.join(periods, [*_PAIR, "period"]))
-        .groupBy(*_PAIR, F.col("chain_no").alias("battle_no"), "clan", "nick")
-        .agg(*kills_and_deaths(), first_id.alias("first_msg_id"), last_id.alias("last_msg_id"))
-    )
+    """Both sides' rankings in each battle, with streaks and K/D from that battle's fights alone."""
+    sides = [*_BATTLE, "side"]
+    played = _battle_outcomes(events.select(*ID_ORDER, *_SIDES), pause_ms)
+    summaries = stretches(played.withColumn("side", F.col("clan")), ID_ORDER, by=sides)
+    return clan_rankings(materialize(chain_stretches(summaries, by=sides)), by=_BATTLE)
 
 
 def clan_battles(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
-    """One row per battle, with its id range, length, score, number of players and winner."""
-    first_id, last_id = F.min("first_msg_id"), F.max("last_msg_id")
+    """One row per battle, with its id range, length, score, number of players and winner.
+
+    A battle is a pair of clans' fights with no pause of ``pause_ms`` or more between them.
+    """
+    first_id, last_id = F.min("first_id"), F.max("last_id")
     return (
-        battle_scoreboards(events, pause_ms)
-        .groupBy(*_PAIR, "battle_no")
+        _battle_outcomes(events.select("msg_id", *_SIDES), pause_ms)
+        .groupBy(*_BATTLE, "clan", "nick")
+        .agg(
+            F.count_if(is_kill()).alias("kills"),
+            F.min("msg_id").alias("first_id"),
+            F.max("msg_id").alias("last_id"),
+        )
+        .groupBy(*_BATTLE)
         .agg(
             first_id.alias("first_msg_id"),
             last_id.alias("last_msg_id"),
@@ -105,10 +107,15 @@ def clan_credit_shift(events: DataFrame) -> DataFrame:
     )
 
 
+def messages_with_fights(kills: DataFrame, left: str, right: str) -> DataFrame:
+    """All lines of the messages in which two clans fight: enough to de-duplicate those fights."""
+    ids = kills.where(_won(left, right) | _won(right, left)).select("msg_id").distinct()
+    return kills.join(broadcast_if_few(ids), "msg_id", "left_semi")
+
+
 def clan_versus_timeline(events: DataFrame, left: str, right: str) -> DataFrame:
     """The running score between two clans, for each UTC minute in which they fought."""
-    killer, victim = F.col("cla_kill"), F.col("cla_death")
-    by_left, by_right = (killer == left) & (victim == right), (killer == right) & (victim == left)
+    by_left, by_right = _won(left, right), _won(right, left)
     minutes = (
         events.where(by_left | by_right)
         .groupBy(period_start(message_ms(), MINUTE_MS).alias("minute_start"))
@@ -120,6 +127,22 @@ def clan_versus_timeline(events: DataFrame, left: str, right: str) -> DataFrame:
     return running(minutes, [], ["minute_start"], sums=totals).withColumn("leader", leader)
 
 
+def _won(winner: str, loser: str) -> Column:
+    return (F.col("cla_kill") == winner) & (F.col("cla_death") == loser)
+
+
+def _battle_outcomes(events: DataFrame, pause_ms: int) -> DataFrame:
+    """The outcomes of fights between clans, each with its pair's ``battle_no``."""
+    fights = _between_clans(materialize(events))
+    fights = fights.withColumn("period", floor_div(message_ms(), pause_ms))
+    spans = fights.groupBy(*_PAIR, "period").agg(
+        message_ms(F.min("msg_id")).alias("first_ms"), message_ms(F.max("msg_id")).alias("last_ms")
+    )
+    chained = chain_spans(spans, _PAIR, pause_ms).withColumnRenamed("chain_no", "battle_no")
+    periods = materialize(chained.select(*_BATTLE, "period"))
+    return outcomes(fights.join(periods, [*_PAIR, "period"]))
+
+
 def _between_clans(events: DataFrame) -> DataFrame:
     """Events between two different clans, which are added in order as ``clan_a`` and ``clan_b``."""
     clans = F.col("cla_kill"), F.col("cla_death")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fragledger.jobs.reports import refresh_versus_dashboard
-from fragledger.operators import clans, wars
+from fragledger.operators import clans, standings, wars
 from fragledger.plans.defaults import LEFT_CLAN, RIGHT_CLAN, WATCHED_CLANS
-from fragledger.plans.inputs import history
+from fragledger.plans.inputs import events_in, history
 from fragledger.sources import tables
 from fragledger.sources.store import Store
 from fragledger.workspace import scratch_path
@@ -52,7 +52,8 @@ def clan_versus_timeline(
     spark: SparkSession, data_dir: str, left: str = LEFT_CLAN, right: str = RIGHT_CLAN
 ) -> DataFrame:
     """The running score between two clans, minute by minute in real time."""
-    return wars.clan_versus_timeline(history(spark, data_dir), left, right)
+    lines = wars.messages_with_fights(tables.kill_lines(spark, data_dir), left, right)
+    return wars.clan_versus_timeline(events_in(lines), left, right)
 
 
 def clan_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +67,15 @@ def clan_battles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def battle_scoreboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sides' player tables for every battle, without setting up a session for each."""
+    """Both sides' player rankings for every battle, without setting up a session for each."""
     return wars.battle_scoreboards(history(spark, data_dir))
 
 
 def clan_credit_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clan totals, which follow players who move, against what was scored under each clan's tag."""
     return wars.clan_credit_shift(history(spark, data_dir))
+
+
+def clan_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clans rose and fell: the clan table as it stood at the end of every day with a kill."""
+    return standings.daily_standings(history(spark, data_dir))

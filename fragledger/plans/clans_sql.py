@@ -68,10 +68,28 @@ CLAN_BATTLES = f"""
     GROUP BY clan_a, clan_b, chain_no"""
 
 BATTLE_SCOREBOARDS = f"""
-    SELECT clan_a, clan_b, chain_no AS battle_no, clan, nick, count(*) FILTER (role = 0) AS kills,
-        count(*) FILTER (role = 1) AS deaths, min(msg_id) AS first_msg_id,
-        max(msg_id) AS last_msg_id
-    FROM {base.chains_of(_CLAN_OUTCOMES, "clan_a, clan_b", 600_000)} GROUP BY ALL"""
+    SELECT clan_a, clan_b, battle_no, clan, row_number() OVER (
+            PARTITION BY clan_a, clan_b, battle_no, clan ORDER BY kills DESC, nick) AS place,
+        nick, kills, list_max([length(run) FOR run IN string_split(word, 'D')]) AS kill_streak,
+        deaths, list_max([length(run) FOR run IN string_split(word, 'K')]) AS death_streak,
+        {base.kd_of("kills", "deaths")} AS kd
+    FROM (SELECT clan_a, clan_b, chain_no AS battle_no, clan, nick,
+              count(*) FILTER (role = 0) AS kills, count(*) FILTER (role = 1) AS deaths,
+              string_agg(if(role = 0, 'K', 'D'), '' ORDER BY {base.ID_ORDER}, role) AS word
+          FROM {base.chains_of(_CLAN_OUTCOMES, "clan_a, clan_b", 600_000)} GROUP BY ALL)"""
+
+CLAN_STANDINGS_HISTORY = f"""
+    WITH played AS (
+        SELECT *, {base.DAY} AS played_on FROM {base.outcomes_of(base.EVENTS)} WHERE msg_id <> 0),
+    players AS (
+        SELECT day, last(clan ORDER BY {base.ID_ORDER}, role) AS clan,
+            count(*) FILTER (role = 0) AS kills, count(*) FILTER (role = 1) AS deaths
+        FROM played JOIN (SELECT DISTINCT played_on AS day FROM played) ON played_on <= day
+        GROUP BY day, nick)
+    SELECT day, clan, count(*) AS members, sum(kills)::BIGINT AS kills,
+        sum(deaths)::BIGINT AS deaths,
+        row_number() OVER (PARTITION BY day ORDER BY sum(kills) DESC, clan) AS place
+    FROM players GROUP BY day, clan"""
 
 CLAN_CREDIT_SHIFT = f"""
     WITH tagged AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fragledger.jobs.reports import refresh_control_page
 from fragledger.operators import sessions, timeline
 from fragledger.plans.defaults import AS_OF
-from fragledger.plans.inputs import channel, history
+from fragledger.plans.inputs import channel, events_in, history
 from fragledger.sources import tables
 from fragledger.sources.store import Store
 from fragledger.workspace import scratch_path
@@ -35,12 +35,14 @@ def kills_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_kills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 newest events of the history."""
-    return timeline.recent_kills(history(spark, data_dir))
+    lines = timeline.newest_messages(tables.kill_lines(spark, data_dir))
+    return timeline.recent_kills(events_in(lines))
 
 
 def message_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each session, the next page of up to 100 messages after its cursor, cut at its stop."""
-    return sessions.message_pages(channel(spark, data_dir), tables.feed_sessions(spark, data_dir))
+    raw = tables.chat_messages(spark, data_dir)
+    return sessions.message_pages(raw, tables.feed_sessions(spark, data_dir))
 
 
 def session_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,20 @@ REWIND_REPLAY = f"""
     SELECT * EXCLUDE (action) FROM {base.stats_after(_SESSION_EVENTS, base.ID_ORDER)}"""
 
 RESET_REBUILD = f"SELECT * FROM {base.stats_of(_SESSION_EVENTS, base.ID_ORDER)}"
+
+ARCHIVE_TOPIC = f"""
+    SELECT make_timestamp(epoch_us(r.appended_at))::DATE AS day, count(*) AS records,
+        count(*) FILTER (NOT good) AS bad_records,
+        sum(coalesce(octet_length(payload), 0))::BIGINT AS payload_bytes,
+        min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+        min(nullif(msg_id, 0)) AS min_msg_id, max(nullif(msg_id, 0)) AS max_msg_id
+    FROM topic_records r JOIN {base.DECODED} USING (record_offset) GROUP BY day"""
+
+STREAM_TO_DATABASE = f"""
+    WITH kept AS (
+        SELECT {base.KILL} FROM stored_events
+        UNION ALL SELECT {base.KILL} FROM {base.unseen(base.TOPIC_EVENTS)})
+    SELECT s.*, coalesce(k, 0) AS event_kills, coalesce(d, 0) AS event_deaths
+    FROM ({CONSUME_KILL_FEED}) s
+        LEFT JOIN (SELECT nick, count(*) FILTER (role = 0) AS k, count(*) FILTER (role = 1) AS d
+                   FROM {base.outcomes_of("kept")} GROUP BY nick) USING (nick)"""

@@ -16,8 +16,12 @@ def channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event in the parsed kill lines, once."""
-    kills = tables.kill_lines(spark, data_dir).select(*KILL_COLUMNS, *ARRIVAL_ORDER)
-    return dedup_events(kills).drop("copies")
+    return events_in(tables.kill_lines(spark, data_dir))
+
+
+def events_in(kills: DataFrame) -> DataFrame:
+    """Every event in some kill lines, once."""
+    return dedup_events(kills.select(*KILL_COLUMNS, *ARRIVAL_ORDER)).drop("copies")
 
 
 def session_settings(spark: SparkSession, data_dir: str) -> Row:

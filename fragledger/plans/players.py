@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fragledger.functions.ids import message_time
 from fragledger.operators import players, stats
+from fragledger.operators.events import with_known_time
 from fragledger.operators.history import outcome_history
 from fragledger.plans.inputs import history
 from fragledger.schemas import ARRIVAL_ORDER
@@ -54,7 +55,9 @@ def clan_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clans lose players to which each week, and how many kills those had made for them."""
-    return players.clan_transfers(materialize(clan_membership_history(spark, data_dir)))
+    # An event without a time has no place among a player's spells, and would invent a move.
+    spells = players.clan_membership_history(with_known_time(history(spark, data_dir)))
+    return players.clan_transfers(materialize(spells))
 
 
 def player_rivals(spark: SparkSession, data_dir: str) -> DataFrame:

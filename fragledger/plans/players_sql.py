@@ -27,11 +27,11 @@ STREAK_TIERS = f"""
         count(*) OVER (PARTITION BY clan, tier) AS clan_peers
     FROM stored_stats"""
 
-CLAN_MEMBERSHIP_HISTORY = f"""
+_SPELLS = f"""
     WITH moves AS (
         SELECT *, clan IS DISTINCT FROM
             lag(clan) OVER (PARTITION BY nick ORDER BY {base.ID_ORDER}, role) AS moved
-        FROM {base.outcomes_of(base.EVENTS)}),
+        FROM {base.outcomes_of("counted")}),
     numbered AS (
         SELECT *, (sum(moved::INT)
             OVER (PARTITION BY nick ORDER BY {base.ID_ORDER}, role))::BIGINT AS spell_no
@@ -41,11 +41,14 @@ CLAN_MEMBERSHIP_HISTORY = f"""
         count(*) FILTER (role = 0) AS kills, count(*) FILTER (role = 1) AS deaths
     FROM numbered GROUP BY nick, spell_no, clan"""
 
+CLAN_MEMBERSHIP_HISTORY = f"WITH counted AS {base.EVENTS} SELECT * FROM ({_SPELLS})"
+
 CLAN_TRANSFERS = f"""
+    WITH counted AS (SELECT * FROM {base.EVENTS} WHERE msg_id <> 0)
     SELECT date_trunc('week', valid_to)::DATE AS week_start, clan AS from_clan, to_clan,
         count(*) AS moves, count(DISTINCT nick) AS players, sum(kills)::BIGINT AS kills_before
     FROM (SELECT *, lead(clan) OVER (PARTITION BY nick ORDER BY spell_no) AS to_clan
-          FROM ({CLAN_MEMBERSHIP_HISTORY}))
+          FROM ({_SPELLS}))
     WHERE to_clan IS NOT NULL GROUP BY ALL"""
 
 PLAYER_RIVALS = f"""

@@ -82,3 +82,16 @@ def publish_serving(spark: SparkSession, data_dir: str, output: str | None = Non
     broken = seen_after("broken")
     serving.merge_kills(store, kills)
     return first.union(broken).union(seen_after("retried"))
+
+
+def retract_deleted_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take the kills of deleted messages out of copies of the stored tables; return the stats."""
+    store = Store(spark, output or scratch_path(spark, "serving"))
+    stored = tables.stored_events(spark, data_dir), tables.stored_stats(spark, data_dir)
+    serving.import_tables(store, *stored)
+    counted = ["retracted_kills", "retracted_deaths"]
+    retracted = serving.retract_deleted(store, tables.chat_messages(spark, data_dir))
+    stats = store.read(STATS).join(retracted.toDF("nick", *counted), "nick", "left")
+    return stats.fillna(0, counted)

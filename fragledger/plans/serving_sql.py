@@ -33,3 +33,21 @@ PUBLISH_SERVING = f"""
     UNION ALL
     SELECT 'retried', (SELECT count(*) FROM ({MERGE_EVENTS})), {_STAT_TOTALS}
     FROM ({UPSERT_STATS})"""
+
+RETRACT_DELETED_MESSAGES = f"""
+    WITH posted AS (SELECT msg_id FROM {base.CHANNEL}),
+    gone AS (
+        SELECT * FROM stored_events ANTI JOIN posted USING (msg_id)
+        WHERE msg_id BETWEEN (SELECT min(msg_id) FROM posted) AND (SELECT max(msg_id) FROM posted)),
+    counts AS (
+        SELECT nick, count(*) FILTER (role = 0) AS k, count(*) FILTER (role = 1) AS d
+        FROM {base.outcomes_of("gone")} GROUP BY nick)
+    SELECT nick, clan, kills, deaths, {base.kd_of("kills", "deaths")} AS kd,
+        greatest(least(s.kill_streak, kills), 0) AS kill_streak,
+        greatest(least(s.death_streak, deaths), 0) AS death_streak,
+        greatest(least(s.cur_kill_streak, s.kill_streak, kills), 0) AS cur_kill_streak,
+        greatest(least(s.cur_death_streak, s.death_streak, deaths), 0) AS cur_death_streak,
+        k AS retracted_kills, d AS retracted_deaths
+    FROM (SELECT * REPLACE (greatest(kills - k, 0) AS kills, greatest(deaths - d, 0) AS deaths)
+          FROM stored_stats JOIN counts USING (nick)) s
+    UNION ALL SELECT *, 0, 0 FROM stored_stats ANTI JOIN counts USING (nick)"""

@@ -11,12 +11,12 @@ commit, so whatever a failed job wrote is never seen. Nothing is ever overwritte
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -26,13 +26,16 @@ MAX_SEGMENTS = 32
 
 _WRITE_NO = "_write_no"
 
+Bounds = Sequence[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store.
 
     ``schema`` is its shape until something is written. With a ``key``, a written row replaces the
-    stored row with that key. Files are sorted by ``sort_by``, so filters on it skip most of them.
+    stored row with that key. A segment's files hold consecutive ranges of ``sort_by``, whose first
+    column is an integer, so filters on that column skip most of them.
     """
 
     name: str
@@ -68,24 +71,49 @@ class Snapshot:
         """Whether the table holds any rows."""
         return table.name in self._commit["tables"]
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with ``matching`` on some key columns."""
-        return self._scan(table, matching=matching).drop(_WRITE_NO)
+    def read(
+        self, table: Table, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table's rows, or only those that agree with ``matching`` on some key columns.
+
+        ``where`` goes down to the files, so it must pass a row if it passes one that it replaced.
+        """
+        return self._scan(table, self._segments(table), matching, where).drop(_WRITE_NO)
+
+    def read_within(self, table: Table, bounds: Bounds) -> DataFrame:
+        """The rows of a keyless table whose first sort column lies in one of the closed ranges."""
+        column = table.sort_by[0]
+        inside = " OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in bounds)
+        rows = self._scan(table, self._segments(table, bounds), where=F.expr(inside or "false"))
+        return rows.drop(_WRITE_NO)
 
     def changes(self, table: Table, since: "Snapshot") -> DataFrame:
         """The rows that were added or replaced after an earlier snapshot."""
-        return self._scan(table).where(F.col(_WRITE_NO) > since._commit["writes"]).drop(_WRITE_NO)
+        newer = F.col(_WRITE_NO) > since._commit["writes"]
+        return self.read(table, where=newer)
+
+    def _segments(self, table: Table, bounds: Bounds | None = None) -> list[dict]:
+        """The table's segments, or those that may reach into the bounds."""
+        segments = self._commit["tables"].get(table.name, {}).get("segments", [])
+        return [segment for segment in segments if bounds is None or _overlaps(segment, bounds)]
 
     def _scan(
-        self, table: Table, first_segment: int = 0, matching: DataFrame | None = None
+        self,
+        table: Table,
+        segments: list[dict],
+        matching: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
-        """The current rows from some segment on, each with the number of the write it came in."""
-        if not self.has(table):
-            return self._spark.createDataFrame([], f"{table.schema}, {_WRITE_NO} BIGINT").limit(0)
-        entry = self._commit["tables"][table.name]
-        schema = StructType.fromJson(entry["schema"]).add(_WRITE_NO, LongType())
-        paths = [self._files.path(part["folder"]) for part in entry["segments"][first_segment:]]
+        """The current rows of some segments, each with the number of the write it came in."""
+        entry = self._commit["tables"].get(table.name)
+        shape = StructType.fromJson(entry["schema"]) if entry else StructType.fromDDL(table.schema)
+        schema = shape.add(_WRITE_NO, LongType())
+        if not segments:
+            return self._spark.createDataFrame([], schema).limit(0)
+        paths = [self._files.path(segment["folder"]) for segment in segments]
         rows = self._spark.read.schema(schema).parquet(*paths)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(paths) > 1:
@@ -109,11 +137,23 @@ class Transaction(Snapshot):
         entry = self._commit["tables"].setdefault(table.name, blank)
         entry["schema"] = _widen(StructType.fromJson(entry["schema"]), rows.schema).jsonValue()
         entry["segments"].append(segment)
-        written = Written(self._scan(table, first_segment=-1).drop(_WRITE_NO), segment["rows"])
+        written = Written(self._scan(table, [segment]).drop(_WRITE_NO), segment["rows"])
         if len(entry["segments"]) > MAX_SEGMENTS:
             self._merge_newest(table, entry["segments"])
         return written
 
+    def remove(self, table: Table, matching: DataFrame, bounds: Bounds) -> None:
+        """Take rows that lie within ``bounds`` out of a keyless table; other segments stay."""
+        touched = self._segments(table, bounds)
+        rest = self._scan(table, touched).join(matching, matching.columns, "left_anti")
+        segments = [segment for segment in self._segments(table) if segment not in touched]
+        if (rewritten := self._write_segment(table, rest))["rows"]:
+            segments.append(rewritten)
+        if segments:
+            self._commit["tables"][table.name]["segments"] = segments
+        else:
+            self.truncate(table)
+
     def truncate(self, table: Table) -> None:
         """Empty the table."""
         self._commit["tables"].pop(table.name, None)
@@ -129,18 +169,19 @@ class Transaction(Snapshot):
 
     def _write_segment(self, table: Table, rows: DataFrame) -> dict:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        observation = Observation()
-        arranged = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-        counted = arranged.observe(observation, F.count("*").alias("rows"))
-        counted.write.parquet(self._files.path(folder))
-        return {"folder": folder, "rows": observation.get["rows"]}
+        observation, measures = Observation(), [F.count("*").alias("rows")]
+        if table.sort_by:
+            rows = rows.repartitionByRange(*table.sort_by).sortWithinPartitions(*table.sort_by)
+            measures += [F.min(table.sort_by[0]).alias("low"), F.max(table.sort_by[0]).alias("high")]
+        rows.observe(observation, *measures).write.parquet(self._files.path(folder))
+        return {"folder": folder} | observation.get
 
     def _merge_newest(self, table: Table, segments: list[dict]) -> None:
         """Rewrite the newest segments as one, sparing older ones that outweigh them together."""
         start = len(segments) - 2
         while start and segments[start - 1]["rows"] <= sum(s["rows"] for s in segments[start:]):
             start -= 1
-        segments[start:] = [self._write_segment(table, self._scan(table, start))]
+        segments[start:] = [self._write_segment(table, self._scan(table, segments[start:]))]
 
 
 class Store:
@@ -184,6 +225,12 @@ def _commit_name(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
+def _overlaps(segment: dict, bounds: Bounds) -> bool:
+    if segment.get("low") is None:
+        return True
+    return any(low <= segment["high"] and segment["low"] <= high for low, high in bounds)
+
+
 def _widen(stored: StructType, incoming: StructType) -> StructType:
     """``stored`` plus the columns that only ``incoming`` has. A column cannot change its type."""
     for field in incoming:

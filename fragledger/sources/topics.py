@@ -1,7 +1,9 @@
 """Append-only logs of records: a folder of Parquet files, or a Kafka topic."""
 
+import re
+import time
 import uuid
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,31 @@ from fragledger.files import Files
 from fragledger.operators.ordering import positioned
 from fragledger.schemas import RECORD_SCHEMA
 
+BATCH_RECORDS = 10_000_000
+RECORDS_PER_FILE = 50_000
+
+_FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
+_TICK_MS = 1000
+
+
+class Published(NamedTuple):
+    """How many messages were published, and the highest id among them."""
+
+    messages: int
+    last_id: int | None
+
 
 class Topic(Protocol):
     """What the producer writes to and the processor reads from."""
 
-    def publish(self, envelopes: DataFrame) -> None:
+    def publish(self, envelopes: DataFrame) -> Published:
         """Append ``(msg_id, payload)`` rows, oldest message first."""
 
-    def stream(self) -> DataFrame:
-        """``record_offset``, ``appended_at`` and ``payload``, from the earliest record on."""
+    def stream(self, batch_records: int = BATCH_RECORDS) -> DataFrame:
+        """``record_offset``, ``appended_at`` and ``payload``, from the earliest record on.
+
+        A backlog comes in order, in micro-batches of at most ``batch_records``.
+        """
 
 
 class FolderLog:
@@ -38,7 +56,7 @@ class FolderLog:
         measured = rows.observe(observation, F.max(self._position).alias("last"))
         measured.write.option("maxRecordsPerFile", rows_per_file).parquet(self._files.path(draft))
         if (last := observation.get["last"]) is not None:
-            self._files.reveal(draft, f"segments/{last:020d}")
+            self._reveal(draft, last)
 
     def last_position(self) -> int | None:
         """The highest position so far, which is the name of the newest segment."""
@@ -52,9 +70,15 @@ class FolderLog:
 
     def stream(self) -> DataFrame:
         """The rows as a stream. A micro-batch holds whole appends, so batches keep their order."""
-        reader = self._spark.readStream.schema(self._schema)
+        return self._stream()
+
+    def _stream(self, **options: int) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema).options(**options)
         return reader.parquet(self._files.path("segments"), recursiveFileLookup=True)
 
+    def _reveal(self, draft: str, last: int) -> None:
+        self._files.reveal(draft, _segment_name(last))
+
 
 class FolderTopic(FolderLog):
     """A totally ordered topic that any number of tasks write and read in parallel."""
@@ -62,41 +86,67 @@ class FolderTopic(FolderLog):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, RECORD_SCHEMA, "record_offset")
 
-    def publish(self, envelopes: DataFrame) -> None:
+    def publish(self, envelopes: DataFrame) -> Published:
         """Append the envelopes under offsets that rise, with gaps, in the order of their ids."""
         offset = F.col("position") + (self.last_position() or 0) + 1
-        self.append(
-            positioned(envelopes, [], ["msg_id"]).select(
-                offset.alias("record_offset"), F.current_timestamp().alias("appended_at"), "payload"
-            )
+        ordered, sent = _counted(positioned(envelopes, [], ["msg_id"]))
+        records = ordered.select(
+            offset.alias("record_offset"), F.current_timestamp().alias("appended_at"), "payload"
         )
+        self.append(records, RECORDS_PER_FILE)
+        return Published(**sent.get)
+
+    def stream(self, batch_records: int = BATCH_RECORDS) -> DataFrame:
+        """The records in order, in batches of at most ``batch_records`` but at least one file."""
+        return self._stream(maxFilesPerTrigger=max(1, batch_records // RECORDS_PER_FILE))
+
+    def _reveal(self, draft: str, last: int) -> None:
+        """Spark takes files by modification time, so first make that rise with the offsets."""
+        newest = self._files.times(f"{_segment_name(self.last_position() or 0)}/part-*")
+        start = max([int(time.time() * 1000), *newest.values()])
+        names = sorted(self._files.times(f"{draft}/part-*"), key=_writing_order)
+        for number, name in enumerate(names, start=1):
+            self._files.set_time(f"{draft}/{name}", start + number * _TICK_MS)
+        super()._reveal(draft, last)
 
 
 class KafkaTopic:
     """A Kafka topic. It needs the ``spark-sql-kafka`` package on the class path.
 
-    Kafka orders records only within a partition and per writing task. Totals never depend on that
-    order; streaks and last clans follow the order in which records arrive.
+    Kafka keeps no order between writing tasks. Totals never depend on order, but streaks and last
+    clans do, so publishing is refused unless the topic is declared ``unordered``.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, partitions: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        partitions: int = 1,
+        unordered: bool = False,
+    ):
         self._spark = spark
         self._name = name
         self._partitions = partitions
+        self._unordered = unordered
         self._connection = {"kafka.bootstrap.servers": servers}
 
-    def publish(self, envelopes: DataFrame) -> None:
-        """Send the envelopes and wait until all replicas have them."""
+    def publish(self, envelopes: DataFrame) -> Published:
+        """Send the envelopes in any order, and wait until all replicas have them."""
+        if not self._unordered:
+            raise ValueError("Kafka would mix up the messages; use a folder, or allow unordered")
         options = self._connection | {"topic": self._name, "kafka.acks": "all"}
-        values = envelopes.orderBy("msg_id").select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**options).save()
+        rows, sent = _counted(envelopes)
+        rows.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+        return Published(**sent.get)
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_records: int = BATCH_RECORDS) -> DataFrame:
         """The topic from its earliest offset. Records lost to retention do not stop the stream."""
         options = self._connection | {
             "subscribe": self._name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(batch_records),
             "minPartitions": str(self._spark.sparkContext.defaultParallelism),
         }
         return self.as_records(self._spark.readStream.format("kafka").options(**options).load())
@@ -111,3 +161,18 @@ class KafkaTopic:
             F.col("timestamp").alias("appended_at"),
             F.col("value").alias("payload"),
         )
+
+
+def _counted(envelopes: DataFrame) -> tuple[DataFrame, Observation]:
+    sent = Observation()
+    measures = F.count("*").alias("messages"), F.max("msg_id").alias("last_id")
+    return envelopes.observe(sent, *measures), sent
+
+
+def _segment_name(last_position: int) -> str:
+    return f"segments/{last_position:020d}"
+
+
+def _writing_order(file_name: str) -> tuple[int, ...]:
+    """The number of the task that wrote a file, and of the file within that task."""
+    return tuple(map(int, _FILE_NUMBERS.match(file_name).groups()))

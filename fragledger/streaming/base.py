@@ -6,18 +6,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fragledger.sources.store import Store
 from fragledger.workspace import temporary_tables
 
 DEFAULT_TRIGGER = "10 seconds"
 
 
+def schedule(trigger: str | None) -> dict:
+    """A stream writer's trigger: a batch at this interval or, with None, until all is processed."""
+    return {"processingTime": trigger} if trigger else {"availableNow": True}
+
+
 class StreamJob(ABC):
-    """Keeps tables in ``store`` up to date from the stream ``source``."""
+    """Keeps tables up to date from the stream ``source``."""
 
-    def __init__(self, source: DataFrame, store: Store, checkpoint: str):
+    def __init__(self, source: DataFrame, checkpoint: str):
         self.source = source
-        self.store = store
         self.checkpoint = checkpoint
 
     @abstractmethod
@@ -30,12 +33,11 @@ class StreamJob(ABC):
 
     def start(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
         """Resume from the checkpoint with a batch every ``trigger``; with None, stop when idle."""
-        schedule = {"processingTime": trigger} if trigger else {"availableNow": True}
         return (
             self._plan.writeStream.outputMode("update")
             .foreachBatch(self._handle_and_tidy)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(**schedule)
+            .trigger(**schedule(trigger))
             .start()
         )
 
@@ -48,5 +50,5 @@ class StreamJob(ABC):
         return self.transform()
 
     def _handle_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(self.store.spark):
+        with temporary_tables(self.source.sparkSession):
             self.handle(batch, batch_id)

@@ -9,7 +9,7 @@ from fragledger.operators.envelopes import delivered_kills, good_deliveries
 from fragledger.operators.events import is_kill, outcomes, without_self_kills
 from fragledger.operators.joins import look_up
 from fragledger.operators.ordering import running
-from fragledger.operators.ranges import id_period, in_id_periods
+from fragledger.operators.ranges import id_period, period_bounds
 from fragledger.schemas import EVENT_KEY, KILL_SCHEMA
 from fragledger.sources.store import Table, Transaction
 from fragledger.streaming.dedup import first_arrivals
@@ -101,7 +101,7 @@ class RevengeKills(LiveView):
         periods = {period + shift for (period,) in touched for shift in (-1, 0, 1)}
         scenes = F.explode(F.array(*(self._scene(shift) for shift in (-1, 0, 1))))
         wanted = events.select(scenes.alias("scene")).distinct()
-        stored = transaction.read(self._fights).where(in_id_periods(periods))
+        stored = transaction.read_within(self._fights, period_bounds(periods))
         return look_up(stored.withColumn("scene", self._scene(0)), wanted, ["scene"]).drop("scene")
 
     def _scene(self, shift: int) -> Column:

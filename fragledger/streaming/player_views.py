@@ -1,5 +1,8 @@
 """Live views of players and clans. A batch rewrites only the rows of the players in it."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from fragledger.jobs.serving import STATS, update_stats
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes, players_in
 from fragledger.operators.history import outcome_history
 from fragledger.operators.ordering import chain_spans
+from fragledger.operators.ranges import id_period, period_bounds
 from fragledger.operators.stats import player_totals
 from fragledger.schemas import ARRIVAL_ORDER
 from fragledger.sources.store import Table, Transaction
@@ -89,6 +93,7 @@ class PlaySessions(LiveView):
         "spells",
         "nick STRING, first_ms BIGINT, last_ms BIGINT, kills BIGINT, deaths BIGINT",
         key=("nick", "first_ms"),
+        sort_by=("last_ms", "nick"),
     )
 
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
@@ -98,8 +103,7 @@ class PlaySessions(LiveView):
             .groupBy("nick", floor_div(ms, self.pause_ms).alias("period"))
             .agg(F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), *kills_and_deaths())
         )
-        stored = transaction.read(self.table, matching=players_in(changes)).dropna()
-        spans = fresh.unionByName(stored, allowMissingColumns=True)
+        spans = fresh.unionByName(self._near(transaction, changes), allowMissingColumns=True)
         chained = materialize(chain_spans(spans, ["nick"], self.pause_ms))
 
         is_fresh, start = F.col("period").isNotNull(), F.col("chain_start_ms")
@@ -114,9 +118,20 @@ class PlaySessions(LiveView):
             .where("changed")
             .drop("changed")
         )
-        # A stored spell that an earlier one absorbs is replaced by a row with nothing but its key.
-        absorbed = chained.where(~is_fresh & (F.col("first_ms") > start)).select(*self.table.key)
-        transaction.write(self.table, grown.unionByName(absorbed, allowMissingColumns=True))
+        # A stored spell that an earlier one absorbs is replaced by a row without counts.
+        absorbed = chained.where(~is_fresh & (F.col("first_ms") > start))
+        markers = absorbed.select("nick", "first_ms", "last_ms")
+        transaction.write(self.table, grown.unionByName(markers, allowMissingColumns=True))
+
+    def _near(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
+        """The players' stored spells that come within a pause of the periods that a batch touches."""
+        (periods,) = changes.agg(F.collect_set(id_period())).first()
+        touches = (
+            (F.col("last_ms") >= message_ms(F.lit(first_id)) - self.pause_ms)
+            & (F.col("first_ms") <= message_ms(F.lit(last_id)) + self.pause_ms)
+            for first_id, last_id in period_bounds(periods)
+        )
+        return transaction.read(self.table, players_in(changes), reduce(or_, touches)).dropna()
 
     def result(self) -> DataFrame:
         spells = super().result().dropna()

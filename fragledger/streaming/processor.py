@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fragledger.functions.grammar import Grammar, kills_in
-from fragledger.jobs.serving import EVENTS, insert_events, migrate_events, update_stats
+from fragledger.jobs.serving import Reach, insert_events, migrate_events, update_stats
 from fragledger.operators.envelopes import decode_envelopes
-from fragledger.operators.ranges import id_period, in_id_periods
+from fragledger.operators.ranges import id_period
 from fragledger.reporting import report
 from fragledger.schemas import ARRIVAL_ORDER, KILL_COLUMNS
 from fragledger.sources.store import Store, Table, Transaction
@@ -21,8 +21,6 @@ QUARANTINE = Table(
     "quarantine", "record_offset BIGINT, payload BINARY, reason STRING", key=("record_offset",)
 )
 
-_BROADCAST_IDS = 2_000_000
-
 
 def quarantine(transaction: Transaction, decoded: DataFrame) -> None:
     """Set the bad records aside with their offsets and untouched payloads."""
@@ -41,7 +39,8 @@ class Processor(StreamJob):
     def __init__(
         self, source: DataFrame, store: Store, checkpoint: str, grammar: Grammar = Grammar.DEFAULT
     ):
-        super().__init__(source, store, checkpoint)
+        super().__init__(source, checkpoint)
+        self.store = store
         self.grammar = grammar
 
     def start(self, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -79,7 +78,7 @@ class Processor(StreamJob):
         if funnel["bad_records"]:
             quarantine(transaction, records)
         if funnel["kills_parsed"]:
-            kills_new = _accept_kills(transaction, records, funnel["messages"], periods)
+            kills_new = _accept_kills(transaction, records, Reach(periods, funnel["messages"]))
         if funnel["bad_records"] or kills_new:
             transaction.commit()
 
@@ -88,19 +87,11 @@ class Processor(StreamJob):
         report(event, batch_id=batch_id, **funnel, kills_new=kills_new, total_ms=total_ms)
 
 
-def _accept_kills(
-    transaction: Transaction, records: DataFrame, record_count: int, periods: list[int]
-) -> int:
+def _accept_kills(transaction: Transaction, records: DataFrame, reach: Reach) -> int:
     """Insert the batch's unseen events, apply them to the stats and return how many they are."""
-    # The guard should cost what the batch touches, not what was ever stored: files of other
-    # periods are skipped, and a small batch's ids filter the rest before any shuffle.
-    known = transaction.read(EVENTS).where(in_id_periods(periods))
-    if record_count <= _BROADCAST_IDS:
-        known = known.join(F.broadcast(records.select("msg_id")), "msg_id", "left_semi")
-
     kills = records.select("record_offset", "msg_id", "processed_at", F.inline("kills"))
     kills = kills.select(*KILL_COLUMNS, *ARRIVAL_ORDER, "processed_at")
-    new = insert_events(transaction, kills, known)
+    new = insert_events(transaction, kills, reach)
     if new.size:
         update_stats(transaction, new.rows, ARRIVAL_ORDER)
     return new.size

@@ -25,8 +25,8 @@ class LiveView(StreamJob):
     table: Table
 
     def __init__(self, source: DataFrame, root: str):
-        store = Store(source.sparkSession, root)
-        super().__init__(source, store, store.files.path("checkpoint"))
+        self.store = Store(source.sparkSession, root)
+        super().__init__(source, self.store.files.path("checkpoint"))
 
     def transform(self) -> DataFrame:
         """The new events in a stream of topic records or of parsed kill lines."""

@@ -10,7 +10,7 @@ from fragledger.sources.topics import FolderTopic
 from fragledger.streaming import event_views, player_views
 from fragledger.streaming.replay import Replay
 from tests import worked_example
-from tests.support import MINUTE, MONDAY, by_key, envelope, message_id, post, records, rows_of
+from tests.support import DAY, MINUTE, MONDAY, by_key, envelope, message_id, post, records, rows_of
 
 START = MONDAY.replace(tzinfo=None)
 
@@ -73,6 +73,15 @@ def test_a_late_kill_joins_two_spells(spark, tmp_path):
     assert rows_of(spells) == [("Ana", START, START + timedelta(minutes=30), 3, 3)]
 
 
+def test_a_very_late_kill_finds_its_spells_and_revives_no_absorbed_one(spark, tmp_path):
+    rig = Rig(spark, tmp_path, player_views.PlaySessions)
+    long_spell = range(40 * MINUTE, 400 * MINUTE, 20 * MINUTE)
+    rig.send(*(("A/Ana", "A/Ana", ms) for ms in (0, *long_spell, 50 * DAY)))
+    rig.send(("A/Ana", "A/Ana", 20 * MINUTE))
+    spells = rig.send(("A/Ana", "A/Ana", 400 * MINUTE)).select("started_at", "kills")
+    assert by_key(spells) == {START: (21,), START + timedelta(days=50): (1,)}
+
+
 def test_a_revenge_is_found_and_corrected_as_its_causes_arrive(spark, tmp_path):
     rig = Rig(spark, tmp_path, event_views.RevengeKills)
     assert rig.send(("A/Ana", "B/Bo", 6 * MINUTE), ("B/Bo", "A/Ana", MINUTE - 1)).count() == 0

@@ -69,3 +69,24 @@ def test_filters_do_not_repeat_the_json_parse(plan):
 )
 def test_no_python_and_no_nested_loops(plan, name):
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan(name))
+
+
+def test_a_small_text_table_gets_the_plan_of_a_large_one(plan):
+    assert "Exchange" not in plan("extract_kills")
+
+
+@pytest.mark.parametrize(
+    "name, narrowed_scan",
+    [
+        ("recent_kills", r"PushedFilters: \[.*GreaterThanOrEqual\(msg_id"),
+        ("message_page", r"(?s)\A((?!Exchange).)*concat_ws((?!Exchange).)*BroadcastHashJoin"),
+        ("clan_versus_timeline", r"(?s)LeftSemi, BuildRight((?!Exchange).)*FileScan"),
+    ],
+)
+def test_small_answers_narrow_the_large_table_before_any_shuffle(
+    spark, small_dir, monkeypatch, name, narrowed_scan
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("fragledger.operators.wars.clan_versus_timeline", lambda rows, *_: rows)
+    assert re.search(narrowed_scan, plan_of(QUERIES[name](session, small_dir)))

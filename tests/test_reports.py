@@ -85,7 +85,7 @@ def test_the_dashboard_shows_an_unknown_clan_as_zeros(spark, stats, tmp_path):
         ("left", 2, "Cy", "transparent", 5),
         ("right", 0, None, None, 0),
     ]
-    assert set(by_key(page["clan_choices"])) == {"Blue", "Gold", "Red"}
+    assert by_key(page["clan_choices"]) == {"Blue": (1,), "Gold": (2,), "Red": (3,)}
 
 
 def test_one_clan_can_stand_on_both_sides(stats):

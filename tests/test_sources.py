@@ -108,6 +108,13 @@ def test_kafka_offsets_become_one_series(spark):
         KafkaTopic(spark, "broker.invalid:9092", "kills").as_records(fetched).collect()
 
 
+def test_kafka_publishing_must_be_declared_unordered(spark):
+    # The broker's address is made up; nothing connects to it.
+    envelopes = frame(spark, [(1, b"{}")], "msg_id BIGINT, payload BINARY")
+    with pytest.raises(ValueError, match="unordered"):
+        KafkaTopic(spark, "broker.invalid:9092", "kills").publish(envelopes)
+
+
 def test_messages_survive_the_page_archive(spark, tmp_path):
     # Made-up messages with characters that JSON or a line reader could trip over.
     embeds = [None, {"title": "", "fields": [None, {"name": "😀\N{LINE SEPARATOR}\x85"}]}]
