@@ -96,16 +96,12 @@ def name_words(people: Column) -> Column:
     return F.array_except(found, word_array(" ".join(_TITLES.values()).split()))
 
 
-def gender_of(word: Column, people: Column) -> Column:
-    """The gender of a given name, by the lists or by its title; null for a family name."""
-
-    def titled(gender: str) -> Column:
-        first_of_two = rf"{_titles(gender)}(?:{_titles(None)})?({NAME_WORD}) \p{{Lu}}"
-        return F.regexp_extract_all(people, F.lit(first_of_two), 1)
-
-    sources = [(word_array(_given_names(gender)), gender) for gender in (FEMALE, MALE)]
-    sources += [(titled(gender), gender) for gender in (FEMALE, MALE)]
-    return F.coalesce(*(F.when(F.array_contains(names, word), gender) for names, gender in sources))
+def given_names_of(people: Column, gender: str) -> Column:
+    """The people's given names of one gender, known from the lists or else from their title."""
+    own, other = (word_array(_given_names(g)) for g in (gender, MALE if gender == FEMALE else FEMALE))
+    first_of_two = rf"{_titles(gender)}(?:{_titles(None)})?({NAME_WORD}) \p{{Lu}}"
+    titled = F.regexp_extract_all(people, F.lit(first_of_two), 1)
+    return F.array_union(F.array_intersect(name_words(people), own), F.array_except(titled, other))
 
 
 def invented_name(name: Column, gender: Column, seed: Column, attempt: int) -> Column:

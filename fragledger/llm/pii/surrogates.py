@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fragledger.llm.frames import columns_except, text_or_empty, with_fields
 from fragledger.llm.pii.characters import keyed_digest
 from fragledger.llm.pii.kinds import KINDS, NAME, Request, kind_of, per_kind
-from fragledger.llm.pii.names import PERSON, gender_of, name_words
+from fragledger.llm.pii.names import FEMALE, MALE, PERSON, given_names_of, name_words
 from fragledger.operators.joins import look_up
 from fragledger.operators.ordering import so_far
 from fragledger.workspace import discard, materialize, materialize_measured
@@ -72,21 +72,23 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
 def _mentions(texts: DataFrame) -> DataFrame:
     """Cut texts into numbered parts: the ``gap`` before a ``mention``, and after the last one."""
     people = F.array_join(F.regexp_extract_all("text", F.lit(_OPENS + PERSON + _CLOSES), 0), "\n")
-    longest_first = F.sort_array(name_words(F.col("people")), asc=False)
-    pattern = F.concat(F.concat_ws("|", F.lit(_OPENS + _FORMATS), longest_first), F.lit(_CLOSES))
-    with_names = with_fields(texts, F.struct(people), ["people"])
-    genders = F.map_from_arrays(
-        longest_first, F.transform(longest_first, lambda word: gender_of(word, F.col("people")))
-    )
+    names = F.array_join(F.sort_array(name_words(F.col("people")), asc=False), "|")
+    own_names = F.when(F.col("people") != "", F.format_string(r"|(?=\p{Lu})(?:%s)", names))
+    per_text = {"pattern": F.concat_ws("", F.lit(_OPENS + _FORMATS), own_names, F.lit(_CLOSES))} | {
+        gender: given_names_of(F.col("people"), gender) for gender in (FEMALE, MALE)
+    }
     parts = F.arrays_zip(
         F.split("text", F.col("pattern")).alias("gap"),
         F.regexp_extract_all("text", F.col("pattern"), 0).alias("mention"),
     )
     mention = F.col("mention")
+    genders = (F.when(F.array_contains(gender, mention), gender) for gender in (FEMALE, MALE))
+    with_people = with_fields(texts, F.struct(people), ["people"])
     return (
-        with_fields(with_names, F.struct(pattern, genders), ["pattern", "genders"])
-        .select("row_no", "genders", F.posexplode(parts).alias("part_no", "part"))
-        .select("row_no", "part_no", "part.*", F.col("genders")[F.col("part.mention")].alias("gender"))
+        with_fields(with_people, F.struct(*per_text.values()), list(per_text))
+        .select("row_no", FEMALE, MALE, F.posexplode(parts).alias("part_no", "part"))
+        .select("*", "part.*")
+        .select("row_no", "part_no", "gap", "mention", F.coalesce(*genders).alias("gender"))
         .withColumn("kind", kind_of(mention))
         .withColumn("identity", per_kind(lambda kind: kind.identity(mention)))
     )
