@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.llm.frames import columns_except, freeing_shuffles
-from fragledger.llm.phrase_index import build_index, document_key, search, word_count, words
+from fragledger.llm.frames import Lookup, columns_except, freeing_shuffles
+from fragledger.llm.phrase_index import (
+    array_bytes,
+    build_index,
+    document_key,
+    search,
+    word_count,
+    words,
+)
 from fragledger.operators.joins import look_up
 from fragledger.workspace import discard
 
 _ADDED = ("n_words", "n_hit", "spans", "item_ids", "contaminated")
+_SPAN_BYTES = 32
 
 
 def find_contamination(
@@ -31,7 +39,7 @@ def find_contamination(
         matches = search(index, windows, slop)
     discard(index.postings)
 
-    found = (
+    per_document = (
         matches.join(windows, "phrase")
         .groupBy("doc_id", "doc")
         .agg(
@@ -39,6 +47,7 @@ def find_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
+    found = Lookup(per_document, array_bytes(F.col("item_ids")) + _SPAN_BYTES * F.size("spans"))
     kept = columns_except(docs, _ADDED)
     rows = docs.select(
         "doc_id",
@@ -49,7 +58,7 @@ def find_contamination(
     spans = F.coalesce("spans", F.array())
     hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s.start, s.end))))
     return (
-        look_up(rows, found, ["doc_id", "doc"], "left")
+        look_up(rows, found.side, ["doc_id", "doc"], "left")
         .select(
             *(f"column{number}" for number in range(len(kept))),
             "n_words",

@@ -1,6 +1,7 @@
 """What the corpus operators share on the DataFrame side."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,13 +17,28 @@ from pyspark.sql.types import StructType
 
 from fragledger.files import Files
 from fragledger.llm.arrays import chunks
-from fragledger.workspace import scratch_path
+from fragledger.workspace import materialize_measured, scratch_path
 
+BROADCAST_BYTES = 32 * 2**20
+
+_ROW_BYTES = 64
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+class Lookup:
+    """A stored ``table``, and the same as a join ``side`` that is broadcast if its size allows.
+
+    The size is measured while the rows are written; ``size`` gives the bytes of a row's long values.
+    """
+
+    def __init__(self, rows: DataFrame, size: Column, broadcast_bytes: int = BROADCAST_BYTES):
+        self.table, measured = materialize_measured(rows, size=F.sum(size + _ROW_BYTES))
+        fits = (measured["size"] or 0) <= broadcast_bytes
+        self.side = F.broadcast(self.table) if fits else self.table
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -75,8 +91,8 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes, chunk_rows):
-                columns = [pa.array(data, field.type) for data, field in zip(compute(chunk), record)]
-                yield pa.StructArray.from_arrays(columns, fields=list(record))
+                columns = map(pa.array, compute(chunk), (field.type for field in record))
+                yield pa.StructArray.from_arrays(list(columns), fields=list(record))
 
     return with_fields(df, computed(source), result.names)
 
@@ -89,7 +105,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = Files(spark, scratch_path(spark, "code")), f"{_PACKAGE.name}-modules.zip"
+    folder, name = Files(spark, scratch_path(spark, "code")), f"{uuid.uuid4().hex}.zip"
     folder.create(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.path(name))
     _supplied.add(spark.sparkContext)

@@ -12,15 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragledger.llm.frames import text_or_empty, with_fields
-from fragledger.workspace import discard, materialize, materialize_measured
-
-BROADCAST_BYTES = 32 * 2**20
+from fragledger.llm.frames import BROADCAST_BYTES, Lookup, text_or_empty, with_fields
+from fragledger.workspace import discard, materialize
 
 # A word is a run of anything but ASCII signs, controls and white space.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _LISTS_INTERSECTED = 2
-_ROW_BYTES = 64
 
 
 def words() -> Column:
@@ -42,6 +39,11 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def array_bytes(strings: Column) -> Column:
+    """The memory that an array of strings takes, with each one's offset and padding."""
+    return F.octet_length(F.array_join(strings, "")) + 16 * F.size(strings).cast("long")
+
+
 class PhraseIndex(NamedTuple):
     """``postings`` has ``term``, ``doc`` and ``position``; ``docs`` has the texts behind them."""
 
@@ -60,7 +62,7 @@ def build_index(
     postings = rows.select("doc", F.posexplode(words()).alias("position", "term"))
     if vocabulary is None:
         return PhraseIndex(materialize(postings), rows)
-    terms = _Lookup(vocabulary.select("term").distinct(), F.col("term"), broadcast_bytes)
+    terms = Lookup(vocabulary.select("term").distinct(), F.octet_length("term"), broadcast_bytes)
     stored = materialize(postings.join(terms.side, "term", "left_semi"))
     discard(terms.table)
     return PhraseIndex(stored, rows)
@@ -76,19 +78,18 @@ def search(
     the earliest end. Null and empty phrases match nothing, and repeated ones count once.
     """
     distinct = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
-    numbered = _Lookup(
-        distinct.withColumn("phrase_no", F.monotonically_increasing_id()),
-        F.array_join("phrase", " " * 16),
-        broadcast_bytes,
-    )
-    probes = _Lookup(_rarest_terms(index.postings, numbered.table), F.col("term"), broadcast_bytes)
-    candidates = (
+    numbered = distinct.withColumn("phrase_no", F.monotonically_increasing_id())
+    asked = Lookup(numbered, array_bytes(F.col("phrase")), broadcast_bytes)
+    rarest = _rarest_terms(index.postings, asked.table)
+    probes = Lookup(rarest, F.octet_length("term"), broadcast_bytes)
+    per_document = (
         _intersect(index.postings, probes.side, slop)
-        .join(numbered.side, "phrase_no")
+        .join(asked.side, "phrase_no")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("phrase", "start")).alias("candidates"))
     )
-    texts = index.docs.join(candidates, "doc").dropDuplicates(["doc", "doc_id"])
+    candidates = Lookup(per_document, array_bytes(F.flatten("candidates.phrase")), broadcast_bytes)
+    texts = index.docs.join(candidates.side, "doc").dropDuplicates(["doc", "doc_id"])
     checked = F.transform(
         "candidates", lambda found: found.withField("end", _end(found.phrase, found.start, slop))
     )
@@ -97,19 +98,10 @@ def search(
             "doc_id", "doc", F.inline(F.filter(checked, lambda found: found.end.isNotNull()))
         )
     )
-    discard(numbered.table, probes.table)
+    discard(asked.table, probes.table, candidates.table)
     return matches
 
 
-class _Lookup:
-    """A stored ``table``, and as a join ``side`` the same, broadcast if its measured size allows."""
-
-    def __init__(self, rows: DataFrame, content: Column, broadcast_bytes: int):
-        size = F.zeroifnull(F.sum(F.octet_length(content) + _ROW_BYTES))
-        self.table, measured = materialize_measured(rows, size=size)
-        self.side = F.broadcast(self.table) if measured["size"] <= broadcast_bytes else self.table
-
-
 def _rarest_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """The terms whose lists are intersected. A phrase with a term that never occurs has none."""
     terms = phrases.select(
