@@ -35,7 +35,7 @@ class Block(NamedTuple):
         return ((keys >> 32) * np.uint64(self.count) >> 32).astype(np.int64)
 
     def read_census(self, parcels: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For keys of this block, their occurrences in the corpus and a label of their first holder.
+        """For keys of this block, their counts in the corpus and a label of their first holder.
 
         Both depend on the key alone. A count may be too high, as keys travel in shortened form, but
         is never too low. Keys that occur once have the label -1.

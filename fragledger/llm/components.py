@@ -55,7 +55,7 @@ def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:
-    """The nodes that have a smaller neighbour and a second edge, with their ``lowest`` neighbour."""
+    """Nodes with a smaller neighbour and a second edge, and their ``lowest`` neighbour."""
     ends = edges.select(F.explode(F.array("root", "node")).alias("end"), "root")
     return (
         ends.groupBy("end")

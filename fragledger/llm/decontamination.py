@@ -24,14 +24,14 @@ def find_contamination(
 ) -> DataFrame:
     """Add which ``benchmark`` items (``item_id``, ``text``) each document quotes, and where.
 
-    Every ``window`` consecutive words of an item are looked up, or all words of a shorter item, with
-    up to ``slop`` other words in between. The added columns are ``n_words``, the word ``spans`` of
-    all occurrences, the ``n_hit`` words inside them, the sorted ``item_ids`` as strings, and
-    ``contaminated``.
+    Every ``window`` consecutive words of an item are looked up, or all words of a shorter item,
+    with up to ``slop`` other words in between. The added columns are ``n_words``, the word
+    ``spans`` of all occurrences, the ``n_hit`` words inside them, the sorted ``item_ids`` as
+    strings, and ``contaminated``.
 
-    Texts of any length are searched whole, and a null text has no words. Repeated rows and rows with
-    equal or null ids are each judged by their own text. An item id counts once however often it is
-    listed; an item without one still hits. With no items, nothing is contaminated.
+    Texts of any length are searched whole, and a null text has no words. Repeated rows and rows
+    with equal or null ids are each judged by their own text. An item id counts once however often
+    it is listed; an item without one still hits. With no items, nothing is contaminated.
     """
     windows = _windows(benchmark, window)
     with freeing_shuffles(docs.sparkSession):

@@ -57,8 +57,8 @@ def compare_texts(docs: DataFrame, others: Mapping[str, str]) -> DataFrame:
 def common_extensions(pairs: DataFrame) -> DataFrame:
     """Add ``extensions``: for how many code points ``text`` and ``other`` agree from each probe.
 
-    ``probes`` is an array of structs of ``start`` and ``other_start``, counted from 0. Two spans are
-    equal exactly if the extension at their starts is at least their length. It is 0 for a start
+    ``probes`` is an array of structs of ``start`` and ``other_start``, counted from 0. Two spans
+    are equal exactly if the extension at their starts is at least their length. It is 0 for a start
     that is null or outside its text; null probes give no extensions.
     """
     powers = _Powers()

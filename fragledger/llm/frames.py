@@ -30,7 +30,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 class Lookup:
     """A stored ``table``, and the same as a join ``side`` that is broadcast if its size allows.
 
-    The size is measured while the rows are written; ``size`` gives the bytes of a row's long values.
+    It is measured while the rows are written; ``size`` gives the bytes of a row's long values.
     """
 
     def __init__(self, rows: DataFrame, size: Column, broadcast_bytes: int = BROADCAST_BYTES):

@@ -126,7 +126,8 @@ class _Landmarks:
         self._scales = np.array([max(len(grams), 1) ** -0.5 for grams in gram_sets], np.float32)
         self._bits = np.zeros((len(self.spectrum.grams), -(-self.count // 8)), np.uint8)
         for number, grams in enumerate(gram_sets):
-            self._bits[np.searchsorted(self.spectrum.grams, grams), number // 8] |= 128 >> number % 8
+            held = np.searchsorted(self.spectrum.grams, grams)
+            self._bits[held, number // 8] |= 128 >> number % 8
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
         presence, _ = self.spectrum.presence(texts)
@@ -205,7 +206,7 @@ def _solve(basis: _Landmarks, moments: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def _distinct_grams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted pairs of row and hashed n-gram. Case is folded, and runs of non-letters are a space."""
+    """Sorted pairs of row and hashed n-gram. Case is folded, and non-letters become a space."""
     points, offsets = code_points([f" {text.lower()} " for text in texts.to_pylist()])
     is_letter = _letters()[points]
     kept = is_letter | np.roll(is_letter, 1)

@@ -15,7 +15,9 @@ import regex
 _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption".split())
-_ITEMS = frozenset("ul ol li dl dt dd tr td th thead tbody tfoot hr address details summary".split())
+_ITEMS = frozenset(
+    "ul ol li dl dt dd tr td th thead tbody tfoot hr address details summary".split()
+)
 _LAYOUT = frozenset("html body main article section div table figure center hgroup".split())
 _FURNITURE = frozenset("nav header footer aside form fieldset menu dialog".split())
 _UNSEEN = frozenset("template svg canvas object video audio button select label".split())
@@ -29,8 +31,8 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer
     gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 _QUALIFIERS = frozenset("has no with without category tag".split())
 

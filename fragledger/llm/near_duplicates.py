@@ -2,17 +2,17 @@
 
 Documents with equal shingle sets count as one set. Sets that could be similar share a PartEnum
 signature, and meet in the *canopy* named after that signature's first holder, so a set travels once
-per canopy instead of once per signature. Canopies are cut into *tiles* of bounded size, inside which
-one matrix product gives the exact intersections.
+per canopy instead of once per signature. Canopies are cut into *tiles* of bounded size, inside
+which one matrix product gives the exact intersections.
 
 Grouping does not need every link. Each set is first checked in one canopy only, which already joins
 most of a large family. After that only the sets outside a canopy's main group are checked against
 its other members.
 
-For all operators: two texts link if the Jaccard similarity of their distinct ``width``-word shingles
-is at least ``threshold``. Texts of any length are used whole. A null text or one without words links
-with nothing. Repeated rows and repeated ids are separate documents, a null id is larger than all
-others, and an empty table gives an empty result.
+For all operators: two texts link if the Jaccard similarity of their distinct ``width``-word
+shingles is at least ``threshold``. Texts of any length are used whole. A null text or one without
+words links with nothing. Repeated rows and repeated ids are separate documents, a null id is larger
+than all others, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -117,7 +117,8 @@ def jaccard_join(
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
     )
     in_order = _rank("class_id", "digest") < _rank("other_class_id", "other")
-    return JaccardJoin(members, named.where(in_order).select("class_id", "other_class_id", "jaccard"))
+    pairs = named.where(in_order).select("class_id", "other_class_id", "jaccard")
+    return JaccardJoin(members, pairs)
 
 
 def _as_fraction(threshold: float) -> Fraction:
@@ -127,7 +128,7 @@ def _as_fraction(threshold: float) -> Fraction:
 
 
 def _signed_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """One row per document. One copy per block of a set with canopies carries them and its members."""
+    """One row per document. A set's canopies and members, if it has any, come once per block."""
     scheme = PartEnum(threshold)
 
     def signatures(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +200,8 @@ def _stray_tiles(grouped: DataFrame, tile_weight: int) -> DataFrame:
     tiles = F.when(F.col("node") == F.col("main"), as_member).otherwise(
         F.array_union(as_member, as_stray)
     )
-    return look_up(members, open_canopies, ["canopy"]).select("digest", "node", tiles.alias("tiles"))
+    unsettled = look_up(members, open_canopies, ["canopy"])
+    return unsettled.select("digest", "node", tiles.alias("tiles"))
 
 
 def _all_tiles(candidates: DataFrame, tile_weight: int) -> DataFrame:
@@ -207,7 +209,9 @@ def _all_tiles(candidates: DataFrame, tile_weight: int) -> DataFrame:
     members = candidates.withColumn("canopy", F.explode("canopies"))
     sizes = members.groupBy("canopy").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
     own = _part("parts")
-    tiles = F.transform(_all("parts"), lambda part: _tile(F.least(own, part), F.greatest(own, part)))
+    tiles = F.transform(
+        _all("parts"), lambda part: _tile(F.least(own, part), F.greatest(own, part))
+    )
     return look_up(members, sizes, ["canopy"]).select("digest", tiles.alias("tiles"))
 
 
@@ -284,7 +288,8 @@ def _rank(doc_id: str, tie_break: str) -> Column:
 
 def _name_groups(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     rank = _rank("doc_id", "text_hash")
-    linked = look_up(rows, nodes, ["digest"], "left").withColumn("node", F.coalesce("node", "digest"))
+    linked = look_up(rows, nodes, ["digest"], "left")
+    linked = linked.withColumn("node", F.coalesce("node", "digest"))
     firsts = linked.where("n_shingles > 0").groupBy("node").agg(F.min(rank).alias("first"))
     first = F.coalesce("first", rank)
     return look_up(linked, firsts, ["node"], "left").select(

@@ -1,8 +1,8 @@
 """PartEnum signatures for a Jaccard threshold (Arasu, Ganti and Kaushik, 2006).
 
-Set sizes fall into *bands* such that similar sets lie in one band or in two neighbouring ones. A set
-signs in its own band and in the one below. There the threshold bounds the number of members in which
-similar sets can differ, the *allowance*.
+Set sizes fall into *bands* such that similar sets lie in one band or in two neighbouring ones. A
+set signs in its own band and in the one below. There the threshold bounds the number of members in
+which similar sets can differ, the *allowance*.
 
 The feature domain is hashed into *groups* of three *cells*. Each subset of two cells gives one
 signature, the hash of the set's members in them. One differing member spoils two of a group's

@@ -74,8 +74,8 @@ def search(
     """Every place where a ``phrase``, an array of words, occurs in order.
 
     Up to ``slop`` other words in all may stand in between. Returns ``doc_id``, ``doc``, ``phrase``
-    and the positions ``start`` and ``end`` of the first and last word, counted from 0; for each start
-    the earliest end. Null and empty phrases match nothing, and repeated ones count once.
+    and the positions ``start`` and ``end`` of the first and last word, counted from 0; for each
+    start the earliest end. Null and empty phrases match nothing, and repeated ones count once.
     """
     distinct = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
     numbered = distinct.withColumn("phrase_no", F.monotonically_increasing_id())

@@ -29,7 +29,7 @@ class Request(NamedTuple):
 
 
 class Kind(NamedTuple):
-    """Mentions with one ``identity`` are one entity. ``write`` formats its surrogate like a mention."""
+    """Mentions with one ``identity`` are one entity; ``write`` fits its surrogate to each."""
 
     pattern: str
     identity: Callable[[Column], Column]
@@ -134,7 +134,9 @@ KINDS = {
         lambda mention: luhn_remainder(without_separators(mention)) == 0,
     ),
     "national_id": Kind(r"\d{3}-\d\d-\d{4}(?!-\d)", without_separators, _redrawn, poured),
-    "ipv4": Kind(rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", F.lower, _ipv4, cased_like),
+    "ipv4": Kind(
+        rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", F.lower, _ipv4, cased_like
+    ),
     "ipv6": Kind(
         rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}",
         F.lower,

@@ -50,11 +50,13 @@ _SCRIPTS = {
             FEMALE: """Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Claire
                 Claudia Elena Elizabeth Emily Emma Françoise Helen Isabel Isabelle Jane Jennifer
                 Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle
-                Monika Nancy Nathalie Olivia Patricia Petra Sabine Sandra Sarah Sofia Sophie Susan""",
+                Monika Nancy Nathalie Olivia Patricia Petra Sabine Sandra Sarah Sofia Sophie
+                Susan""",
             MALE: """Alexander Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher
-                Daniel David Edward Francisco François George Hans Jacques James Javier Jean John José
-                Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Michel Miguel Nicolas Paul
-                Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang""",
+                Daniel David Edward Francisco François George Hans Jacques James Javier Jean John
+                José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Michel Miguel
+                Nicolas Paul Pedro Peter Philippe Pierre Richard Robert Stefan Steven Thomas William
+                Wolfgang""",
         },
         "ba be bo ca da del fa fer ga har jo ka la lin ma mor na or pa ra ro sa ta tor va wen",
         {FEMALE: "na lia ssa", MALE: "n rd mir"},
@@ -98,7 +100,8 @@ def name_words(people: Column) -> Column:
 
 def given_names_of(people: Column, gender: str) -> Column:
     """The people's given names of one gender, known from the lists or else from their title."""
-    own, other = (word_array(_given_names(g)) for g in (gender, MALE if gender == FEMALE else FEMALE))
+    own = word_array(_given_names(gender))
+    other = word_array(_given_names(MALE if gender == FEMALE else FEMALE))
     first_of_two = rf"{_titles(gender)}(?:{_titles(None)})?({NAME_WORD}) \p{{Lu}}"
     titled = F.regexp_extract_all(people, F.lit(first_of_two), 1)
     return F.array_union(F.array_intersect(name_words(people), own), F.array_except(titled, other))

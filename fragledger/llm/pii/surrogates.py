@@ -30,9 +30,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     points of the new text from 0. The same ``key`` and corpus give the same result; keep the key,
     and query plans that hold it, secret.
 
-    Texts of any length are searched whole; a null or empty one stays as it is. Every row is returned
-    with its other columns, repeated rows and null ids included. If two entities draw one surrogate,
-    the one that sorts first gets it. An empty table stays empty.
+    Texts of any length are searched whole; a null or empty one stays as it is. Every row is
+    returned with its other columns, repeated rows and null ids included. If two entities draw one
+    surrogate, the one that sorts first gets it. An empty table stays empty.
     """
     kept = columns_except(docs, _ADDED)
     has_finding = text_or_empty().rlike(f"{_OPENS}{_FORMATS}|{PERSON}{_CLOSES}")
@@ -95,17 +95,18 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Let each waiting entity claim a value. Real entities and given surrogates have first claim."""
+    """Let each waiting entity claim a value. Real entities and given surrogates go first."""
     message = F.concat_ws("|", F.lit(attempt), "kind", "identity")
     request = Request(F.col("identity"), F.col("gender"), F.col("seed"), attempt)
     wanted = F.coalesce("surrogate", per_kind(lambda kind: kind.invent(request)))
+    claims = F.posexplode(F.array("identity", wanted)).alias("is_draw", "claim")
     claimants = Window.partitionBy("kind", "claim").orderBy(
         "is_draw", F.isnull("surrogate"), "identity"
     )
     granted = F.when(F.row_number().over(claimants) == 1, F.col("claim"))
     return (
         entities.withColumn("seed", keyed_digest(key.encode(), message))
-        .select(*entities.columns, F.posexplode(F.array("identity", wanted)).alias("is_draw", "claim"))
+        .select(*entities.columns, claims)
         .withColumn("surrogate", granted)
         .where("is_draw = 1")
         .select(*entities.columns)

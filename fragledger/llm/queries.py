@@ -59,7 +59,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(tables.pages(spark, data_dir))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,12 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut every string of ``min_bytes`` that also occurs in a document with a smaller ``doc_id``.
 
-    Returns for each row ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans and the ``kept``
-    bytes, which may end inside a character. Matches are judged on the input and never cross
-    documents. A null text is empty, and texts of any length are searched whole. Rows with equal ids
-    take nothing from each other, a null id is later than all others, and an empty table stays
-    empty. ``block_bytes`` and ``frequent`` (anchor occurrences) tune the work, not the result.
+    Returns for each row ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans and the
+    ``kept`` bytes, which may end inside a character. Matches are judged on the input and never
+    cross documents. A null text is empty, and texts of any length are searched whole. Rows with
+    equal ids take nothing from each other, a null id is later than all others, and an empty table
+    stays empty. ``block_bytes`` and ``frequent`` (anchor occurrences) tune the work, not the
+    result.
     """
     if not _WORD <= min_bytes < 2**15:
         raise ValueError(f"min_bytes must be from {_WORD} to {2**15 - 1}")
@@ -123,7 +124,8 @@ def _send(length: int, frequent: int, block: Block, census: pa.Table) -> pa.Tabl
 
     anchored = _anchored_pieces(data, offsets, length)
     counts, _ = block.read_census(census, anchored.keys)
-    quiet, busy = anchored.only((counts > 1) & (counts <= frequent)), anchored.only(counts > frequent)
+    quiet = anchored.only((counts > 1) & (counts <= frequent))
+    busy = anchored.only(counts > frequent)
     windows = ranges(busy.starts, busy.sizes)
     matched = longest_previous_factors(data, windows, owners(windows), length) == length
     shifts = [*range(0, length - _WORD, _WORD), length - _WORD]
@@ -162,7 +164,9 @@ def _match(length: int, parcels: pa.Table) -> pa.Table:
     data = np.frombuffer(b"".join(map(zstandard.decompress, parcels["text"].to_pylist())), np.uint8)
     places = offsets_of(_widths(parcels, length))
     starts, per_parcel = flat_values(parcels["starts"])
-    sizes, lanes, doc_ids = (flat_values(parcels[name])[0] for name in ("sizes", "lanes", "doc_ids"))
+    sizes, lanes, doc_ids = (
+        flat_values(parcels[name])[0] for name in ("sizes", "lanes", "doc_ids")
+    )
     homes = np.repeat(np.asarray(parcels["sender"]), per_parcel) << 32 | starts
 
     found = [homes[lanes == _ALREADY_MATCHED]]

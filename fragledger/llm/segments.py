@@ -1,8 +1,8 @@
 """Tokenize each distinct word once.
 
 The split pattern of byte-level BPE always starts a match at a space or line feed that precedes a
-word, and at a punctuation mark that follows one. Texts are cut there in bulk. The *segments* between
-the cuts tokenize alone exactly as they do in place, and most of them have been seen before.
+word, and at a punctuation mark that follows one. Texts are cut there in bulk. The *segments*
+between the cuts tokenize alone exactly as they do in place, and most of them have been seen before.
 """
 
 import string

@@ -34,7 +34,8 @@ def odd_rows() -> list[tuple]:
     """The odd texts, a very long one, and rows with null, repeated and extreme ids."""
     long_text = " ".join(words(random.Random(0), 60_000))
     numbered = list(enumerate([*ODD_TEXTS, long_text]))
-    return numbered + [(None, "no id"), (3, "a"), (3, "same id"), (-(2**62), "low"), (2**62, "high")]
+    odd_ids = [(None, "no id"), (3, "a"), (3, "same id"), (-(2**62), "low"), (2**62, "high")]
+    return numbered + odd_ids
 
 
 def frame(spark, rows, partitions: int = 3):

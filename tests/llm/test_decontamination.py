@@ -48,8 +48,8 @@ def test_search_finds_every_occurrence(spark, slop, broadcast_bytes):
     docs = [(n, " ".join(rng.choices("aaabbcde", k=rng.randint(0, 40)))) for n in range(40)]
     phrases = {tuple(rng.choices("aabcdez", k=rng.randint(1, 5))) for _ in range(40)}
     asked = [(list(phrase),) for phrase in phrases] * 2 + [(None,), ([],)]
-    index = build_index(frame(spark, docs))
-    found = search(index, spark.createDataFrame(asked, "phrase ARRAY<STRING>"), slop, broadcast_bytes)
+    table = spark.createDataFrame(asked, "phrase ARRAY<STRING>")
+    found = search(build_index(frame(spark, docs)), table, slop, broadcast_bytes)
     assert bag((m.doc_id, tuple(m.phrase), m.start, m.end) for m in found.collect()) == bag(
         (doc_id, phrase, *span)
         for doc_id, text in docs
@@ -61,7 +61,8 @@ def test_search_finds_every_occurrence(spark, slop, broadcast_bytes):
 def test_odd_documents_and_items(spark):
     items = [(9, "One two, three FOUR five"), (10, "two three four"), (10, "ÉCOLE straße")]
     items += [(None, "word"), (11, None), (12, "..."), (13, "école"), (14, "same"), (14, "same")]
-    docs = odd_rows() + [(50, "ONE-two_three"), (None, "x two three four five five"), (51, "one two")]
+    docs = odd_rows() + [(50, "ONE-two_three"), (None, "x two three four five five")]
+    docs += [(51, "one two")]
     benchmark = spark.createDataFrame(items, "item_id LONG, text STRING")
     clashing = with_clashes(frame(spark, docs), "doc", "spans", "n_words", "column0", "_key")
     rows = find_contamination(clashing, with_clashes(benchmark, "phrase"), window=3).collect()

@@ -10,7 +10,7 @@ from fragledger.llm import queries
 from fragledger.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import bag, sample_rows, with_clashes
 
-LONG = "The council met on Monday to discuss the new bridge, and agreed on nothing at all. " * 2 + "End."
+LONG = "The council met on Monday to discuss the bridge, and agreed on nothing. " * 2 + "End."
 MENU = "<div><ul>" + "<li><a href='/x'>A section of this site</a>" * 12 + "</ul></div>"
 
 

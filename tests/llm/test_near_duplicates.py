@@ -107,7 +107,8 @@ def test_the_join_loses_no_link(spark):
 
 
 def test_one_row_of_each_group_stays_despite_odd_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (None, "c"), (2, "d"), (3, None), (4, "")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (None, "c")]
+    rows += [(2, "d"), (3, None), (4, "")]
     kept = drop_near_duplicates(with_clashes(frame(spark, rows), "key", "row"))
     expected = [(1, "a b"), (None, "c"), (2, "d"), (3, None), (4, "")]
     assert bag(kept.collect()) == bag((*row, "extra", "extra", "extra") for row in expected)

@@ -50,7 +50,9 @@ def patchwork():
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=70))
 def test_previous_smaller_finds_the_nearest(values):
-    nearest = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+    nearest = [
+        max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)
+    ]
     assert previous_smaller(np.array(values, np.int64)).tolist() == nearest
 
 
