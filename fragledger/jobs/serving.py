@@ -52,7 +52,9 @@ def migrate_events(store: Store, at: datetime) -> bool:
     return True
 
 
-def insert_events(transaction: Transaction, kills: DataFrame, reach: Reach | None = None) -> Written:
+def insert_events(
+    transaction: Transaction, kills: DataFrame, reach: Reach | None = None
+) -> Written:
     """Store the first arrival of each event key that is not stored yet. Nothing is ever updated.
 
     The check costs what the kills touch, not what was ever stored: segments and files of other

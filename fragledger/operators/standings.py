@@ -17,7 +17,8 @@ def daily_standings(events: DataFrame) -> DataFrame:
     """For each UTC day with an event, every clan that has a member, with its totals and ``place``.
 
     Players count, with their whole record, for the clan they were last seen in. Only the days on
-    which they play are visited; idle days are filled in per clan. Events without a time are left out.
+    which they play are visited; idle days are filled in per clan. Events without a time are left
+    out.
     """
     changes, measured = materialize_measured(_daily_changes(events), last_day=F.max("day"))
     by_clan = Window.partitionBy("clan").orderBy("day")
@@ -34,7 +35,7 @@ def daily_standings(events: DataFrame) -> DataFrame:
 
 
 def _daily_changes(events: DataFrame) -> DataFrame:
-    """Each active player takes their old record out of one clan and brings the new one to another."""
+    """Active players take their old record out of one clan and bring the new one to the next."""
     last_clan = F.max_by("clan", F.struct(*ID_ORDER, "role")).alias("clan")
     played = (
         outcomes(with_known_time(events))

@@ -172,7 +172,8 @@ class Transaction(Snapshot):
         observation, measures = Observation(), [F.count("*").alias("rows")]
         if table.sort_by:
             rows = rows.repartitionByRange(*table.sort_by).sortWithinPartitions(*table.sort_by)
-            measures += [F.min(table.sort_by[0]).alias("low"), F.max(table.sort_by[0]).alias("high")]
+            leading = table.sort_by[0]
+            measures += [F.min(leading).alias("low"), F.max(leading).alias("high")]
         rows.observe(observation, *measures).write.parquet(self._files.path(folder))
         return {"folder": folder} | observation.get
 

@@ -124,7 +124,7 @@ class PlaySessions(LiveView):
         transaction.write(self.table, grown.unionByName(markers, allowMissingColumns=True))
 
     def _near(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
-        """The players' stored spells that come within a pause of the periods that a batch touches."""
+        """The players' stored spells within a pause of the periods that a batch touches."""
         (periods,) = changes.agg(F.collect_set(id_period())).first()
         touches = (
             (F.col("last_ms") >= message_ms(F.lit(first_id)) - self.pause_ms)

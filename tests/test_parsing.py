@@ -177,7 +177,8 @@ def test_the_grammar_captures_what_the_plain_lazy_pattern_does(spark, grammar):
         lines.append("".join(line))
 
     kills = messages.extract_kills(frame(spark, enumerate(lines), TEXTS), grammar)
-    expected = {n: match.groups("00:00") for n, match in enumerate(map(plain.search, lines)) if match}
+    matches = enumerate(map(plain.search, lines))
+    expected = {n: match.groups("00:00") for n, match in matches if match}
     assert 1000 < len(expected) < 19_000 and by_key(kills.select(*KILL_COLUMNS)) == expected
 
 

@@ -90,16 +90,18 @@ def test_a_retraction_is_atomic_and_repeating_it_changes_nothing(spark, store):
         serving.retract_deleted(CrashingStore(spark, store.files.root, fail_at=STATS), channel)
     assert store.read(EVENTS).count() == 8
 
-    assert by_key(serving.retract_deleted(store, channel)) == {"a": (2, 0), "b": (0, 1), "c": (0, 1)}
+    retracted = serving.retract_deleted(store, channel)
+    assert by_key(retracted) == {"a": (2, 0), "b": (0, 1), "c": (0, 1)}
     assert set(by_key(store.read(EVENTS).select("record_offset"))) == {0, 1, 3, 5, 6, 7}
     assert by_key(store.read(STATS))["a"] == ("a", 6, 0, 6.0, 6, 0, 6, 0)
     version = store.snapshot().version
     assert serving.retract_deleted(store, channel).isEmpty() and store.snapshot().version == version
 
 
-def test_the_archive_keeps_records_untouched_and_stands_in_for_the_topic(spark, store, topic, tmp_path):
+def test_the_archive_keeps_raw_records_and_stands_in_for_the_topic(spark, store, topic, tmp_path):
     # Made-up payloads, two of them damaged on purpose.
-    payloads = [envelope(1, post("A/Ana", "B/Bo")), None, b"", b"\xff", envelope(2, post("C/Cy", "B/Bo"))]
+    payloads = [envelope(1, post("A/Ana", "B/Bo")), None, b"", b"\xff"]
+    payloads += [envelope(2, post("C/Cy", "B/Bo"))]
     rows = [(n, MONDAY + timedelta(hours=8 * n), payload) for n, payload in enumerate(payloads)]
     archive = TopicArchive(spark, f"{tmp_path}/archive")
     for part in (rows[:2], [], rows[2:]):
@@ -124,7 +126,7 @@ class FlakyDatabase(Database):
         super()._execute_together(statements)
 
 
-def test_a_database_gets_each_kill_once_despite_failures_and_repeats(spark, topic, jdbc_url, tmp_path):
+def test_a_database_gets_each_kill_once_despite_a_failure(spark, topic, jdbc_url, tmp_path):
     database, long_nick = FlakyDatabase(spark, jdbc_url), "n" * 40_000
     kills = [post(f"A/{nick}", "B/Bo") for nick in ("Ana", "Ana ", "ana", long_nick)]
     topic.append(records(spark, [envelope(1, *kills)]))
