@@ -1,7 +1,7 @@
 """Strip a page's markup down to lines of text, in linear time and whatever its faults.
 
 Each block of text becomes one line, since served pages often have no line breaks of their own.
-Layout elements and stripped page furniture leave blank lines, which keeps distant texts apart.
+Each edge of a layout box leaves a blank line, or two if the box holds blocks and not just text.
 """
 
 import html
@@ -16,12 +16,13 @@ _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption".split())
 _ITEMS = frozenset(
-    "ul ol li dl dt dd tr td th thead tbody tfoot hr address details summary".split()
+    "ul ol li dl dt dd tr td th thead tbody tfoot hr address details summary figure".split()
 )
-_LAYOUT = frozenset("html body main article section div table figure center hgroup".split())
+_LAYOUT = frozenset("html body main article section div table center hgroup".split())
 _FURNITURE = frozenset("nav header footer aside form fieldset menu dialog".split())
 _UNSEEN = frozenset("template svg canvas object video audio button select label".split())
-_BLOCKS = _PROSE | _ITEMS | _LAYOUT | _FURNITURE
+_BOXES = _LAYOUT | _FURNITURE
+_BLOCKS = _PROSE | _ITEMS | _BOXES
 # Open elements that the start of an item ends.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}} | {
     cell: {"td", "th"} for cell in ("td", "th")
@@ -111,7 +112,9 @@ class _Reader:
             self.close("p")
             while self._stack[-1].name in _SIBLINGS.get(name, ()):
                 self.close(self._stack[-1].name)
-            self.end_line(name)
+            self.end_line()
+            if name in _BOXES or self.lines and not self.lines[-1].text:
+                self._add_blanks(1)
         elif name == "a":
             self.close("a")
         if name in _EMPTY or name not in _BLOCKS and name != "a" and attributes.endswith("/"):
@@ -127,18 +130,21 @@ class _Reader:
     def close(self, name: str) -> None:
         depth = self._depths[name]
         while depth and self._depths[name] == depth:
-            if self._stack[-1].name in _BLOCKS:
-                self.end_line(self._stack[-1].name)
+            if (closing := self._stack[-1].name) in _BLOCKS:
+                had_text = self.end_line()
+                if closing in _BOXES:
+                    self._add_blanks(1 if had_text else 2)
             self._depths[self._stack.pop().name] -= 1
 
-    def end_line(self, at_element: str = "") -> None:
-        standing = self._stack[-1].standing
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, self._linked, standing))
-            self._parts, self._linked = [], 0
-        if at_element in _LAYOUT or at_element in _FURNITURE:
-            self.lines.append(Line("", 0, standing))
+    def end_line(self) -> bool:
+        """Make a line of the text gathered so far, and tell whether there was any."""
+        if text := " ".join("".join(self._parts).split()):
+            self.lines.append(Line(text, self._linked, self._stack[-1].standing))
+        self._parts, self._linked = [], 0
+        return bool(text)
+
+    def _add_blanks(self, count: int) -> None:
+        self.lines += [Line("", 0, 0)] * count
 
     def _break_line(self) -> None:
         """One line break is white space; two in a row end the block."""
