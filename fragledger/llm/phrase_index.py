@@ -18,6 +18,7 @@ from fragledger.workspace import discard, materialize
 # A word is a run of anything but ASCII signs, controls and white space.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _LISTS_INTERSECTED = 2
+_WORD_OVERHEAD_BYTES = 16
 
 
 def words() -> Column:
@@ -39,11 +40,6 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
 
 
-def array_bytes(strings: Column) -> Column:
-    """The memory that an array of strings takes, with each one's offset and padding."""
-    return F.octet_length(F.array_join(strings, "")) + 16 * F.size(strings).cast("long")
-
-
 class PhraseIndex(NamedTuple):
     """``postings`` has ``term``, ``doc`` and ``position``; ``docs`` has the texts behind them."""
 
@@ -79,17 +75,18 @@ def search(
     """
     distinct = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
     numbered = distinct.withColumn("phrase_no", F.monotonically_increasing_id())
-    asked = Lookup(numbered, array_bytes(F.col("phrase")), broadcast_bytes)
+    size = F.octet_length(F.array_join("phrase", "")) + _WORD_OVERHEAD_BYTES * F.size("phrase")
+    asked = Lookup(numbered, size, broadcast_bytes)
     rarest = _rarest_terms(index.postings, asked.table)
     probes = Lookup(rarest, F.octet_length("term"), broadcast_bytes)
-    per_document = (
+    # Candidates grow with the corpus, so they always meet the texts in a shuffle.
+    candidates = (
         _intersect(index.postings, probes.side, slop)
         .join(asked.side, "phrase_no")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("phrase", "start")).alias("candidates"))
     )
-    candidates = Lookup(per_document, array_bytes(F.flatten("candidates.phrase")), broadcast_bytes)
-    texts = index.docs.join(candidates.side, "doc").dropDuplicates(["doc", "doc_id"])
+    texts = index.docs.join(candidates, "doc").dropDuplicates(["doc", "doc_id"])
     checked = F.transform(
         "candidates", lambda found: found.withField("end", _end(found.phrase, found.start, slop))
     )
@@ -98,7 +95,7 @@ def search(
             "doc_id", "doc", F.inline(F.filter(checked, lambda found: found.end.isNotNull()))
         )
     )
-    discard(asked.table, probes.table, candidates.table)
+    discard(asked.table, probes.table)
     return matches
 
 
