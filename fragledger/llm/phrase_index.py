@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragledger.llm.frames import BROADCAST_BYTES, Lookup, text_or_empty, with_fields
+from fragledger.operators.joins import look_up
 from fragledger.workspace import discard, materialize
 
-# A word is a run of anything but ASCII signs, controls and white space.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII signs, controls and white space. Java looks single
+# characters up in a table, but would test ranges one after another.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _LISTS_INTERSECTED = 2
 _WORD_OVERHEAD_BYTES = 16
 
@@ -108,11 +110,11 @@ def _rarest_terms(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     rarest_first = Window.partitionBy("phrase_no").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        terms.join(postings.groupBy("term").count(), "term", "left")
+        look_up(terms, postings.groupBy("term").count(), ["term"], "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .withColumn("fewest", F.first("count").over(rarest_first))
         .where("rank <= lists AND fewest > 0")
-        .select("term", "phrase_no", "offset", "lists")
+        .select("term", "phrase_no", "offset", "lists", F.expr("shiftleft(1, rank) AS list_bit"))
     )
 
 
@@ -126,7 +128,7 @@ def _intersect(postings: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
         .join(probes, "term")
         .withColumn("start", F.explode(F.sequence(earliest, latest)))
         .groupBy("doc", "phrase_no", "start", "lists")
-        .agg(F.count_distinct("offset").alias("agreeing"))
+        .agg(F.bit_count(F.bit_or("list_bit")).alias("agreeing"))
         .where("agreeing = lists AND start >= 0")
     )
 
