@@ -20,7 +20,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those in which no labelled language has the majority."""
+    """Drop null and letterless texts, and those in which no labelled language has the majority.
+
+    The model learns from the documents' own ``lang``, so without any label nothing is kept.
+    """
     judged = identify_language(_wrapped(docs), fit_language_model(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unwrapped(judged.where(accepted), docs)
