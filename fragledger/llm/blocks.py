@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.llm.arrays import flat_values, lists, owners_of, run_starts
-from fragledger.llm.frames import ship_package, shuffle_partitions, text_or_empty
+from fragledger.llm.frames import shuffle_partitions, text_or_empty
+from fragledger.llm.workers import ship_package
 
 BLOCK_BYTES = 4 * 2**20
 PARCEL_HEAD = "block LONG, sender LONG"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from fragledger.llm.arrays import binaries, flat_bytes, flat_values, lists, offsets_of
-from fragledger.llm.frames import text_or_empty, with_computed
+from fragledger.llm.frames import text_or_empty
 from fragledger.llm.prefix_bpe import PrefixEncoder
 from fragledger.llm.segments import (
     CHUNK_BYTES,
@@ -26,6 +26,7 @@ from fragledger.llm.segments import (
     segment,
 )
 from fragledger.llm.vocabularies import load_ranks
+from fragledger.llm.workers import with_computed
 
 # This engine has the same Unicode tables as tiktoken; the regex module knows newer letters.
 _SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.llm.frames import ship_package
+from fragledger.llm.workers import ship_package
 from fragledger.operators.joins import look_up
 from fragledger.workspace import discard, materialize, materialize_measured
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.llm.arrays import code_points
-from fragledger.llm.frames import text_or_empty, with_computed
+from fragledger.llm.frames import text_or_empty
+from fragledger.llm.workers import with_computed
 
 # The three largest 32-bit primes, and an arbitrary base for each.
 _PRIMES = np.array([[4294967291], [4294967279], [4294967231]], np.uint64)

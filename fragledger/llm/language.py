@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.llm.arrays import chunks, code_points, lists, offsets_of, run_starts
-from fragledger.llm.frames import text_or_empty, with_computed
+from fragledger.llm.frames import text_or_empty
+from fragledger.llm.workers import with_computed
 from fragledger.workspace import discard, materialize
 
 UNDETERMINED = "und"

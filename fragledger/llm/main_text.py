@@ -11,8 +11,9 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fragledger.llm.frames import text_or_empty, with_computed
+from fragledger.llm.frames import text_or_empty
 from fragledger.llm.markup import Line, page_lines
+from fragledger.llm.workers import with_computed
 
 _CHUNK_BYTES = 4 * 2**20
 

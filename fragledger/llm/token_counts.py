@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fragledger.llm.arrays import flat_bytes, offsets_of
-from fragledger.llm.frames import text_or_empty, with_computed
+from fragledger.llm.frames import text_or_empty
 from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, segment
 from fragledger.llm.vocabularies import load_tokenizer, splits_at_segments
+from fragledger.llm.workers import with_computed
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

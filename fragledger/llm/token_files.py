@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fragledger.llm.arrays import chunks, lists, offsets_of
-from fragledger.llm.frames import ship_package, shuffle_partitions, text_or_empty
+from fragledger.llm.frames import shuffle_partitions, text_or_empty
 from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, pack_ids, segment
 from fragledger.llm.vocabularies import load_tokenizer, splits_at_segments
+from fragledger.llm.workers import ship_package
 from fragledger.operators.ordering import earlier
 
 _MANIFEST = "manifest"
