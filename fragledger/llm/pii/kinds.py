@@ -16,7 +16,7 @@ from fragledger.llm.pii.characters import (
     redrawn,
     without_separators,
 )
-from fragledger.llm.pii.names import NAME_WORD, invented_name
+from fragledger.llm.pii.names import invented_name
 
 
 class Request(NamedTuple):
@@ -149,7 +149,7 @@ KINDS = {
         _redrawn,
         poured,
     ),
-    NAME: Kind(NAME_WORD, F.lower, lambda request: invented_name(*request), cased_like),
+    NAME: Kind(r"\p{Lu}[\p{L}'’-]+", F.lower, lambda request: invented_name(*request), cased_like),
 }
 
 

@@ -73,7 +73,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     """Cut texts into numbered parts: the ``gap`` before a ``mention``, and after the last one."""
     people = F.array_join(F.regexp_extract_all("text", F.lit(_OPENS + PERSON + _CLOSES), 0), "\n")
     names = F.array_join(F.sort_array(name_words(F.col("people")), asc=False), "|")
-    own_names = F.when(F.col("people") != "", F.format_string(r"|(?=\p{Lu})(?:%s)", names))
+    either_case = F.format_string(r"|(?=\p{Lu})(?:%s|%s)", names, F.upper(names))
+    own_names = F.when(names != "", either_case)
     per_text = {"pattern": F.concat_ws("", F.lit(_OPENS + _FORMATS), own_names, F.lit(_CLOSES))} | {
         gender: given_names_of(F.col("people"), gender) for gender in (FEMALE, MALE)
     }
