@@ -70,7 +70,8 @@ def apply_edits(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     ``docs`` come from :func:`with_prefix_tables` or from an earlier edit. ``text``, ``last_tokens``
     and ``ids`` are renewed, computing new table entries only for the words around the edit. A null
-    position is the end of the text, so two nulls append; a null replacement deletes.
+    position is the end of the text, so two nulls append; a null replacement deletes, and null
+    ``last_tokens`` are computed first.
     """
     codec = _broadcast_codec(docs, ranks_path)
     end = F.length(text_or_empty())
@@ -123,9 +124,10 @@ class Codec:
         return lists(*segments.concatenate(pack_ids(tables, offsets)))
 
     def edit(
-        self, text: str, table: list[int], start: int, stop: int, replacement: str
+        self, text: str, table: list[int] | None, start: int, stop: int, replacement: str
     ) -> tuple[str, list[int], list[int]]:
         """The edited text, its prefix tables and its ids."""
+        table = table or self._encoder.tables(_pre_tokens(text)).tolist()
         head, tail = text[:start].encode(), text[stop:].encode()
         # Cuts inside the untouched parts separate pre-tokens both before and after the edit.
         left = _cuts(head)[-2] if head else 0

@@ -11,7 +11,6 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fragledger.llm import bpe, queries
@@ -126,8 +125,9 @@ def test_ranks_that_are_no_merge_order_are_refused():
 def test_an_edit_equals_encoding_anew(codec, by_ranks, head, removed, tail, replacement):
     old, new = head + removed + tail, head + replacement + tail
     old_table, new_table = codec.prefix_tables(pa.array([old, new])).to_pylist()
-    edited = codec.edit(old, old_table, len(head), len(head + removed), replacement)
-    assert edited == (new, new_table, by_ranks(new))
+    for table in (old_table, None):
+        edited = codec.edit(old, table, len(head), len(head + removed), replacement)
+        assert edited == (new, new_table, by_ranks(new))
 
 
 def test_tables_take_edits_and_appends(spark, by_ranks):
