@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 is written as Parquet, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from fragledger.llm.near_duplicates import drop_near_duplicates
 from fragledger.llm.pii.surrogates import replace_personal_data
 from fragledger.llm.queries import RANKS_FILE, surrogate_key
 from fragledger.llm.vocabularies import vocabulary_path
-from fragledger.workspace import discard, materialize
+from fragledger.session import build_session
+from fragledger.workspace import discard, materialize, temporary_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -76,6 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and leave nothing behind but its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents and benchmark")
+    parser.add_argument("target", help="new folder for the encoded documents")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with temporary_tables(spark):
+        run(spark, args.data).write.parquet(args.target)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Rename the columns that no stage reads, so that an operator's results cannot replace them."""
     read = ("doc_id", "text", "n_chars")
@@ -84,3 +97,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*_wrapped(docs).columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
