@@ -5,7 +5,6 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from fragledger.jobs import serving
 from fragledger.jobs.drills import CrashingStore, DrillCrash
