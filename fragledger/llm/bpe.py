@@ -22,6 +22,7 @@ from fragledger.llm.segments import (
     SPLIT_PATTERN,
     SegmentCache,
     cut_points,
+    is_one_word,
     pack_ids,
     segment,
 )
@@ -154,8 +155,8 @@ def _broadcast_codec(df: DataFrame, ranks_path: str) -> Broadcast:
 
 
 def _pre_tokens(text: str) -> list[bytes]:
-    """The matches of the split pattern. Most segments are one word, and so one match."""
-    if text.removeprefix(" ").isalpha():
+    """The matches of the split pattern."""
+    if is_one_word(text):
         return [text.encode()]
     return [match.encode() for match, _ in _SPLITTER.pre_tokenize_str(text)]
 

@@ -16,7 +16,7 @@ from fragledger.llm.arrays import binaries, flat_bytes
 
 # Contractions, then letters, digits or other signs with an optional space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 6 * 2**20
 
 _CACHED_CHARACTERS = 12_000_000
 _ENTRY_CHARACTERS = 10
@@ -33,7 +33,6 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _OPENS_WORD = _byte_set(_ALPHANUMERIC + bytes(range(0xC2, 0xF5)).translate(None, _SPACE_LEADS))
 _CLOSES_WORD = _byte_set(_ALPHANUMERIC)
-_SPACES = _byte_set(b" \n")
 _MARKS = _byte_set(b".,;:!?\"'()*#$%&/-")
 
 
@@ -50,6 +49,11 @@ class Segments(NamedTuple):
         return data.view(np.int32), starts[self.offsets] // 4
 
 
+def is_one_word(text: str) -> bool:
+    """Whether a segment is only letters after an optional space, and so a single pre-token."""
+    return text.removeprefix(" ").isalpha()
+
+
 def pack_ids(ids: Sequence[int], offsets: np.ndarray) -> list[bytes]:
     """The ids between each two offsets as 32-bit integers."""
     data, cuts = np.asarray(ids, np.int32).tobytes(), (4 * offsets).tolist()
@@ -64,9 +68,11 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return np.frombuffer(raw.translate(members), bool)
 
     cuts = np.zeros(len(raw) + 1, bool)
-    cuts[:-2] = among(_SPACES)[:-1] & among(_OPENS_WORD)[1:]
+    word_follows = among(_OPENS_WORD)[1:]
+    own_line = (data[:-1] == ord("\n")) & word_follows
+    cuts[:-2] = (data[:-1] == ord(" ")) & word_follows | own_line
     cuts[offsets[1:] - 1] = False
-    cuts[1:-1] |= among(_CLOSES_WORD)[:-1] & among(_MARKS)[1:]
+    cuts[1:-1] |= among(_CLOSES_WORD)[:-1] & among(_MARKS)[1:] | own_line
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 

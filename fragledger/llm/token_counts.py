@@ -5,8 +5,6 @@ every vocabulary string is encoded once before the job starts. Pre-tokens among
 whole count as one; only the others go through the merges.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +13,7 @@ from tokenizers import Tokenizer
 from fragledger.llm.arrays import flat_bytes, offsets_of
 from fragledger.llm.frames import text_or_empty
 from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, segment
-from fragledger.llm.vocabularies import load_tokenizer, splits_at_segments
+from fragledger.llm.vocabularies import PreTokenizer, load_tokenizer
 from fragledger.llm.workers import with_computed
 
 
@@ -47,28 +45,23 @@ class TokenCounter:
     """Counts the tokens in batches of texts."""
 
     def __init__(self, tokenizer: Tokenizer):
-        added = tokenizer.get_added_tokens_decoder().values()
         self._tokenizer = tokenizer
         self._whole = whole_tokens(tokenizer)
-        self._cut = splits_at_segments(tokenizer)
-        self._added = re.compile("|".join(re.escape(token.content) for token in added) or "(?!)")
+        self._splitter = PreTokenizer(tokenizer)
         self._cache: SegmentCache[int] = SegmentCache()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        segments = segment(texts, self._cut)
+        segments = segment(texts, self._splitter.cut)
         counts = np.array(self._cache.look_up(segments.distinct, self._count_each), np.int64)
         return np.diff(offsets_of(counts[segments.index])[segments.offsets])
 
     def _count_each(self, segments: list[str]) -> list[int]:
-        tokenizer, whole, holds_added = self._tokenizer, self._whole, self._added.search
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        split, whole, merge = self._splitter.split, self._whole, self._tokenizer.model.tokenize
 
         def count(text: str) -> int:
-            normal = normalize(text)
-            if holds_added(text) or holds_added(normal):
-                return len(tokenizer.encode(text, add_special_tokens=False))
-            return sum([1 if piece in whole else len(merge(piece)) for piece, _ in split(normal)])
+            if (pieces := split(text)) is None:
+                return len(self._tokenizer.encode(text, add_special_tokens=False))
+            return sum([1 if piece in whole else len(merge(piece)) for piece in pieces])
 
         return list(map(count, segments))

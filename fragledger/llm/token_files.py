@@ -9,6 +9,7 @@ the attempts that Spark committed, so a lost executor leaves at most a file that
 """
 
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -24,13 +25,12 @@ from tokenizers import Tokenizer
 
 from fragledger.llm.arrays import chunks, lists, offsets_of
 from fragledger.llm.frames import shuffle_partitions, text_or_empty
-from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, pack_ids, segment
-from fragledger.llm.vocabularies import load_tokenizer, splits_at_segments
+from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, segment
+from fragledger.llm.vocabularies import PreTokenizer, load_tokenizer
 from fragledger.llm.workers import ship_package
 from fragledger.operators.ordering import earlier
 
 _MANIFEST = "manifest"
-_SEGMENTS_PER_CALL = 512
 
 
 def write_token_files(
@@ -199,21 +199,22 @@ class _Encoder:
     """Encodes batches of texts with the ``tokenizers`` library, each distinct segment once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._cut = tokenizer, splits_at_segments(tokenizer)
+        self._tokenizer, self._splitter = tokenizer, PreTokenizer(tokenizer)
         self._cache: SegmentCache[bytes] = SegmentCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        segments = segment(texts, self._cut)
+        segments = segment(texts, self._splitter.cut)
         return segments.concatenate(self._cache.look_up(segments.distinct, self._pack_ids))
 
     def _pack_ids(self, segments: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            words = segments[start : start + _SEGMENTS_PER_CALL]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            packed += pack_ids(encoding.ids, offsets)
-        return packed
+        split, merge = self._splitter.split, self._tokenizer.model.tokenize
+
+        def ids_of(text: str) -> list[int]:
+            if (pieces := split(text)) is None:
+                return self._tokenizer.encode(text, add_special_tokens=False).ids
+            return [token.id for piece in pieces for token in merge(piece)]
+
+        return [array("i", ids_of(text)).tobytes() for text in segments]
 
 
 def _write_shard(folder: str, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:

@@ -2,12 +2,15 @@
 
 import base64
 import os
+import re
+from codecs import charmap_decode
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from fragledger.llm.segments import segment
+from fragledger.llm.segments import is_one_word, segment
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,7 +32,38 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def splits_at_segments(tokenizer: Tokenizer) -> bool:
+class PreTokenizer:
+    """Takes texts to the pre-tokens that a tokenizer's model merges.
+
+    ``cut`` tells whether texts may be cut into segments first.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.cut = _splits_at_segments(tokenizer)
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._added = re.compile("|".join(re.escape(token.content) for token in added) or "(?!)")
+        self._byte_letters = _byte_letters()
+
+    def split(self, text: str) -> list[str] | None:
+        """The pre-tokens, or None if a special token calls for the whole tokenizer."""
+        normal = self._normalizer.normalize_str(text) if self._normalizer else text
+        if self._added.search(text) or normal is not text and self._added.search(normal):
+            return None
+        if self.cut and is_one_word(text):
+            return [charmap_decode(text.encode(), "strict", self._byte_letters)[0]]
+        if self._splitter is None:
+            return [normal]
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
+
+
+def _byte_letters() -> str:
+    """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
+    spare = map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
+
+
+def _splits_at_segments(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is sure to treat a text's segments as it treats the whole text."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     in_context = [before + token.content for token in added for before in ("a", "  ")]
