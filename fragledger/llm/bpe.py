@@ -18,7 +18,6 @@ from fragledger.llm.arrays import binaries, flat_bytes, flat_values, lists, offs
 from fragledger.llm.frames import text_or_empty
 from fragledger.llm.prefix_bpe import PrefixEncoder
 from fragledger.llm.segments import (
-    CHUNK_BYTES,
     SPLIT_PATTERN,
     SegmentCache,
     cut_points,
@@ -29,6 +28,7 @@ from fragledger.llm.segments import (
 from fragledger.llm.vocabularies import load_ranks
 from fragledger.llm.workers import with_computed
 
+_CHUNK_BYTES = 3 * 2**20
 # This engine has the same Unicode tables as tiktoken; the regex module knows newer letters.
 _SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFr
         return [ids, codec.value.decode(ids)] if round_trip else [ids]
 
     schema = "ids ARRAY<INT>, decoded BINARY" if round_trip else "ids ARRAY<INT>"
-    return with_computed(docs, text_or_empty(), compute, schema, CHUNK_BYTES)
+    return with_computed(docs, text_or_empty(), compute, schema, _CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -50,7 +50,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     codec = _broadcast_codec(encoded, ranks_path)
     ids = F.coalesce(F.col("ids"), F.array()).cast("ARRAY<LONG>")
     return with_computed(
-        encoded, ids, lambda chunk: [codec.value.decode(chunk)], "decoded BINARY", CHUNK_BYTES
+        encoded, ids, lambda chunk: [codec.value.decode(chunk)], "decoded BINARY", _CHUNK_BYTES
     )
 
 
@@ -62,7 +62,7 @@ def with_prefix_tables(docs: DataFrame, ranks_path: str) -> DataFrame:
         text_or_empty(),
         lambda texts: [codec.value.prefix_tables(texts)],
         "last_tokens ARRAY<INT>",
-        CHUNK_BYTES,
+        _CHUNK_BYTES,
     )
 
 
@@ -89,7 +89,7 @@ def apply_edits(docs: DataFrame, ranks_path: str) -> DataFrame:
         edits,
         lambda chunk: list(zip(*(codec.value.edit(**edit) for edit in chunk.to_pylist()))),
         "text STRING, last_tokens ARRAY<INT>, ids ARRAY<INT>",
-        CHUNK_BYTES,
+        _CHUNK_BYTES,
     )
 
 
