@@ -17,6 +17,10 @@ class Files:
         """The full path, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The folder as Spark resolves it, with scheme and host, for readers other than Spark."""
+        return self._fs.makeQualified(self._path_class(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._locate(name))
