@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fragledger.files import Files
 from fragledger.llm.arrays import chunks, lists, offsets_of
 from fragledger.llm.frames import shuffle_partitions, text_or_empty
 from fragledger.llm.segments import CHUNK_BYTES, SegmentCache, segment
@@ -31,6 +32,8 @@ from fragledger.llm.workers import ship_package
 from fragledger.operators.ordering import earlier
 
 _MANIFEST = "manifest"
+# Hadoop's names for file systems that pyarrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_token_files(
@@ -53,6 +56,8 @@ def write_token_files(
     encoder = spark.sparkContext.broadcast(_Encoder(tokenizer))
     id_type = np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32
     layout = _Layout(sequence_length, batch_sequences)
+    # Spark looks for a bare path on the cluster's file system, pyarrow on each machine's own disk.
+    uri = Files(spark, folder).uri()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[_Documents]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, CHUNK_BYTES)):
@@ -62,7 +67,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            yield _write_shard(folder, layout.pack(encoded(chain([first], batches))))
+            yield _write_shard(uri, layout.pack(encoded(chain([first], batches))))
 
     shards = (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -85,11 +90,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     the end id included, as little-endian unsigned 32-bit integers.
     """
     ship_package(spark)
+    uri = Files(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             position = shard["first_token"]
-            with _open(folder, shard["file"]) as source:
+            with _open(uri, shard["file"]) as source:
                 for documents in _whole_documents(pa.ipc.open_file(source)):
                     yield documents.as_rows(position)
                     position += len(documents.ids)
@@ -251,7 +257,8 @@ def _whole_documents(reader: pa.ipc.RecordBatchFileReader) -> Iterator[_Document
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    system, root = fs.FileSystem.from_uri(folder)
+    scheme, colon, rest = folder.partition(":")
+    system, root = fs.FileSystem.from_uri(_SCHEMES.get(scheme, scheme) + colon + rest)
     return (fs.LocalFileSystem(use_mmap=True) if system.type_name == "local" else system), root
 
 

@@ -168,6 +168,13 @@ def test_token_files_hold_odd_rows_in_order_and_give_random_access(spark, tokeni
     assert len(shards) > 1 and sum(map(len, as_streams)) == len(sequences)
 
 
+def test_shards_go_where_spark_puts_the_manifest(spark, tokenize, tmp_path):
+    folder = tmp_path / "données 100% #1"
+    write_token_files(frame(spark, [(1, "a b")], 1), f"file:{folder}", TOKENIZER, end_id=2)
+    assert (folder / "manifest").is_dir() and len(list(folder.glob("*.arrow"))) == 1
+    assert read_token_files(spark, f"file:{folder}").first().n_tokens == len(tokenize("a b")) + 1
+
+
 def test_reports_match_the_libraries_on_the_sample(spark, small_dir, tokenize, by_ranks):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
