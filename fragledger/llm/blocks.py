@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.llm.arrays import flat_values, lists, owners_of, run_starts
-from fragledger.llm.frames import shuffle_partitions, text_or_empty
+from fragledger.llm.floods import collapse_floods, in_shares
+from fragledger.llm.frames import shuffle_partitions
 from fragledger.llm.workers import ship_package
 
 BLOCK_BYTES = 4 * 2**20
 PARCEL_HEAD = "block LONG, sender LONG"
 
-_ROW_OVERHEAD_BYTES = 128
+_SHARES_PER_BLOCK = 8
 
 
 class Block(NamedTuple):
@@ -50,15 +51,21 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """The ``doc_id``, ``text`` and ``text_hash`` of all documents, dealt into blocks by hash."""
+    """The ``doc_id``, ``text`` and ``text_hash`` of all documents, dealt into blocks by hash.
+
+    A flood of equal rows is dealt out in shares, which turn into rows again only in their blocks.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         ship_package(docs.sparkSession)
-        rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        share_bytes = -(-block_bytes // _SHARES_PER_BLOCK)
+        counted, size = collapse_floods(docs, share_bytes)
         self._count = max(shuffle_partitions(docs.sparkSession), -(-size // block_bytes))
-        self._rows = rows.withColumn("text_hash", F.xxhash64("text")).withColumn(
-            "block", F.pmod(F.xxhash64("doc_id", "text_hash"), self._count)
+        self._rows = (
+            in_shares(counted, share_bytes)
+            .withColumns({"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")})
+            .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash", "share"), self._count))
+            .drop("doc", "share")
         )
 
     def deliver(
@@ -112,8 +119,9 @@ def make_parcels(addresses: np.ndarray, sender: int, **values: np.ndarray) -> pa
 
 
 def _block(key: tuple, count: int, docs: pa.Table) -> Block:
-    order = [("doc_id", "ascending"), ("text_hash", "ascending")]
-    return Block(key[0].as_py(), count, docs.sort_by(order))
+    order = np.asarray(pc.sort_indices(docs, [("doc_id", "ascending"), ("text_hash", "ascending")]))
+    rows = np.repeat(order, np.asarray(docs["copies"])[order])
+    return Block(key[0].as_py(), count, docs.drop_columns("copies").take(rows))
 
 
 def _short_keys(addresses: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.llm.frames import columns_except, freeing_shuffles
-from fragledger.llm.phrase_index import build_index, document_key, search, word_count, words
+from fragledger.llm.frames import columns_except, document_key, freeing_shuffles
+from fragledger.llm.phrase_index import build_index, search, word_count, words
 from fragledger.operators.joins import look_up
 from fragledger.workspace import discard
 

@@ -31,6 +31,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def document_key() -> Column:
+    """A hash of id and text, which also tells apart rows with equal or null ids."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragledger.llm.floods import collapse_floods
 from fragledger.llm.frames import BROADCAST_BYTES, Lookup, text_or_empty, with_fields
 from fragledger.operators.joins import look_up
 from fragledger.workspace import discard, materialize
@@ -37,11 +38,6 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
 
 
-def document_key() -> Column:
-    """What postings call a document; it also tells apart rows with equal or null ids."""
-    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
-
-
 class PhraseIndex(NamedTuple):
     """``postings`` has ``term``, ``doc`` and ``position``; ``docs`` has the texts behind them."""
 
@@ -55,8 +51,9 @@ def build_index(
     """Store the postings of all words of all documents; a null text has none.
 
     If the terms that will be searched are known, pass them as ``vocabulary`` to store only theirs.
+    A flood of equal rows is indexed once.
     """
-    rows = docs.select("doc_id", document_key().alias("doc"), "text")
+    rows = collapse_floods(docs).rows.drop("copies")
     postings = rows.select("doc", F.posexplode(words()).alias("position", "term"))
     if vocabulary is None:
         return PhraseIndex(materialize(postings), rows)
