@@ -17,6 +17,7 @@ from fragledger.llm.pii.characters import (
     without_separators,
 )
 from fragledger.llm.pii.names import invented_name
+from fragledger.llm.pii.streets import STREET, moved
 
 
 class Request(NamedTuple):
@@ -96,6 +97,10 @@ def _ipv4(request: Request) -> Column:
     return F.array_join(octets.cast("ARRAY<STRING>"), ".")
 
 
+def _street(request: Request) -> Column:
+    return moved(request.identity, F.initcap(invented_name(*request)), request.seed)
+
+
 def _after(prefix: str, rest: str) -> Kind:
     """A secret whose prefix stays as it is."""
     return Kind(
@@ -149,6 +154,7 @@ KINDS = {
         _redrawn,
         poured,
     ),
+    "street": Kind(STREET, lambda mention: mention, _street, lambda mention, address: address),
     NAME: Kind(r"\p{Lu}[\p{L}'’-]+", F.lower, lambda request: invented_name(*request), cased_like),
 }
 

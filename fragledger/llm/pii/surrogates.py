@@ -25,10 +25,10 @@ _ADDED = ("n_replaced", "replacements")
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``n_replaced`` and the ``replacements`` (kind, start, length).
 
-    It finds names, e-mail and IP addresses, phone, card, account and social security numbers,
-    passwords and access keys. Numbers that fail their checksum are left alone. Positions count code
-    points of the new text from 0. The same ``key`` and corpus give the same result; keep the key,
-    and query plans that hold it, secret.
+    It finds names, street, e-mail and IP addresses, phone, card, account and social security
+    numbers, passwords and access keys. Numbers that fail their checksum are left alone. Positions
+    count code points of the new text from 0. The same ``key`` and corpus give the same result; keep
+    the key, and query plans that hold it, secret.
 
     Texts of any length are searched whole; a null or empty one stays as it is. Every row is
     returned with its other columns, repeated rows and null ids included. If two entities draw one
