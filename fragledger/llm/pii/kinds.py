@@ -26,7 +26,7 @@ class Request(NamedTuple):
     identity: Column
     gender: Column
     seed: Column
-    attempt: int
+    attempt: Column
 
 
 class Kind(NamedTuple):
@@ -64,7 +64,8 @@ def _redrawn(request: Request) -> Column:
 
 def _email(request: Request) -> Column:
     """Keep only the top-level domain. Once a short format is crowded, the address grows."""
-    padded = F.concat(F.lit("x" * (request.attempt // _ATTEMPTS_IN_FORMAT)), request.identity)
+    growth = (request.attempt / _ATTEMPTS_IN_FORMAT).cast("int")
+    padded = F.concat(F.repeat(F.lit("x"), growth), request.identity)
     body = redrawn(F.regexp_replace(padded, r"[^.]+$", ""), request.seed)
     return F.concat(body, F.substring_index(request.identity, ".", -1))
 
@@ -88,10 +89,10 @@ def _ipv4(request: Request) -> Column:
     """Each octet keeps its number of digits, until that format is crowded."""
 
     def octet(old: Column, place: Column) -> Column:
-        if request.attempt >= _ATTEMPTS_IN_FORMAT:
-            return draw(request.seed, place, 256)
         lowest = F.get(F.lit([1, 10, 100]), F.length(old) - 1)
-        return lowest + draw(request.seed, place, F.least(9 * lowest, F.lit(155)))
+        as_long = lowest + draw(request.seed, place, F.least(9 * lowest, F.lit(155)))
+        is_crowded = request.attempt >= _ATTEMPTS_IN_FORMAT
+        return F.when(is_crowded, draw(request.seed, place, 256)).otherwise(as_long)
 
     octets = F.transform(F.split(request.identity, r"\."), octet)
     return F.array_join(octets.cast("ARRAY<STRING>"), ".")

@@ -107,17 +107,18 @@ def given_names_of(people: Column, gender: str) -> Column:
     return F.array_union(F.array_intersect(name_words(people), own), F.array_except(titled, other))
 
 
-def invented_name(name: Column, gender: Column, seed: Column, attempt: int) -> Column:
+def invented_name(name: Column, gender: Column, seed: Column, attempt: Column) -> Column:
     """A lower-case name of the same script and gender. Later attempts give longer names."""
+    places = F.sequence(F.lit(0), 1 + F.shiftright(attempt, 1))
 
     def in_script(script: _Script) -> Column:
-        places = range(2 + attempt // 2)
-        stem = F.concat(*(pick(script.syllables.split(), seed, place) for place in places))
+        syllables = F.transform(places, lambda place: pick(script.syllables.split(), seed, place))
+        stem = F.array_join(syllables, "")
 
         def given(own: str) -> Column:
-            if attempt < _ATTEMPTS_WITH_REAL_NAMES:
-                return pick(script.given[own].lower().split(), seed, -1)
-            return F.concat(stem, pick(script.given_endings[own].split(), seed, -1))
+            real = pick(script.given[own].lower().split(), seed, -1)
+            coined = F.concat(stem, pick(script.given_endings[own].split(), seed, -1))
+            return F.when(attempt < _ATTEMPTS_WITH_REAL_NAMES, real).otherwise(coined)
 
         ending = F.coalesce(
             F.regexp_substr(name, F.lit(f"(?:{script.gendered_family_endings})$")),

@@ -56,16 +56,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """One distinct ``surrogate`` for each ``kind`` and ``identity`` among the mentions."""
     entities = mentions.groupBy("kind", "identity").agg(
-        F.min("gender").alias("gender"), F.lit(None).cast("string").alias("surrogate")
+        F.min("gender").alias("gender"),
+        F.lit(None).cast("string").alias("surrogate"),
+        F.lit(0).alias("attempt"),
     )
-    for attempt in range(_MAX_ATTEMPTS):
+    # The attempt is a column, so all passes share one large expression and its compiled code.
+    request = Request(*map(F.col, Request._fields))
+    invented = per_kind(lambda kind: kind.invent(request))
+    for _ in range(_MAX_ATTEMPTS):
         drawn, found = materialize_measured(
-            _draw(entities, key, attempt), waiting=F.count_if(F.isnull("surrogate"))
+            _draw(entities, key, invented), waiting=F.count_if(F.isnull("surrogate"))
         )
         discard(entities)
         entities = drawn
         if not found["waiting"]:
-            return entities.drop("gender")
+            return entities.drop("gender", "attempt")
     raise RuntimeError(f"{found['waiting']} entities have a format with no free value left")
 
 
@@ -95,11 +100,10 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
+def _draw(entities: DataFrame, key: str, invented: Column) -> DataFrame:
     """Let each waiting entity claim a value. Real entities and given surrogates go first."""
-    message = F.concat_ws("|", F.lit(attempt), "kind", "identity")
-    request = Request(F.col("identity"), F.col("gender"), F.col("seed"), attempt)
-    wanted = F.coalesce("surrogate", per_kind(lambda kind: kind.invent(request)))
+    message = F.concat_ws("|", "attempt", "kind", "identity")
+    wanted = F.coalesce("surrogate", invented)
     claims = F.posexplode(F.array("identity", wanted)).alias("is_draw", "claim")
     claimants = Window.partitionBy("kind", "claim").orderBy(
         "is_draw", F.isnull("surrogate"), "identity"
@@ -108,7 +112,7 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     return (
         entities.withColumn("seed", keyed_digest(key.encode(), message))
         .select(*entities.columns, claims)
-        .withColumn("surrogate", granted)
+        .withColumns({"surrogate": granted, "attempt": F.col("attempt") + 1})
         .where("is_draw = 1")
         .select(*entities.columns)
     )
