@@ -31,15 +31,29 @@ FROM docs JOIN kept USING (row_no)
 GROUP BY row_no, doc_id, n_bytes
 """
 
+
+def _word_runs(table: str, width: int) -> str:
+    """For each word of a table's ``words``, its ``start`` and the ``run`` that begins with it."""
+    run = ", ".join(f"lead(word, {shift}) OVER in_text" for shift in range(width))
+    return f"""(
+    SELECT row_no, n_words, start, [{run}] AS run
+    FROM (
+        SELECT row_no, len(words) AS n_words, unnest(range(len(words))) AS start,
+            unnest(words) AS word
+        FROM {table})
+    WINDOW in_text AS (PARTITION BY row_no ORDER BY start))"""
+
+
 JACCARD_GROUPS = rf"""
 WITH RECURSIVE docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, list_distinct([
-        array_to_string(words[n:n + 3], ' ')
-        FOR n IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)]) AS shingles
+    SELECT row_number() OVER () AS row_no, doc_id,
+        regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row_no) AS size
     FROM (
-        SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
-        FROM documents)),
-members AS (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM docs),
+        SELECT DISTINCT row_no, array_to_string(run, ' ') AS shingle
+        FROM {_word_runs("docs", 4)} WHERE start = 0 OR start + 4 <= n_words)),
 links AS MATERIALIZED (
     SELECT one.row_no, other.row_no AS linked
     FROM members one JOIN members other USING (shingle)
@@ -49,8 +63,9 @@ reached AS (
     SELECT row_no, doc_id AS origin FROM docs
     UNION
     SELECT linked, origin FROM reached JOIN links USING (row_no))
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM docs JOIN (SELECT row_no, min(origin) AS component_id FROM reached GROUP BY ALL) USING (row_no)
+    LEFT JOIN (SELECT DISTINCT row_no, size FROM members) USING (row_no)
 """
 
 _BENCHMARK_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -58,22 +73,20 @@ _BENCHMARK_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\
 BENCHMARK_OVERLAP = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_BENCHMARK_WORDS} AS words FROM documents),
-items AS (
-    SELECT item_id::VARCHAR AS item_id, {_BENCHMARK_WORDS} AS words, least(len(words), 10) AS size
-    FROM benchmark WHERE size > 0),
-windows AS (
-    SELECT item_id, unnest([
-        array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)
-    ]) AS phrase
-    FROM items),
+items AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, item_id::VARCHAR AS item_id, {_BENCHMARK_WORDS} AS words
+    FROM benchmark),
+windows AS MATERIALIZED (
+    SELECT item_id, least(n_words, 10) AS size, array_to_string(run, ' ') AS phrase
+    FROM {_word_runs("items", 10)} JOIN items USING (row_no)
+    WHERE start = 0 OR start + 10 <= n_words),
 stretches AS (
-    SELECT row_no, size, unnest(range(len(words) - size + 1)) AS start, unnest([
-        array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)
-    ]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM items)),
+    SELECT row_no, size, start, array_to_string(run[1:size], ' ') AS phrase
+    FROM {_word_runs("docs", 10)}, (SELECT DISTINCT size FROM windows)
+    WHERE start + size <= n_words),
 hits AS (
     SELECT row_no, item_id, unnest(range(start, start + size)) AS word_no
-    FROM stretches JOIN windows USING (phrase))
+    FROM stretches JOIN windows USING (phrase, size))
 SELECT doc_id, n_words, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
     n_hit > 0 AS contaminated
