@@ -1,7 +1,8 @@
 """Player ratings that take the opponent into account. Self-kills are no fights and are ignored.
 
 Events are first reduced to one row per pair, so a pass costs the number of pairs, not of kills.
-Every join on a player is followed by a shuffle on another key, which lets Spark split the
+Fits of many passes leave the pairs in place and send only the players' values to them. In the Elo
+ladder, every join on a player is followed by a shuffle on another key, which lets Spark split the
 partition of a player who has fought everybody.
 """
 
@@ -13,6 +14,7 @@ from fragledger.functions.ids import message_ms
 from fragledger.functions.scores import logistic
 from fragledger.functions.times import utc_week
 from fragledger.models.fixed_point import solve
+from fragledger.models.opponents import opponent_lookup
 from fragledger.operators.duels import duels, from_both_sides, with_side_values
 from fragledger.operators.events import with_known_time
 from fragledger.workspace import discard, materialize, scratch_path
@@ -62,11 +64,12 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
     when each player's ``expected_wins`` is within ``tolerance`` (relative) of kills plus ``prior``.
     """
     pairs = materialize(duels(events))
-    value, lead = F.col("value"), F.col("a_value") - F.col("b_value")
+    value, lead = F.col("value"), F.col("own_value") - F.col("opponent_value")
     # Both chances are computed directly, since 1 - p has no precision left in a lopsided duel.
-    a_chance, b_chance = logistic(lead), logistic(-lead)
-    odds = {"chance": (a_chance, b_chance), "risk": (b_chance, a_chance)}
-    surprises = F.expr("sum(wins * risk) AS upsets"), F.expr("sum(losses * chance) AS slips")
+    surprises = (
+        F.sum(F.col("wins") * logistic(-lead)).alias("upsets"),
+        F.sum(F.col("losses") * logistic(lead)).alias("slips"),
+    )
 
     # Newman's update (2023) on log strengths balances surprising wins against surprising losses.
     # All players move at once, so they take a shortened step to keep rivals from oscillating.
@@ -80,12 +83,13 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
     }
 
     def step(players: DataFrame) -> DataFrame:
-        sides = from_both_sides(with_side_values(pairs, players, "value"), **odds)
+        sides = look_up(players)
         return players.join(sides.groupBy("nick").agg(*surprises), "nick").withColumns(update)
 
     records = _records(pairs)
-    start = records.withColumn("value", F.log(target / (F.col("deaths") + prior)))
-    solved = solve(start, step, tolerance)
+    start = records.drop("opponents").withColumn("value", F.log(target / (F.col("deaths") + prior)))
+    with opponent_lookup(from_both_sides(pairs), records) as look_up:
+        solved = solve(start, step, tolerance)
     discard(pairs, records)
     return solved.select("nick", "kills", "deaths", F.exp(value).alias("strength"), "expected_wins")
 
@@ -143,6 +147,7 @@ def _by_week(rows: DataFrame) -> DataFrame:
 
 
 def _records(pairs: DataFrame) -> DataFrame:
-    """Kills and deaths of everybody who is in a duel."""
+    """Kills, deaths and number of opponents of everybody who is in a duel."""
     totals = F.sum("wins").alias("kills"), F.sum("losses").alias("deaths")
-    return materialize(from_both_sides(pairs).groupBy("nick").agg(*totals))
+    opponents = F.count("*").alias("opponents")
+    return materialize(from_both_sides(pairs).groupBy("nick").agg(*totals, opponents))

@@ -34,6 +34,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that joins small tables as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def jdbc_url(spark, tmp_path):
     """An empty Derby database, which lives in Spark's own process and opens no port."""

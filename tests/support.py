@@ -94,6 +94,22 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df):
+    """Run the plan and count the rows in its shuffles, without those that filled a cache."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def sql_on(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
