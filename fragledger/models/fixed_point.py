@@ -3,6 +3,9 @@
 Each pass is a few joins over the fight table, so passes are worth saving. Anderson mixing (Walker
 and Ni, 2011) continues from the blend of recent proposals whose moves cancel best. It needs only
 their dot products, which are measured while the pass is written.
+
+That memory is most of what a pass shuffles and writes. It holds only differences, which shrink as
+the fit converges, so single precision is enough for it. Values and errors stay in double precision.
 """
 
 from collections.abc import Callable
@@ -25,27 +28,28 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     ``start`` has a column ``value``. ``step`` keeps all columns and adds ``error``, which tells how
     wrong ``value`` still is, and a better ``proposal``.
     """
-    nothing = F.array().cast("array<double>")
-    state = start.withColumns({"_proposals": nothing, "_moves": nothing})
+    nothing = F.array().cast("array<float>")
+    state = start.withColumns({"_latest": F.col("value"), "_offsets": nothing, "_moves": nothing})
     columns = state.columns
-    move = "coalesce(proposal - value, double('infinity'))"
+    move = "float(coalesce(proposal - value, double('infinity')))"
+    # Earlier proposals are remembered by their offsets from the latest one.
+    offsets = "transform(_offsets, earlier -> float(earlier + (_latest - proposal)))"
     remembered = {
-        "_proposals": F.expr(f"slice(array_prepend(_proposals, proposal), 1, {_MEMORY})"),
+        "_offsets": F.expr(f"slice(array_prepend({offsets}, 0f), 1, {_MEMORY})"),
+        "_latest": F.col("proposal"),
         "_moves": F.expr(f"slice(array_prepend(_moves, {move}), 1, {_MEMORY})"),
     }
-    measures = {
-        "error": F.zeroifnull(F.max("error")),
-        "dots": F.array(*(F.expr(f"sum(_moves[0] * get(_moves, {i}))") for i in range(_MEMORY))),
-    }
-    terms = "transform(_weights, (weight, i) -> weight * _proposals[i])"
-    blend = F.expr(f"aggregate({terms}, 0d, (total, term) -> total + term)")
+    dots = (F.expr(f"sum(double(_moves[0]) * get(_moves, {i}))") for i in range(_MEMORY))
+    measures = {"error": F.zeroifnull(F.max("error")), "dots": F.array(*dots)}
+    terms = "transform(_weights, (weight, i) -> weight * _offsets[i])"
+    blend = F.expr(f"aggregate({terms}, _latest, (total, term) -> total + term)")
 
     accepted, gram = state, np.zeros((0, 0))
     for _ in range(_MAX_PASSES):
         result, measured = materialize_measured(step(state).withColumns(remembered), **measures)
         if measured["error"] <= tolerance:
             discard(accepted)
-            return result.drop("_proposals", "_moves")
+            return result.drop("_latest", "_offsets", "_moves")
         if len(gram) <= 1 or measured["dots"][0] <= _OVERSHOOT * gram[0, 0]:
             discard(accepted)
             accepted, gram = result, _with_newest(gram, measured["dots"])

@@ -38,20 +38,21 @@ def dominance_rank(events: DataFrame, damping: float = 0.85, tolerance: float =
     pairs = materialize(duels(events))
     wins = from_both_sides(pairs).where(F.col("wins") > 0)
     base = 1 - damping
-    share = F.try_divide("value", "deaths").alias("share")
-    inflow = F.sum(F.col("wins") * F.col("share")).alias("inflow")
+    share = F.try_divide("value", "deaths").alias("value")
+    inflow = F.sum(F.col("wins") * F.col("opponent_value")).alias("inflow")
     proposal = base + damping * F.zeroifnull("inflow")
     update = {"proposal": proposal, "error": F.abs(proposal - F.col("value")) / base}
 
     def step(players: DataFrame) -> DataFrame:
-        victims = players.select(F.col("nick").alias("opponent"), share)
-        received = wins.join(victims, "opponent").groupBy("nick").agg(inflow)
+        received = look_up(players.select("nick", share)).groupBy("nick").agg(inflow)
         return players.join(received, "nick", "left").withColumns(update)
 
     # Spreading the score of players who never died only scales the solution, so it is left to the
     # final division. A residual of e * base bounds every relative error by e, before that division.
     records = _records(pairs)
-    solved = solve(records.withColumn("value", F.lit(1.0)), step, tolerance / (2 + tolerance))
+    start = records.drop("opponents").withColumn("value", F.lit(1.0))
+    with opponent_lookup(wins, records) as look_up:
+        solved = solve(start, step, tolerance / (2 + tolerance))
     discard(pairs, records)
     score = F.col("proposal") / solved.agg(F.avg("proposal")).scalar()
     return solved.select("nick", "kills", "deaths", score.alias("score"))

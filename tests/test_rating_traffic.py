@@ -48,3 +48,16 @@ def test_a_hub_is_spread_over_blocks_and_still_meets_every_opponent(spark, monke
     expected = [(a, wins, losses, value[a], value[b]) for a, b, wins, losses in sides]
     assert sorted(row[:-1] for row in rows) == sorted(expected)
     assert len({row[-1] for row in rows if row[0] == "hub"}) > 1
+
+
+def test_a_dominance_pass_moves_players_and_not_duels(no_broadcasts, first_pass):
+    ratings.dominance_rank(events(no_broadcasts, ALL_AGAINST_ALL))
+    assert 0 < first_pass[0] < 600
+
+
+def test_the_solver_reaches_more_precision_than_it_remembers(spark):
+    def step(state):
+        return state.selectExpr("*", "cos(value) AS proposal", "abs(cos(value) - value) AS error")
+
+    solved = fixed_point.solve(frame(spark, [(0.7,)], "value DOUBLE"), step, tolerance=1e-13)
+    assert solved.first().value == pytest.approx(0.7390851332151607, abs=1e-12)
