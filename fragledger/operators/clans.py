@@ -55,10 +55,10 @@ def clan_totals(stats: DataFrame, clans: Sequence[str]) -> DataFrame:
     return asked.join(totals, "clan", "left").fillna(0)
 
 
-def clan_rankings(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def clan_rankings(stats: DataFrame, by: Sequence[str] = (), whole: bool = False) -> DataFrame:
     """Every clan's players by ``place``, apart for each value of ``by``: most kills, then nick."""
     members = stats.select(*by, "clan", *_RANKING_COLUMNS).where(F.col("clan").isNotNull())
-    ranked = number_rows(members, [*by, "clan"], [F.desc("kills"), "nick"], "place")
+    ranked = number_rows(members, [*by, "clan"], [F.desc("kills"), "nick"], "place", whole)
     return ranked.select(*by, "clan", "place", *_RANKING_COLUMNS)
 
 

@@ -3,6 +3,8 @@
 A plain window sends all rows of a key to one task. Here rows are range-partitioned on key *and*
 order, which cuts a busy key into consecutive *slices* and leaves quiet keys whole. Windows run
 inside slices. What a slice inherits from earlier ones is worked out from one row per key and slice.
+
+Pass ``whole`` for rows that are already partitioned by some of the keys: they stay where they are.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,18 +19,20 @@ SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
-def sliced(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def sliced(df: DataFrame, keys: Sequence[str], order: Order, whole: bool = False) -> DataFrame:
     """Add the number of each row's slice, which never falls along ``(keys, order)``.
 
     Spark picks the cuts from a sample, so materialize the result before using it twice.
     """
+    if whole:
+        return df.withColumn(SLICE, F.lit(0))
     return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def positioned(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def positioned(df: DataFrame, keys: Sequence[str], order: Order, whole: bool = False) -> DataFrame:
     """Sliced rows with a rising ``position``, consecutive within a slice. Needs no window."""
     return (
-        sliced(df, keys, order)
+        sliced(df, keys, order, whole)
         .sortWithinPartitions(*keys, *order)
         .withColumn("position", F.monotonically_increasing_id())
     )
@@ -83,14 +87,17 @@ def running(
     order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Add running sums (of non-null values) and running maxima per key, the row itself included."""
     sums, maxima = sums or {}, maxima or {}
     frame = so_far(within_slice(keys, order))
-    local = sliced(df, keys, order).withColumns(
+    local = sliced(df, keys, order, whole).withColumns(
         {name: F.sum(value).over(frame) for name, value in sums.items()}
         | {name: F.max(value).over(frame) for name, value in maxima.items()}
     )
+    if whole:
+        return local.drop(SLICE)
 
     def carry(ends: DataFrame, slices: WindowSpec) -> DataFrame:
         totals = [F.sum(name).over(earlier(slices)).alias(name) for name in sums]
@@ -107,10 +114,12 @@ def running(
     )
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, whole: bool = False
+) -> DataFrame:
     """Number each key's rows from 1. Without keys this ranks the whole table in one shuffle."""
     if keys:
-        return running(df, keys, order, sums={name: F.lit(1)})
+        return running(df, keys, order, sums={name: F.lit(1)}, whole=whole)
     rows = materialize(positioned(df, keys, order))
     last_number = F.sum(F.count("*")).over(Window.orderBy(SLICE))
     shifts = rows.groupBy(SLICE).agg((last_number - F.max("position")).alias("_shift"))

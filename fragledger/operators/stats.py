@@ -83,7 +83,9 @@ def reduced_stats(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return rows.withColumn("kd", player_kd(F.col("kills"), F.col("deaths"))).select(*STATS_COLUMNS)
 
 
-def stretches(played: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def stretches(
+    played: DataFrame, order: Sequence[str], by: Sequence[str] = (), whole: bool = False
+) -> DataFrame:
     """Cut each player's outcomes into consecutive stretches and summarise each as a ``stretch``.
 
     Outcomes are shuffled only once. Right after the sort they are packed into bits, 64 to a row,
@@ -91,7 +93,7 @@ def stretches(played: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     """
     keys = ["nick", *by]
     blocks = (
-        positioned(played, keys, [*order, "role"])
+        positioned(played, keys, [*order, "role"], whole)
         .groupBy(*keys, F.expr("position DIV 64").alias("block"))
         .agg(F.expr(_BLOCK_LETTERS).alias("letters"), F.max_by("clan", "position").alias("clan"))
     )

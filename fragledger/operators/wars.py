@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms, message_time
 from fragledger.functions.times import MINUTE_MS, floor_div, period_start
+from fragledger.operators.busy_keys import per_key
 from fragledger.operators.clans import clan_rankings
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes
 from fragledger.operators.joins import broadcast_if_few
@@ -42,9 +43,13 @@ def clan_head_to_head(events: DataFrame) -> DataFrame:
 def battle_scoreboards(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
     """Both sides' rankings in each battle, with streaks and K/D from that battle's fights alone."""
     sides = [*_BATTLE, "side"]
-    played = _battle_outcomes(events.select(*ID_ORDER, *_SIDES), pause_ms)
-    summaries = stretches(played.withColumn("side", F.col("clan")), ID_ORDER, by=sides)
-    return clan_rankings(materialize(chain_stretches(summaries, by=sides)), by=_BATTLE)
+
+    def scoreboards(fights: DataFrame, whole: bool) -> DataFrame:
+        played = _battle_outcomes(fights, pause_ms, whole).withColumn("side", F.col("clan"))
+        stats = chain_stretches(stretches(played, ID_ORDER, sides, whole), by=sides)
+        return clan_rankings(stats if whole else materialize(stats), _BATTLE, whole)
+
+    return per_key(_clan_fights(events, *ID_ORDER), _PAIR, scoreboards)
 
 
 def clan_battles(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFrame:
@@ -54,7 +59,7 @@ def clan_battles(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFram
     """
     first_id, last_id = F.min("first_id"), F.max("last_id")
     return (
-        _battle_outcomes(events.select("msg_id", *_SIDES), pause_ms)
+        _battle_outcomes(_clan_fights(events, "msg_id"), pause_ms, whole=False)
         .groupBy(*_BATTLE, "clan", "nick")
         .agg(
             F.count_if(is_kill()).alias("kills"),
@@ -131,9 +136,17 @@ def _won(winner: str, loser: str) -> Column:
     return (F.col("cla_kill") == winner) & (F.col("cla_death") == loser)
 
 
-def _battle_outcomes(events: DataFrame, pause_ms: int) -> DataFrame:
+def _clan_fights(events: DataFrame, *columns: str) -> DataFrame:
+    """Both sides and the given columns of the fights between clans, cheap to read again."""
+    return _between_clans(materialize(events.select(*columns, *_SIDES)))
+
+
+def _battle_outcomes(fights: DataFrame, pause_ms: int, whole: bool) -> DataFrame:
     """The outcomes of fights between clans, each with its pair's ``battle_no``."""
-    fights = _between_clans(materialize(events))
+    if whole:
+        instants = {"first_ms": message_ms(), "last_ms": message_ms()}
+        chained = chain_spans(fights.dropna(subset="msg_id").withColumns(instants), _PAIR, pause_ms)
+        return outcomes(chained.select(*fights.columns, F.col("chain_no").alias("battle_no")))
     fights = fights.withColumn("period", floor_div(message_ms(), pause_ms))
     spans = fights.groupBy(*_PAIR, "period").agg(
         message_ms(F.min("msg_id")).alias("first_ms"), message_ms(F.max("msg_id")).alias("last_ms")
