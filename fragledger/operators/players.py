@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fragledger.functions.ids import message_ms, message_time
 from fragledger.functions.scores import STREAK_TIERS, player_kd, streak_tier
 from fragledger.functions.times import utc_day, utc_week
+from fragledger.operators.busy_keys import per_key
 from fragledger.operators.duels import duels, from_both_sides
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes, with_known_time
 from fragledger.operators.joins import look_up
@@ -27,10 +28,14 @@ def streak_tiers(stats: DataFrame) -> DataFrame:
 
 def kill_streak_runs(events: DataFrame, min_kills: int = min(STREAK_TIERS)) -> DataFrame:
     """Every run of at least ``min_kills`` kills, with who ended it; null while it is open."""
+    played = outcomes(materialize(events.drop("hora"))).select("nick", "opponent", *_OUTCOME_ORDER)
+    return per_key(played, ["nick"], lambda rows, whole: _streak_runs(rows, min_kills, whole))
+
+
+def _streak_runs(rows: DataFrame, min_kills: int, whole: bool) -> DataFrame:
     # A life is a run of kills together with the death that ends it.
     died = (~is_kill()).cast("int")
-    rows = outcomes(events).select("nick", "opponent", *_OUTCOME_ORDER)
-    counted = running(rows, ["nick"], _OUTCOME_ORDER, sums={"deaths_so_far": died})
+    counted = running(rows, ["nick"], _OUTCOME_ORDER, sums={"deaths_so_far": died}, whole=whole)
     meetings = counted.groupBy(
         "nick", (F.col("deaths_so_far") - died).alias("life"), "role", "opponent"
     ).agg(
@@ -49,7 +54,8 @@ def kill_streak_runs(events: DataFrame, min_kills: int = min(STREAK_TIERS)) -> D
         )
         .where(F.col("kills") >= min_kills)
     )
-    return number_rows(materialize(runs), ["nick"], ["life"], "run_no").select(
+    runs = runs if whole else materialize(runs)
+    return number_rows(runs, ["nick"], ["life"], "run_no", whole).select(
         "nick", "run_no", "kills", "victims", "started_at", "last_kill_at", "ended_by"
     )
 
