@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from fragledger.models import fixed_point, opponents, ratings
-from tests.support import events, frame, rows_of, shuffled_rows
+from fragledger.models import fixed_point, opponents, prediction, ratings
+from tests.support import DAY, events, frame, rows_of, shuffled_rows
 
 # 60 players in 1,770 duels.
 ALL_AGAINST_ALL = [(f"p{a}", f"p{b}") for a in range(60) for b in range(a)]
@@ -61,3 +61,8 @@ def test_the_solver_reaches_more_precision_than_it_remembers(spark):
 
     solved = fixed_point.solve(frame(spark, [(0.7,)], "value DOUBLE"), step, tolerance=1e-13)
     assert solved.first().value == pytest.approx(0.7390851332151607, abs=1e-12)
+
+
+def test_training_the_duel_model_moves_players_and_not_duels(no_broadcasts, first_pass):
+    prediction.predict_duels(events(no_broadcasts, [*ALL_AGAINST_ALL, ("p1", "p2", 30 * DAY)]))
+    assert 0 < first_pass[0] < 600
