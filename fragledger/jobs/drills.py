@@ -26,8 +26,8 @@ class _CrashingTransaction(Transaction):
         super().__init__(store.spark, store.files, store.snapshot().version)
         self._store = store
 
-    def write(self, table: Table, rows: DataFrame) -> Written:
+    def write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> Written:
         if table == self._store.fail_at and not self._store.has_crashed:
             self._store.has_crashed = True
             raise DrillCrash(f"planned failure before writing {table.name}")
-        return super().write(table, rows)
+        return super().write(table, rows, in_ranges)

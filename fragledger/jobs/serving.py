@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fragledger.operators.events import dedup_events, players_in, unseen_events
+from fragledger.operators.events import dedup_events, new_events_by_range, players_in, unseen_events
 from fragledger.operators.joins import BROADCAST_IDS
 from fragledger.operators.messages import valid_messages
 from fragledger.operators.ranges import id_period, period_bounds
@@ -59,15 +59,17 @@ def insert_events(
 
     The check costs what the kills touch, not what was ever stored: segments and files of other
     periods are skipped, and the ids of few messages filter the rest before any shuffle. A caller
-    that has measured the kills' ``reach`` saves a pass over their ids.
+    that has measured the kills' ``reach`` saves a pass over their ids. A bulk load is shuffled
+    only once, straight into the order of the table.
     """
     reach = reach or Reach(*kills.agg(F.collect_set(id_period()), F.count("*")).first())
     known = transaction.read_within(EVENTS, period_bounds(reach.periods))
-    if reach.messages <= BROADCAST_IDS:
-        known = known.join(F.broadcast(kills.select("msg_id").distinct()), "msg_id", "left_semi")
     if "processed_at" not in known.columns:
         # Only the migration may add this column, since it also fills it for the older rows.
         kills = kills.drop("processed_at")
+    if reach.messages > BROADCAST_IDS:
+        return transaction.write(EVENTS, new_events_by_range(kills, known), in_ranges=True)
+    known = known.join(F.broadcast(kills.select("msg_id").distinct()), "msg_id", "left_semi")
     return transaction.write(EVENTS, unseen_events(dedup_events(kills).drop("copies"), known))
 
 

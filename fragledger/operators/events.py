@@ -1,12 +1,16 @@
 """From kill lines to events, and from events to each player's outcomes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragledger.functions.ids import MISSING_ID, message_ms
 from fragledger.functions.times import clock_label
+from fragledger.operators.busy_keys import split_busy
 from fragledger.schemas import ARRIVAL_ORDER, DEATH, EVENT_KEY, KILL
 
+# The event key without the time, so that filling the time keeps rows in their partitions.
+_RANGE_KEY = EVENT_KEY[:-1]
+
 
 def fill_hora(kills: DataFrame) -> DataFrame:
     """Give kills posted without a time the UTC HH:MM of their message."""
@@ -29,10 +33,30 @@ def dedup_events(kills: DataFrame) -> DataFrame:
     )
 
 
-def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events whose key is not in ``stored``."""
+def unseen_events(events: DataFrame, stored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The events whose key is not in ``stored``, if asked in that many ``ranges`` of the key."""
     key = list(EVENT_KEY)
-    return events.join(stored.select(key), key, "left_anti").select(events.columns)
+    if not ranges:
+        return events.join(stored.select(key), key, "left_anti").select(events.columns)
+    known = stored.select(key).dropna().withColumn("_stored", F.lit(True))
+    return (
+        events.unionByName(known, allowMissingColumns=True)
+        .repartitionByRange(ranges, *_RANGE_KEY)
+        .withColumn("_stored", F.max("_stored").over(Window.partitionBy(key)))
+        .where(F.col("_stored").isNull())
+        .select(events.columns)
+    )
+
+
+def new_events_by_range(kills: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first arrival of each key that is not in ``stored``, in consecutive ranges of the key.
+
+    One shuffle serves to compare, de-duplicate and order. Floods of copies collapse before it.
+    """
+    lines, floods, tasks = split_busy(fill_hora(kills), _RANGE_KEY)
+    if floods is not None:
+        lines = lines.unionByName(dedup_events(floods).drop("copies"))
+    return dedup_events(unseen_events(lines, stored, tasks)).drop("copies")
 
 
 def without_self_kills(events: DataFrame) -> DataFrame:

@@ -126,11 +126,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot under construction. It sees its own writes; others see them after the commit."""
 
-    def write(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, which must be unique on the table's key. New columns widen the table."""
+    def write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> Written:
+        """Add rows, which must be unique on the table's key. New columns widen the table.
+
+        ``in_ranges`` tells that their partitions already are consecutive ranges of ``sort_by``.
+        """
         self._commit["writes"] += 1
         write_no = F.lit(self._commit["writes"]).cast("bigint")
-        segment = self._write_segment(table, rows.withColumn(_WRITE_NO, write_no))
+        segment = self._write_segment(table, rows.withColumn(_WRITE_NO, write_no), in_ranges)
         if not segment["rows"]:
             return Written(rows.limit(0), 0)
         blank = {"schema": StructType().jsonValue(), "segments": []}
@@ -167,11 +170,12 @@ class Transaction(Snapshot):
         """Publish all writes and marks. Raises ``FileExistsError`` if another writer came first."""
         self._files.create_text(_commit_name(self.version + 1), json.dumps(self._commit))
 
-    def _write_segment(self, table: Table, rows: DataFrame) -> dict:
+    def _write_segment(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> dict:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         observation, measures = Observation(), [F.count("*").alias("rows")]
         if table.sort_by:
-            rows = rows.repartitionByRange(*table.sort_by).sortWithinPartitions(*table.sort_by)
+            rows = rows if in_ranges else rows.repartitionByRange(*table.sort_by)
+            rows = rows.sortWithinPartitions(*table.sort_by)
             leading = table.sort_by[0]
             measures += [F.min(leading).alias("low"), F.max(leading).alias("high")]
         rows.observe(observation, *measures).write.parquet(self._files.path(folder))
