@@ -8,6 +8,9 @@ they count towards the similarity, but make candidates only where they alone cou
 The starts are joined on two opponents at once, so one popular opponent does not pair up a crowd.
 To keep those keys few, opponents get one of c colours. Two of the first c + 1 shared opponents
 have the same colour, so only such twos are needed.
+
+Players are numbered by their count of opponents first. The numbers stand in for the nicks in every
+list and join, where they take a fraction of the room, and their order is that of rarity.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,27 +29,34 @@ _SLACK = 1e-6
 def similar_players(kills: DataFrame, threshold: float = 0.5, min_opponents: int = 5) -> DataFrame:
     """All pairs of players whose sets of opponents have a Jaccard similarity from ``threshold``."""
     pairs = materialize(duels(kills))
-    sizes = materialize(from_both_sides(pairs).groupBy("nick").agg(F.count("*").alias("size")))
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    sized = with_side_values(pairs, sizes, "size")
+    sizes = from_both_sides(pairs).groupBy("nick").agg(F.count("*").alias("size"))
+    players = materialize(number_rows(sizes, [], ["size", "nick"], "number"))
+    a, b, a_size, b_size = map(F.col, ("a_number", "b_number", "a_size", "b_size"))
+    numbered = with_side_values(pairs, players, "number", "size")
     entries = (
-        from_both_sides(sized, size=(a_size, b_size), popularity=(b_size, a_size))
+        from_both_sides(numbered, player=(a, b), opponent=(b, a), size=(a_size, b_size))
         .where(F.col("size") >= min_opponents)
-        .select("nick", "size", "opponent", "popularity")
+        .select("player", "size", "opponent")
     )
-    lists = number_rows(entries, ["nick"], ["popularity", "opponent"], "place")
+    lists = number_rows(entries, ["player"], ["opponent"], "place")
 
     shared = F.col("shared_opponents")
-    return (
+    similar = (
         _count_shared(_candidates(lists, threshold), lists)
         .select(
-            F.least("small", "large").alias("nick_a"),
-            F.greatest("small", "large").alias("nick_b"),
+            "small",
+            "large",
             shared,
             (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
+    for role in ("small", "large"):
+        similar = similar.join(players.select("number", "nick").toDF(role, f"{role}_nick"), role)
+    nicks = "small_nick", "large_nick"
+    return similar.select(
+        F.least(*nicks).alias("nick_a"), F.greatest(*nicks).alias("nick_b"), shared, "similarity"
+    )
 
 
 def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
@@ -55,22 +65,24 @@ def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
     # Lists are compared in the size band of the smaller, with half as many colours as they share.
     colours = F.floor(F.pow(2.0, "band") * threshold / (1 + threshold))
     # The largest overlap possible if at most that many shared opponents come before this entry.
-    reach = size - F.col("place") + 1 + colours + _SLACK
+    reach = size - F.col("place") + 1 + colours
+
+    def needed(sizes: Column) -> Column:
+        return sizes * threshold / (1 + threshold) - _SLACK
 
     def starts(role: str, smallest_partner: Column) -> DataFrame:
         entries = (
             lists.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(size))))
             .withColumns({"colours": colours, "reach": reach})
-            .where(F.col("reach") >= (size + smallest_partner) * threshold / (1 + threshold))
+            .where(F.col("reach") >= needed(size + smallest_partner))
         )
         return _keys_of_two(entries).toDF("key", role, f"{role}_size", f"{role}_reach")
 
-    needed = (small_size + large_size) * threshold / (1 + threshold)
     return (
         starts("small", size)
         .join(starts("large", size * threshold), "key")
-        .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(F.least("small_reach", "large_reach", small_size + _SLACK) >= needed)
+        .where(F.col("small") < F.col("large"))
+        .where(F.least("small_reach", "large_reach", small_size) >= needed(small_size + large_size))
         .select("small", "small_size", "large", "large_size")
         .distinct()
     )
@@ -84,15 +96,15 @@ def _band(size: Column) -> Column:
 def _keys_of_two(entries: DataFrame) -> DataFrame:
     """A key for each two opponents of one colour; lists too short for a colour get single ones."""
     colour = F.pmod(F.xxhash64("opponent"), F.greatest("colours", F.lit(1)))
-    alike = entries.groupBy("nick", "size", "band", "colours", colour).agg(
-        F.sort_array(F.collect_list(F.struct("place", "opponent", "reach"))).alias("alike")
+    alike = entries.groupBy("player", "size", "band", "colours", colour).agg(
+        F.sort_array(F.collect_list(F.struct("opponent", "reach"))).alias("alike")
     )
     before = F.slice("alike.opponent", 1, F.col("index"))
     firsts = F.when(F.col("colours") > 0, before).otherwise(F.array("second.opponent"))
     return (
         alike.select("*", F.posexplode("alike").alias("index", "second"))
         .withColumn("first", F.explode(firsts))
-        .select(F.xxhash64("band", "first", "second.opponent"), "nick", "size", "second.reach")
+        .select(F.xxhash64("band", "first", "second.opponent"), "player", "size", "second.reach")
     )
 
 
@@ -102,7 +114,9 @@ def _count_shared(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     Shard counts are powers of two, so each shard of the large list lies in one of the small list.
     """
     shard = F.pmod(F.xxhash64("opponent"), _shard_count("size")).alias("shard")
-    shards = materialize(lists.groupBy("nick", shard).agg(F.collect_list("opponent").alias("part")))
+    parts = lists.groupBy("player", shard).agg(F.collect_list("opponent").alias("part"))
+    # Lists of numbers are far larger in memory than in their files, so they are never broadcast.
+    shards = materialize(parts).hint("merge")
     last_shard = _shard_count("large_size") - 1
     work = candidates.withColumn("large_shard", F.explode(F.sequence(F.lit(0), last_shard)))
     work = work.withColumn("small_shard", F.col("large_shard") % _shard_count("small_size"))

@@ -161,3 +161,17 @@ def test_a_fit_leaves_only_its_result_in_the_scratch_folder(spark, fit):
     before = set(scratch.glob("fragledger/*"))
     result = fit(events(spark, [("a", "b"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")]))
     assert result.count() == 5 and len(set(scratch.glob("fragledger/*")) - before) == 1
+
+
+def test_candidates_and_opponent_lists_carry_no_names(spark, monkeypatch):
+    count_shared, kinds = similarity._count_shared, set()
+
+    def recording(candidates, lists):
+        kinds.update(kind for _, kind in candidates.dtypes + lists.dtypes)
+        return count_shared(candidates, lists)
+
+    monkeypatch.setattr(similarity, "_count_shared", recording)
+    fights = [(nick, f"p{n}") for nick, size in (("Ana", 6), ("Bo", 5)) for n in range(size)]
+
+    assert rows_of(similarity.similar_players(events(spark, fights))) == [("Ana", "Bo", 5, 5 / 6)]
+    assert kinds == {"bigint"}
