@@ -5,17 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from fragledger.operators.busy_keys import per_key
 from fragledger.operators.events import is_kill, outcomes
-from fragledger.operators.ordering import earlier, sliced, so_far, with_carry, within_slice
+from fragledger.operators.ordering import SLICE, earlier, sliced, so_far, with_carry, within_slice
 from fragledger.schemas import ID_ORDER
+from fragledger.workspace import materialize
 
 
 def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataFrame:
     """Every outcome with ``kills_so_far``, ``deaths_so_far`` and the ``streak`` that it extends."""
-    outcome_order = [*order, "role"]
-    local = _count_within_slices(outcomes(events), outcome_order)
+    played = outcomes(materialize(events))
+    return per_key(played, ["nick"], lambda rows, whole: _timelines(rows, [*order, "role"], whole))
 
+
+def _timelines(played: DataFrame, outcome_order: Sequence[str], whole: bool) -> DataFrame:
+    local = _count_within_slices(played, outcome_order, whole)
     seen, streak = F.col("seen"), F.col("streak")
+    if whole:
+        return local.withColumn("deaths_so_far", seen - F.col("kills_so_far")).drop("seen", SLICE)
+
     continues_open_run = (streak == seen) & (F.col("role") == F.col("carry.role"))
     kills = F.col("kills_so_far") + F.zeroifnull("carry.kills")
     totals = {
@@ -27,7 +35,7 @@ def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataF
     return rows.withColumns(totals).drop("carry", "seen")
 
 
-def _count_within_slices(played: DataFrame, order: Sequence[str]) -> DataFrame:
+def _count_within_slices(played: DataFrame, order: Sequence[str], whole: bool) -> DataFrame:
     """Add the outcomes ``seen``, ``kills_so_far`` and ``streak``, each from the slice's start."""
     window = within_slice(["nick"], order)
     counts = {
@@ -37,7 +45,7 @@ def _count_within_slices(played: DataFrame, order: Sequence[str]) -> DataFrame:
     }
     run_start = F.max(F.when(F.col("turned"), F.col("seen")).otherwise(1)).over(so_far(window))
     return (
-        sliced(played, ["nick"], order)
+        sliced(played, ["nick"], order, whole)
         .withColumns(counts)
         .withColumn("streak", F.col("seen") - run_start + 1)
         .drop("turned")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from fragledger.operators import busy_keys, players, wars
+from fragledger.operators import busy_keys, history, players, wars
 from tests.support import MINUTE, bag, events, frame, plan_of
 
 
@@ -28,6 +28,7 @@ def test_a_null_key_can_be_busy(spark, monkeypatch):
     [
         wars.battle_scoreboards,
         players.kill_streak_runs,
+        history.outcome_history,
     ],
 )
 def test_quiet_keys_are_shuffled_once_and_agree_with_sliced_ones(fights, monkeypatch, report):
