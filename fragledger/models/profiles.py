@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms
 from fragledger.functions.times import HOUR_MS, floor_div, utc_day
+from fragledger.operators.busy_keys import per_key
 from fragledger.operators.duels import duels, from_both_sides
 from fragledger.operators.events import kills_and_deaths, outcomes, with_known_time
 from fragledger.operators.ordering import number_rows
 from fragledger.schemas import KILL_COLUMNS
-from fragledger.workspace import materialize, materialize_measured
+from fragledger.workspace import discard, materialize, materialize_measured
 
 STYLE_COUNTS = ("kills", "deaths", "active_days", "opponents")
 
@@ -28,15 +29,9 @@ _PRIOR_FIGHTS, _PRIOR_DAYS = 40, 2
 def play_styles(events: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Each player's four activity counts and their k-means ``cluster`` on the standardised logs."""
     rival = F.when(F.col("opponent") != F.col("nick"), F.col("opponent"))
-    counts = (
-        outcomes(events)
-        .groupBy("nick")
-        .agg(
-            *kills_and_deaths(),
-            F.count_distinct(utc_day(message_ms())).alias("active_days"),
-            F.count_distinct(rival).alias("opponents"),
-        )
-    )
+    day = utc_day(message_ms()).alias("day")
+    played = materialize(outcomes(events).select("nick", "role", day, rival.alias("rival")))
+    counts = per_key(played, ["nick"], _activity)
     logs = [F.log1p(name) for name in STYLE_COUNTS]
     players, measured = materialize_measured(
         counts,
@@ -44,6 +39,7 @@ def play_styles(events: DataFrame, clusters: int = 5, seed: int = 7) -> DataFram
         means=F.array(*map(F.avg, logs)),
         spreads=F.array(*map(F.stddev_pop, logs)),
     )
+    discard(played)
     if not measured["players"]:
         return players.withColumn("cluster", F.lit(0))
 
@@ -57,6 +53,15 @@ def play_styles(events: DataFrame, clusters: int = 5, seed: int = 7) -> DataFram
     return model.setPredictionCol("cluster").transform(points).drop("features")
 
 
+def _activity(played: DataFrame, whole: bool) -> DataFrame:
+    """The four counts. Only players who fit into one task gather their days and rivals in sets."""
+    distinct = (
+        (F.size(F.collect_set(of)).cast("bigint") if whole else F.count_distinct(of)).alias(name)
+        for name, of in (("active_days", "day"), ("opponents", "rival"))
+    )
+    return played.groupBy("nick").agg(*kills_and_deaths(), *distinct)
+
+
 def describe_styles(players: DataFrame) -> DataFrame:
     """Each cluster's size and its centre, converted back to the counts of a typical member."""
     centre = (F.expm1(F.avg(F.log1p(name))).alias(name) for name in STYLE_COUNTS)

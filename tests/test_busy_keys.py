@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from fragledger.models import profiles
 from fragledger.operators import busy_keys, history, players, wars
 from tests.support import MINUTE, bag, events, frame, plan_of
 
@@ -39,3 +40,19 @@ def test_quiet_keys_are_shuffled_once_and_agree_with_sliced_ones(fights, monkeyp
     mixed = report(fights)
     assert "Union" in plan_of(mixed)
     assert mixed.dtypes == whole.dtypes and bag(mixed) == bag(whole) != {}
+
+
+def test_play_styles_are_counted_in_more_tasks_as_the_rows_grow(spark, monkeypatch):
+    materialize_measured, tasks = profiles.materialize_measured, []
+
+    def recording(counts, **measures):
+        tasks.append(counts.rdd.getNumPartitions())
+        return materialize_measured(counts, **measures)
+
+    monkeypatch.setattr(profiles, "materialize_measured", recording)
+    monkeypatch.setattr(busy_keys, "ROWS_PER_TASK", 10)
+    styles = profiles.play_styles(events(spark, [("hub", f"p{n}") for n in range(50)]))
+
+    expected = {("hub", 50, 0, 1, 50): 1} | {(f"p{n}", 0, 1, 1, 1): 1 for n in range(50)}
+    assert bag(styles.drop("cluster")) == expected
+    assert tasks[0] >= 10
