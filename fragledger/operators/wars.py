@@ -57,10 +57,17 @@ def clan_battles(events: DataFrame, pause_ms: int = BATTLE_PAUSE_MS) -> DataFram
 
     A battle is a pair of clans' fights with no pause of ``pause_ms`` or more between them.
     """
+
+    def battles(fights: DataFrame, whole: bool) -> DataFrame:
+        return _battle_totals(_battle_outcomes(fights, pause_ms, whole))
+
+    return per_key(_clan_fights(events, "msg_id"), _PAIR, battles)
+
+
+def _battle_totals(played: DataFrame) -> DataFrame:
     first_id, last_id = F.min("first_id"), F.max("last_id")
     return (
-        _battle_outcomes(_clan_fights(events, "msg_id"), pause_ms, whole=False)
-        .groupBy(*_BATTLE, "clan", "nick")
+        played.groupBy(*_BATTLE, "clan", "nick")
         .agg(
             F.count_if(is_kill()).alias("kills"),
             F.min("msg_id").alias("first_id"),

@@ -30,6 +30,7 @@ def test_a_null_key_can_be_busy(spark, monkeypatch):
         wars.battle_scoreboards,
         players.kill_streak_runs,
         history.outcome_history,
+        wars.clan_battles,
     ],
 )
 def test_quiet_keys_are_shuffled_once_and_agree_with_sliced_ones(fights, monkeypatch, report):
