@@ -36,20 +36,19 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
     offsets = "transform(_offsets, earlier -> float(earlier + (_latest - proposal)))"
     remembered = {
         "_offsets": F.expr(f"slice(array_prepend({offsets}, 0f), 1, {_MEMORY})"),
-        "_latest": F.col("proposal"),
         "_moves": F.expr(f"slice(array_prepend(_moves, {move}), 1, {_MEMORY})"),
     }
     dots = (F.expr(f"sum(double(_moves[0]) * get(_moves, {i}))") for i in range(_MEMORY))
     measures = {"error": F.zeroifnull(F.max("error")), "dots": F.array(*dots)}
     terms = "transform(_weights, (weight, i) -> weight * _offsets[i])"
-    blend = F.expr(f"aggregate({terms}, _latest, (total, term) -> total + term)")
+    blend = F.expr(f"aggregate({terms}, proposal, (total, term) -> total + term)")
 
     accepted, gram = state, np.zeros((0, 0))
     for _ in range(_MAX_PASSES):
         result, measured = materialize_measured(step(state).withColumns(remembered), **measures)
         if measured["error"] <= tolerance:
             discard(accepted)
-            return result.drop("_latest", "_offsets", "_moves")
+            return result.drop("_offsets", "_moves")
         if len(gram) <= 1 or measured["dots"][0] <= _OVERSHOOT * gram[0, 0]:
             discard(accepted)
             accepted, gram = result, _with_newest(gram, measured["dots"])
@@ -58,7 +57,7 @@ def solve(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: f
             discard(result)
             gram = gram[:1, :1]
         weighted = accepted.withColumn("_weights", F.lit(_mixing_weights(gram)))
-        state = weighted.withColumn("value", blend).select(columns)
+        state = weighted.withColumns({"value": blend, "_latest": F.col("proposal")}).select(columns)
     raise RuntimeError(f"no convergence in {_MAX_PASSES} passes; error is {measured['error']}")
 
 

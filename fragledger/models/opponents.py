@@ -1,9 +1,10 @@
 """Looking up the values of everybody's opponents again and again, without moving the duels.
 
-Players are hashed into *blocks*. Each block's duels are packed into one row, which stays cached in
-its partition, with a place in the block's *inbox* instead of each name. A lookup then only sends
-bare numbers from block to block, along routes that are worked out once. The duels of a *hub*, a
-player with too many opponents for one block, are kept in the blocks of those opponents.
+Players are hashed into *zones*, one per partition. A zone's duels are packed into a few rows, its
+*blocks*, which stay cached, with a place in the zone's *inbox* instead of each name. A lookup then
+only sends bare numbers along routes that are worked out once: each value goes once to every zone
+that wants it. The duels of a *hub*, a player with too many opponents for one block, are kept in the
+zones of those opponents.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,11 +20,11 @@ from fragledger.operators.ordering import so_far
 
 SIDES_PER_BLOCK = 2**19
 
-_BLOCKS_PER_TASK = 2
+_BLOCKS_PER_ZONE = 4
 _HUB_SHARE = 1 / 8
 
 _PARCELS = """inline(transform(routes, route -> struct(
-    route.target AS block, transform(route.slots, slot -> held[slot]) AS parcel)))"""
+    route.target AS zone, transform(route.slots, slot -> held[slot]) AS parcel)))"""
 _MEMBERS = """inline(transform(members, member -> struct(
     member.nick AS nick,
     inbox[member.place] AS own_value,
@@ -33,14 +34,14 @@ _MEMBERS = """inline(transform(members, member -> struct(
 
 
 class _Layout(NamedTuple):
-    blocks: int
-    tasks: int
+    zones: int
 
     def home(self, nick: str) -> Column:
-        return F.pmod(F.xxhash64(nick), self.blocks)
+        return F.pmod(F.xxhash64(nick), self.zones).cast("int")
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.tasks, "block")
+        # Hashing the zones would leave some tasks empty and give others several.
+        return rows.repartitionById(self.zones, "zone")
 
 
 @contextmanager
@@ -55,8 +56,7 @@ def opponent_lookup(
     """
     cores = sides.sparkSession.sparkContext.defaultParallelism
     size = players.agg(F.zeroifnull(F.sum("opponents"))).first()[0]
-    blocks = max(cores, ceil(size / SIDES_PER_BLOCK))
-    layout = _Layout(blocks, max(cores, ceil(blocks / _BLOCKS_PER_TASK)))
+    layout = _Layout(max(cores, ceil(size / (SIDES_PER_BLOCK * _BLOCKS_PER_ZONE))))
     with _kept(_packed(sides, players, layout)) as packed, _kept(_routes(packed, layout)) as routes:
         yield partial(_look_up, packed, routes, layout)
 
@@ -72,20 +72,20 @@ def _kept(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _packed(sides: DataFrame, players: DataFrame, layout: _Layout) -> DataFrame:
-    """Per block, its ``members`` with the sides they ``faced``, and the nicks ``wanted`` there."""
+    """Per block, its ``members``, the sides they ``faced``, and its share of ``wanted`` nicks."""
     is_hub = F.col("opponents") > SIDES_PER_BLOCK * _HUB_SHARE
     # There are at most a few hubs per block.
     hubs = F.broadcast(players.where(is_hub).select("nick", F.lit(True).alias("is_hub")))
     block = F.when(F.col("is_hub"), layout.home("opponent")).otherwise(layout.home("nick"))
-    placed = sides.join(hubs, "nick", "left").withColumn("block", block).drop("is_hub")
+    placed = sides.join(hubs, "nick", "left").withColumn("zone", block).drop("is_hub")
 
     # Players also face themselves, which gives their own value a place in the inbox.
-    everywhere = F.sequence(F.lit(0), F.lit(layout.blocks - 1))
+    everywhere = F.sequence(F.lit(0), F.lit(layout.zones - 1))
     present_in = F.when(is_hub, everywhere).otherwise(F.array(layout.home("nick")))
     nick, opponent = F.col("nick"), F.col("opponent")
-    selves = players.select(nick, nick.alias("opponent"), F.explode(present_in).alias("block"))
+    selves = players.select(nick, nick.alias("opponent"), F.explode(present_in).alias("zone"))
 
-    inbox = Window.partitionBy("block").orderBy("source", "opponent")
+    inbox = Window.partitionBy("zone").orderBy("source", "opponent")
     is_first = ~opponent.eqNullSafe(F.lag(opponent).over(inbox))
     side = F.struct("place", "wins", "losses")
     return (
@@ -93,13 +93,13 @@ def _packed(sides: DataFrame, players: DataFrame, layout: _Layout) -> DataFrame:
         .withColumn("source", layout.home("opponent"))
         .withColumn("wanted", F.when(is_first, opponent))
         .withColumn("place", (F.count("wanted").over(so_far(inbox)) - 1).cast("int"))
-        .groupBy("block", "nick")
+        .groupBy("zone", "nick")
         .agg(
             F.max(F.when(opponent == nick, F.col("place"))).alias("place"),
             F.collect_list(F.when(opponent != nick, side)).alias("faced"),
             F.collect_list("wanted").alias("wanted"),
         )
-        .groupBy("block")
+        .groupBy("zone", F.pmod(F.hash("nick"), _BLOCKS_PER_ZONE).alias("block"))
         .agg(
             F.collect_list(F.struct("nick", "place", "faced")).alias("members"),
             F.flatten(F.collect_list("wanted")).alias("wanted"),
@@ -108,31 +108,31 @@ def _packed(sides: DataFrame, players: DataFrame, layout: _Layout) -> DataFrame:
 
 
 def _routes(packed: DataFrame, layout: _Layout) -> DataFrame:
-    """Per block, the ``slots`` in its sorted players whose values each ``target`` block wants."""
-    wanted = packed.select(F.col("block").alias("target"), F.explode("wanted").alias("nick"))
+    """Per zone, the ``slots`` in its sorted players whose values each ``target`` zone wants."""
+    wanted = packed.select(F.col("zone").alias("target"), F.explode("wanted").alias("nick"))
     return (
-        layout.gather(wanted.withColumn("block", layout.home("nick")))
-        .withColumn("slot", F.dense_rank().over(Window.partitionBy("block").orderBy("nick")) - 1)
-        .groupBy("block", "target")
+        layout.gather(wanted.withColumn("zone", layout.home("nick")))
+        .withColumn("slot", F.dense_rank().over(Window.partitionBy("zone").orderBy("nick")) - 1)
+        .groupBy("zone", "target")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        .groupBy("block")
+        .groupBy("zone")
         .agg(F.collect_list(F.struct("target", "slots")).alias("routes"))
     )
 
 
 def _look_up(packed: DataFrame, routes: DataFrame, layout: _Layout, values: DataFrame) -> DataFrame:
     held = (
-        layout.gather(values.select(layout.home("nick").alias("block"), "nick", "value"))
-        .groupBy("block")
+        layout.gather(values.select(layout.home("nick").alias("zone"), "nick", "value"))
+        .groupBy("zone")
         .agg(_in_order("value", "nick").alias("held"))
     )
-    sent = routes.join(held.hint("shuffle_hash"), "block").withColumnRenamed("block", "source")
+    sent = routes.join(held.hint("shuffle_hash"), "zone").withColumnRenamed("zone", "source")
     inboxes = (
         layout.gather(sent.selectExpr("source", _PARCELS))
-        .groupBy("block")
+        .groupBy("zone")
         .agg(F.flatten(_in_order("parcel", "source")).alias("inbox"))
     )
-    members = packed.join(inboxes.hint("shuffle_hash"), "block").selectExpr(_MEMBERS)
+    members = packed.join(inboxes.hint("shuffle_hash"), "zone").selectExpr(_MEMBERS)
     return members.select("nick", "own_value", F.inline("faced"))
 
 

@@ -41,9 +41,12 @@ def predict_duels(events: DataFrame, test_days: int = 7) -> Scored:
 
     Chances come from Bradley-Terry strengths fitted to earlier events, pulled towards the average
     so that a few lucky kills count for little. The score is the mean log loss per fight.
+
+    ``events`` is read for its last day and once per period, so it must give the same rows each
+    time. It is not copied, since only the scores of pairs are needed afterwards.
     """
     fights = without_self_kills(events).select("nick_kill", "nick_death", _day_number())
-    fights, cutoff = _with_cutoff(fights, test_days)
+    cutoff = fights.agg(_cutoff(test_days)).first()[0]
     strengths = player_strength(fights.where(F.col("day") < cutoff), prior=3.0, tolerance=0.05)
 
     a, b = (F.coalesce(f"{side}_strength", F.lit(1.0)) for side in ("a", "b"))
@@ -143,10 +146,15 @@ def _day_number() -> Column:
     return floor_div(message_ms(), DAY_MS).alias("day")
 
 
+def _cutoff(test_days: int) -> Column:
+    """The first ``day`` of the test period that ends on the last one, as an aggregate."""
+    return F.zeroifnull(F.max("day")) + 1 - test_days
+
+
 def _with_cutoff(rows: DataFrame, test_days: int) -> tuple[DataFrame, int]:
     """The materialized rows, and the first ``day`` of the test period that ends on their last."""
-    rows, measured = materialize_measured(rows, last_day=F.zeroifnull(F.max("day")))
-    return rows, measured["last_day"] + 1 - test_days
+    rows, measured = materialize_measured(rows, cutoff=_cutoff(test_days))
+    return rows, measured["cutoff"]
 
 
 def _churn_cases(activity: DataFrame, cutoff: int, days: int) -> DataFrame:

@@ -84,8 +84,8 @@ def player_strength(events: DataFrame, prior: float = 1.0, tolerance: float = 0.
     }
 
     def step(players: DataFrame) -> DataFrame:
-        sides = look_up(players)
-        return players.join(sides.groupBy("nick").agg(*surprises), "nick").withColumns(update)
+        totals = look_up(players).groupBy("nick").agg(*surprises)
+        return players.join(totals, "nick").withColumns(update).drop("upsets", "slips")
 
     records = _records(pairs)
     start = records.drop("opponents").withColumn("value", F.log(target / (F.col("deaths") + prior)))

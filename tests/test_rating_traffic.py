@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from fragledger import workspace
 from fragledger.models import fixed_point, opponents, prediction, ratings
 from tests.support import DAY, events, frame, rows_of, shuffled_rows
 
@@ -66,3 +67,39 @@ def test_the_solver_reaches_more_precision_than_it_remembers(spark):
 def test_training_the_duel_model_moves_players_and_not_duels(no_broadcasts, first_pass):
     prediction.predict_duels(events(no_broadcasts, [*ALL_AGAINST_ALL, ("p1", "p2", 30 * DAY)]))
     assert 0 < first_pass[0] < 600
+
+
+def test_the_duel_model_writes_no_copy_of_its_events(spark, monkeypatch):
+    sizes, materialize = [], workspace.materialize
+
+    def counted(rows, **options):
+        table = materialize(rows, **options)
+        sizes.append(table.count())
+        return table
+
+    for module in (workspace, ratings):
+        monkeypatch.setattr(module, "materialize", counted)
+    fights = [("a", "b", 0), ("b", "a", 0), ("a", "b", 30 * DAY)] * 100
+
+    predictions, _ = prediction.predict_duels(events(spark, fights))
+
+    assert rows_of(predictions) == [("a", "b", 100, 0, pytest.approx(0.5))]
+    assert max(sizes) == 2
+
+
+def test_the_blocks_of_a_task_share_their_parcels(no_broadcasts, monkeypatch):
+    monkeypatch.setattr(opponents, "SIDES_PER_BLOCK", 480)
+    tasks = no_broadcasts.sparkContext.defaultParallelism
+    value = {f"p{n}": n / 7 for n in range(60)}
+    sides = [(a, b, 1, 0) for a in value for b in value if a != b]
+    counts = [(nick, 59, value[nick]) for nick in value]
+    players = frame(no_broadcasts, counts, "nick STRING, opponents BIGINT, value DOUBLE")
+    table = frame(no_broadcasts, sides, "nick STRING, opponent STRING, wins BIGINT, losses BIGINT")
+
+    with opponents.opponent_lookup(table, players) as look_up:
+        found = look_up(players).selectExpr("nick", "opponent_value", "spark_partition_id()")
+        moved, rows = shuffled_rows(found), rows_of(found)
+
+    assert sorted(row[:-1] for row in rows) == sorted((a, value[b]) for a, b, *_ in sides)
+    assert moved == len(value) + tasks * tasks
+    assert len({row[-1] for row in rows}) == tasks
