@@ -1,6 +1,7 @@
 """The store, topics, page archives, the database export and the scratch folder."""
 
 import json
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -151,6 +152,40 @@ def test_a_database_gets_both_tables_or_neither(spark, jdbc_url):
     assert database.read("players", split_by="id").count() == 5
 
 
+class MeteredDatabase(Database):
+    """Adds up the rows that Derby says it has visited for the statements."""
+
+    rows_visited = 0
+
+    def _execute_together(self, statements):
+        with self._connection() as connection:
+            sql = connection.createStatement()
+            sql.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            for statement in statements:
+                sql.execute(statement)
+                plan = sql.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+                plan.next()
+                visits = re.findall(r"Number of rows visited=(\d+)", plan.getString(1) or "")
+                self.rows_visited += sum(map(int, visits))
+            connection.commit()
+
+
+def test_a_database_merge_does_not_scan_the_batch_for_each_stored_row(spark, jdbc_url):
+    database = MeteredDatabase(spark, jdbc_url)
+    database.create_missing(LATEST)
+    stored = {f"p{n}": n for n in range(200)}
+    # More keys than Derby is willing to hold in a hash table.
+    changed = {f"p{n}": -n for n in range(100, 20_100)}
+    database.merge({LATEST: frame(spark, stored.items(), PAIRS)})
+    database.rows_visited = 0
+
+    database.merge({LATEST: frame(spark, changed.items(), PAIRS)})
+
+    assert len(changed) <= database.rows_visited <= 2 * (len(stored) + len(changed))
+    merged = rows_of(database.read(LATEST.name, "n").select("name", "n"))
+    assert sorted(merged) == sorted((stored | changed).items())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_temporary_ones_are_removed(spark):
     kept, measured = workspace.materialize_measured(spark.range(5), total=F.sum("id"))
     with workspace.temporary_tables(spark):
