Resume a broken publish from its written events in publish_serving

Symptom: A publish that broke off before its stats threw its events away, and the retry read, shuffled and wrote them all again.
Evidence: On 3.4 million kill lines the same seven stages ran twice, each time with four scans of the lines and 170 MB of shuffle.
Fix: merge_kills takes a load_id and records the written events under it, unseen by readers. A retry takes them over and commits them with the stats; it starts afresh if they are gone or another commit came between.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1227 s, shuffle 5.91 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.80 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 6518 -> 4688 s, shuffle 36.73 -> 26.48 GB, spill 0.00 -> 0.00 GB, read 33.50 -> 24.23 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1449 -> 1112 s, shuffle 6.14 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.87 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 805 -> 839 MB.

@@ -79,15 +79,24 @@ def update_stats(transaction: Transaction, events: DataFrame, order: Sequence[st
     return transaction.write(STATS, changed_stats(stored, events, order))
 
 
-def merge_kills(store: Store, kills: DataFrame, order: Sequence[str] = ID_ORDER) -> int:
+def merge_kills(
+    store: Store, kills: DataFrame, order: Sequence[str] = ID_ORDER, load_id: str | None = None
+) -> int:
     """Commit the unseen events together with their stats, and return how many there were.
 
     Columns that events do not have are left out, and a missing ``processed_at`` becomes now.
+
+    A ``load_id`` must stand for exactly these kills. A retry under it takes over the events that a
+    failed attempt wrote, unless another commit came between; then they are worked out afresh.
     """
     processed_at = F.coalesce("processed_at", F.current_timestamp())
     lines = kills.to(StructType.fromDDL(EVENTS.schema)).withColumn("processed_at", processed_at)
     with store.transaction() as transaction:
-        new = insert_events(transaction, lines)
+        new = transaction.resume(load_id, EVENTS) if load_id else None
+        if new is None:
+            new = insert_events(transaction, lines)
+            if load_id and new.size:
+                transaction.stage(load_id, new)
         if new.size:
             update_stats(transaction, new.rows, order)
     return new.size

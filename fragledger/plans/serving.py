@@ -1,5 +1,6 @@
 """Queries that bring parsed kill lines into the serving tables."""
 
+import uuid
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -76,11 +77,11 @@ def publish_serving(spark: SparkSession, data_dir: str, output: str | None = Non
 
     stored = tables.stored_events(spark, data_dir), tables.stored_stats(spark, data_dir)
     serving.import_tables(store, *stored)
-    first = seen_after("first")
+    first, load_id = seen_after("first"), uuid.uuid4().hex
     with suppress(DrillCrash):
-        serving.merge_kills(CrashingStore(spark, root, fail_at=STATS), kills)
+        serving.merge_kills(CrashingStore(spark, root, fail_at=STATS), kills, load_id=load_id)
     broken = seen_after("broken")
-    serving.merge_kills(store, kills)
+    serving.merge_kills(store, kills, load_id=load_id)
     return first.union(broken).union(seen_after("retried"))
 
 

@@ -2,9 +2,10 @@
 
 Every write goes to a new folder, a *segment*. A commit is one small JSON file that lists the
 segments of each table, with a few *marks* such as the producer's cursor. Readers follow the latest
-commit, so whatever a failed job wrote is never seen. Nothing is ever overwritten or deleted::
+commit, so they never see what is not committed. Nothing is ever overwritten or deleted::
 
     <root>/_commits/000000000007.json
+    <root>/_staged/000000000007-<name>.json
     <root>/events/<segment>/part-*.parquet
     <root>/stats/<segment>/part-*.parquet
 """
@@ -12,9 +13,10 @@ commit, so whatever a failed job wrote is never seen. Nothing is ever overwritte
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +168,29 @@ class Transaction(Snapshot):
         self.truncate(table)
         return self.write(table, rows)
 
+    def stage(self, name: str, latest: Written) -> None:
+        """Record the transaction so far for a retry to :meth:`resume`. The first record stands."""
+        staged = {"commit": self._commit, "size": latest.size}
+        with suppress(FileExistsError):
+            self._files.create_text(_staged_name(self.version, name), json.dumps(staged))
+
+    def resume(self, name: str, table: Table) -> Written | None:
+        """Begin where a failed attempt was staged, and return its latest write, made to ``table``.
+
+        Returns None if nothing was staged on top of the same commit, or if its segments are gone.
+        """
+        record = _staged_name(self.version, name)
+        if not self._files.exists(record):
+            return None
+        staged, committed = json.loads(self._files.read_text(record)), self._segments(table)
+        segments = staged["commit"]["tables"][table.name]["segments"]
+        added = [segment for segment in segments if segment not in committed]
+        if not all(self._files.exists(segment["folder"]) for segment in added):
+            return None
+        self._commit = staged["commit"]
+        rows = self._scan(table, added, where=F.col(_WRITE_NO) == self._commit["writes"])
+        return Written(rows.drop(_WRITE_NO), staged["size"])
+
     def commit(self) -> None:
         """Publish all writes and marks. Raises ``FileExistsError`` if another writer came first."""
         self._files.create_text(_commit_name(self.version + 1), json.dumps(self._commit))
@@ -230,6 +255,10 @@ def _commit_name(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
 
+def _staged_name(version: int, name: str) -> str:
+    return f"_staged/{version:012d}-{quote(name, safe='')}.json"
+
+
 def _overlaps(segment: dict, bounds: Bounds) -> bool:
     if segment.get("low") is None:
         return True
