@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fragledger.operators.activity import Activity
 from fragledger.operators.events import dedup_events, new_events_by_range, players_in, unseen_events
 from fragledger.operators.joins import BROADCAST_IDS
 from fragledger.operators.messages import valid_messages
@@ -73,10 +74,15 @@ def insert_events(
     return transaction.write(EVENTS, unseen_events(dedup_events(kills).drop("copies"), known))
 
 
-def update_stats(transaction: Transaction, events: DataFrame, order: Sequence[str]) -> Written:
+def update_stats(
+    transaction: Transaction,
+    events: DataFrame,
+    order: Sequence[str],
+    activity: Activity | None = None,
+) -> Written:
     """Apply new events on top of the stored stats. Only their players' rows are written."""
     stored = transaction.read(STATS, matching=players_in(events))
-    return transaction.write(STATS, changed_stats(stored, events, order))
+    return transaction.write(STATS, changed_stats(stored, events, order, activity))
 
 
 def merge_kills(

@@ -2,14 +2,16 @@
 
 from functools import reduce
 from operator import or_
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.ids import message_ms
 from fragledger.functions.scores import STREAK_TIERS, streak_tier
 from fragledger.functions.times import MINUTE_MS, floor_div
 from fragledger.jobs.serving import STATS, update_stats
+from fragledger.operators.activity import Activity, measure_activity
 from fragledger.operators.events import is_kill, kills_and_deaths, outcomes, players_in
 from fragledger.operators.history import outcome_history
 from fragledger.operators.ordering import chain_spans
@@ -26,8 +28,11 @@ class PlayerStats(LiveView):
 
     table = STATS
 
-    def apply(self, transaction: Transaction, changes: DataFrame) -> None:
-        update_stats(transaction, changes, ARRIVAL_ORDER)
+    def measures(self) -> dict[str, Column]:
+        return measure_activity(self.store.spark, ARRIVAL_ORDER)
+
+    def apply(self, transaction: Transaction, changes: DataFrame, **measured: Any) -> None:
+        update_stats(transaction, changes, ARRIVAL_ORDER, Activity(**measured))
 
 
 class ClanLeaderboard(LiveView):

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.operators.envelopes import delivered_kills
@@ -33,6 +33,10 @@ class LiveView(StreamJob):
         is_topic = "payload" in self.source.columns
         return new_events(delivered_kills(self.source) if is_topic else self.source)
 
+    def measures(self) -> dict[str, Column]:
+        """Aggregates to take while a batch is written. ``apply`` gets their values by name."""
+        return {}
+
     @abstractmethod
     def apply(self, transaction: Transaction, changes: DataFrame) -> None:
         """Write the rows of the table that a non-empty batch changes."""
@@ -43,13 +47,15 @@ class LiveView(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # A batch that is passed over must still run, as that is what saves Spark's own state.
-        changes, measured = materialize_measured(batch, self.store.spark, rows=F.count("*"))
-        transaction = self.store.begin()
-        if measured["rows"] and batch_id != transaction.marks.get(_LAST_BATCH):
-            self.apply(transaction, changes)
+        changes, measured = materialize_measured(
+            batch, self.store.spark, rows=F.count("*"), **self.measures()
+        )
+        transaction, rows = self.store.begin(), measured.pop("rows")
+        if rows and batch_id != transaction.marks.get(_LAST_BATCH):
+            self.apply(transaction, changes, **measured)
             transaction.marks[_LAST_BATCH] = batch_id
             transaction.commit()
-            report("view_updated", table=self.table.name, batch_id=batch_id, **measured)
+            report("view_updated", table=self.table.name, batch_id=batch_id, rows=rows)
 
     def add_to_totals(self, transaction: Transaction, increments: DataFrame) -> None:
         """Add rows to the table, in which every column outside the key is a sum."""
