Scan the events of player_outcome_history twice instead of four times

Symptom: The de-duplicated events were read four times, three of them only to find and pick out a few busy players.
Evidence: On 3.4 million kill lines, four stages each read all 3,125,461 events: a sample, the range sampler and the shuffle for 343,541 busy outcomes, and the shuffle for the rest.
Fix: A bounded sketch finds the busy players while the events are written. Their outcomes are picked out once into a scratch table, unless they are over a quarter of all, where copying would not pay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 975 s, shuffle 6.35 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.13 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 4200 -> 3801 s, shuffle 38.60 -> 38.59 GB, spill 0.05 -> 0.05 GB, read 34.11 -> 22.57 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1042 -> 1160 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.52 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -12,12 +12,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.workspace import discard, materialize_measured
+from fragledger.workspace import discard, materialize, materialize_measured
 
 ROWS_PER_TASK = 250_000
-
 SAMPLED_PER_TASK = 250
 
+# Up to this share of all rows, copying the busy ones costs less than picking them out twice.
+_COPIED_SHARE = 0.25
+
+
+class Load(NamedTuple):
+    """How many rows there are, and about how many each busy key has, by its ``xxhash64``."""
+
+    rows: int
+    busy: dict[int, int]
+
 
 class Split(NamedTuple):
     """The rows of quiet keys, those of busy keys if any, and how many tasks they all fill."""
@@ -27,8 +36,13 @@ class Split(NamedTuple):
     tasks: int
 
 
-def split_busy(rows: DataFrame, keys: Sequence[str]) -> Split:
-    """Split by whether a key fills a task on its own. ``rows`` must be cheap to read again."""
+def split_busy(rows: DataFrame, keys: Sequence[str], known: Load | None = None) -> Split:
+    """Split by whether a key fills a task on its own. ``rows`` must be cheap to read again.
+
+    If their load is already ``known``, they are not read for a sample.
+    """
+    if known is not None:
+        return _split_by_load(rows, keys, known)
     key, share = F.struct(*keys), min(1.0, SAMPLED_PER_TASK / ROWS_PER_TASK)
     load = F.col("count") / (share * ROWS_PER_TASK)
     loads, measured = materialize_measured(
@@ -46,12 +60,27 @@ def split_busy(rows: DataFrame, keys: Sequence[str]) -> Split:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    calculate: Callable[[DataFrame, bool], DataFrame],
+    known: Load | None = None,
 ) -> DataFrame:
     """Apply a calculation that treats each key on its own, as ``calculate(rows, whole)``.
 
     ``whole`` tells that each key's rows already lie together in one partition of bounded size.
     """
-    quiet, busy, tasks = split_busy(rows, keys)
+    quiet, busy, tasks = split_busy(rows, keys, known)
     result = calculate(quiet.repartition(tasks, *keys), True)
     return result if busy is None else result.unionByName(calculate(busy, False))
+
+
+def _split_by_load(rows: DataFrame, keys: Sequence[str], load: Load) -> Split:
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(load.rows / ROWS_PER_TASK))
+    if not load.busy:
+        return Split(rows, None, tasks)
+    is_busy = F.xxhash64(*keys).isin(list(load.busy))
+    busy = rows.where(is_busy)
+    # Slicing reads its rows twice: to choose the cuts, and to move them.
+    if sum(load.busy.values()) <= _COPIED_SHARE * load.rows:
+        busy = materialize(busy)
+    return Split(rows.where(~is_busy), busy, tasks)

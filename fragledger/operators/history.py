@@ -5,17 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fragledger.operators.busy_keys import per_key
+from fragledger.operators.activity import measure_load
+from fragledger.operators.busy_keys import Load, per_key
 from fragledger.operators.events import is_kill, outcomes
 from fragledger.operators.ordering import SLICE, earlier, sliced, so_far, with_carry, within_slice
 from fragledger.schemas import ID_ORDER
-from fragledger.workspace import materialize
+from fragledger.workspace import materialize_measured
 
 
 def outcome_history(events: DataFrame, order: Sequence[str] = ID_ORDER) -> DataFrame:
     """Every outcome with ``kills_so_far``, ``deaths_so_far`` and the ``streak`` that it extends."""
-    played = outcomes(materialize(events))
-    return per_key(played, ["nick"], lambda rows, whole: _timelines(rows, [*order, "role"], whole))
+    table, measured = materialize_measured(events, **measure_load(order))
+    return per_key(
+        outcomes(table),
+        ["nick"],
+        lambda rows, whole: _timelines(rows, [*order, "role"], whole),
+        Load(**measured),
+    )
 
 
 def _timelines(played: DataFrame, outcome_order: Sequence[str], whole: bool) -> DataFrame:

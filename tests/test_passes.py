@@ -3,14 +3,15 @@
 import random
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from fragledger.operators import busy_keys
 from fragledger.operators.activity import Activity, in_pieces, measure_activity
 from fragledger.operators.events import outcomes
+from fragledger.operators.history import outcome_history
 from fragledger.operators.stats import changed_stats
-from fragledger.schemas import ARRIVAL_ORDER, EVENT_SCHEMA, STATS_SCHEMA
+from fragledger.schemas import ARRIVAL_ORDER, EVENT_SCHEMA, ID_ORDER, STATS_SCHEMA
 from fragledger.streaming.player_views import PlayerStats
 from fragledger.workspace import materialize_measured
 from tests.scorekeeper import expected_stats
@@ -86,3 +87,33 @@ def test_stats_in_pieces_equal_stats_in_ranges(spark, monkeypatch, rows, rows_pe
     expected = changed_stats(stored, table, ARRIVAL_ORDER)
     assert plan_of(found).count("Exchange") == plan_of(expected).count("Exchange") - 2
     assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("hot_share, passes", [(0, 1), (0.1, 2), (0.9, 3)])
+def test_timelines_need_no_pass_to_find_the_busy_players(spark, monkeypatch, hot_share, passes):
+    monkeypatch.setattr(busy_keys, "ROWS_PER_TASK", 100)
+    counter = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "fragledger.operators.history.outcomes", lambda table: outcomes(table.where(counted()))
+    )
+    timelines = outcome_history(frame(spark, fights(1000, hot_share), EVENT_SCHEMA))
+    assert len(rows_of(timelines)) == 2000
+    assert counter.value == 1000 * passes
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 280, busy_keys.ROWS_PER_TASK])
+@pytest.mark.parametrize("rows", [odd_fights(), []], ids=["odd", "empty"])
+def test_timelines_equal_plain_windows(spark, monkeypatch, rows, rows_per_task):
+    monkeypatch.setattr(busy_keys, "ROWS_PER_TASK", rows_per_task)
+    table = frame(spark, rows, EVENT_SCHEMA)
+    timeline = Window.partitionBy("nick").orderBy(*ID_ORDER, "role")
+    roles = F.collect_list("role").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    played = outcomes(table).withColumn("roles", roles)
+    expected = played.selectExpr(
+        "* EXCEPT (roles)",
+        "size(array_remove(roles, 1)) AS kills_so_far",
+        "size(array_remove(roles, 0)) AS deaths_so_far",
+        "array_position(array_append(reverse(roles), 1 - role), 1 - role) - 1 AS streak",
+    )
+    assert bag(outcome_history(table).select(expected.columns)) == bag(expected)
